@@ -1,0 +1,20 @@
+"""Join helpers with an explicit size check before any broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count a derived lookup may have and still be broadcast.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
+
+    The check counts at most ``max_rows + 1`` rows, so it stays cheap. Beyond
+    the bound the frame is returned unmarked and the join shuffles both sides
+    (sort-merge, with adaptive skew splitting).
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
