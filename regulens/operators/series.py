@@ -142,13 +142,15 @@ def focus_year_rates(totals: DataFrame, counts: DataFrame, shapes: DataFrame,
          ["program", "event_type"]], "state", "district", "program", "event_type")
         .agg(F.sum("events").alias("events"),
              F.sum(F.coalesce("facilities", F.lit(0))).alias("facilities"),
-             F.grouping_id().alias("gid")))
-    level = F.when(F.col("gid") == 0, "district").when(F.col("gid") == 2, "state").otherwise("nation")
+             F.grouping("state").alias("g_state"), F.grouping("district").alias("g_district")))
+    level = (F.when(F.col("g_district") == 0, "district").when(F.col("g_state") == 0, "state")
+             .otherwise("nation"))
     fac = F.col("facilities")
     district_rate = F.when(fac > 0, F.lit(1000.0) * F.coalesce("events", F.lit(0)) / fac)
     upper_rate = F.when(fac > 0, F.lit(1000.0) * F.col("events") / fac)
     return rolled.select(level.alias("level"), "state", "district", "program", "event_type",
-                         F.when(F.col("gid") == 0, district_rate).otherwise(upper_rate).alias("rate"))
+                         F.when(F.col("g_district") == 0, district_rate).otherwise(upper_rate)
+                         .alias("rate"))
 
 
 def event_series(totals: DataFrame, base_year: int = 2024, first_year: int = FIRST_YEAR,
