@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from ..functions.compliance import HISTORY_CODES, RECURRING_QUARTERS
 from .regional import with_values
-from .spatial import numeric_districts
 
 TOP_K = 20
 SHOWN_K = 10
@@ -27,7 +26,7 @@ def _history_members(members: DataFrame) -> DataFrame:
     return members.where(F.col("program").isin(list(HISTORY_CODES)))
 
 
-def district_recurring(members: DataFrame, shapes: DataFrame) -> DataFrame:
+def district_recurring(members: DataFrame, regions: DataFrame) -> DataFrame:
     """Per numeric district and program: recurring violators and enrolled facilities.
 
     A recurring violator has at least three S/V quarters, enrolled or not; the
@@ -37,29 +36,29 @@ def district_recurring(members: DataFrame, shapes: DataFrame) -> DataFrame:
         F.count_if(F.coalesce(F.col("quarters") >= RECURRING_QUARTERS, F.lit(False)))
         .alias("violators"),
         F.count_if("enrolled").alias("facilities"))
-    grid = with_values(numeric_districts(shapes), "program", HISTORY_CODES)
+    grid = with_values(regions, "program", HISTORY_CODES)
     return (grid.join(counts, ["state", "district", "program"], "left")
             .select("state", "district", "program",
                     F.coalesce("violators", F.lit(0)).cast("long").alias("violators"),
                     F.coalesce("facilities", F.lit(0)).cast("long").alias("facilities")))
 
 
-def recurring_violators(members: DataFrame, shapes: DataFrame) -> DataFrame:
+def recurring_violators(members: DataFrame, regions: DataFrame) -> DataFrame:
     """Recurring violators per district and program, reported as 0 where nothing is enrolled."""
-    r = district_recurring(members, shapes)
+    r = district_recurring(members, regions)
     return r.select("state", "district", "program",
                     F.when(F.col("facilities") == 0, F.lit(0).cast("long"))
                     .otherwise(F.col("violators")).alias("violators"),
                     "facilities")
 
 
-def recurring_share(members: DataFrame, shapes: DataFrame) -> DataFrame:
+def recurring_share(members: DataFrame, regions: DataFrame) -> DataFrame:
     """Recurring violators and their percent of enrolled facilities at three levels.
 
     District rows, state rows (district NULL) and nation rows (state NULL);
     higher levels sum their districts. The percent is -1 with no facilities.
     """
-    r = district_recurring(members, shapes)
+    r = district_recurring(members, regions)
     rolled = (r.groupingSets([["state", "district", "program"], ["state", "program"], ["program"]],
                              "state", "district", "program")
               .agg(F.sum("violators").alias("violators"), F.sum("facilities").alias("facilities"),
@@ -74,9 +73,9 @@ def recurring_share(members: DataFrame, shapes: DataFrame) -> DataFrame:
         .otherwise(F.lit(-1.0)).alias("percent"))
 
 
-def share_of_state(members: DataFrame, shapes: DataFrame) -> DataFrame:
+def share_of_state(members: DataFrame, regions: DataFrame) -> DataFrame:
     """Split each state's recurring violators into a district's and the rest, per program."""
-    r = district_recurring(members, shapes)
+    r = district_recurring(members, regions)
     total = F.sum("violators").over(Window.partitionBy("state", "program"))
     with_total = r.withColumn("state_total", total)
     in_pct = F.when(F.col("state_total") > 0,

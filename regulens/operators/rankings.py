@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from ..functions.ratios import ranking_ratio
 from .regional import with_values
 from .series import EVENT_PROGRAMS, FIRST_YEAR, FOCUS_YEAR
-from .spatial import numeric_districts
 
 MATRIX_TYPES = ("inspection", "violation", "enforcement")
 # States and territories left out of the state rankings and five-year state rates.
@@ -27,19 +26,19 @@ METRICS = ("viol_rate", "viol_per_insp", "viol_per_enf")
 GRADE_THRESHOLDS = ((80, "F"), (60, "D"), (40, "C"), (20, "B"))
 
 
-def _district_grid(shapes: DataFrame) -> DataFrame:
-    g = with_values(numeric_districts(shapes), "program", EVENT_PROGRAMS)
+def _district_grid(regions: DataFrame) -> DataFrame:
+    g = with_values(regions, "program", EVENT_PROGRAMS)
     return with_values(g, "event_type", MATRIX_TYPES)
 
 
-def rate_matrix(totals: DataFrame, counts: DataFrame, shapes: DataFrame,
+def rate_matrix(totals: DataFrame, counts: DataFrame, regions: DataFrame,
                 first_year: int = FIRST_YEAR, last_year: int = 2025) -> DataFrame:
     """Rate per 1000 current facilities for every district and state, program, type and year.
 
     Missing events or zero facilities give 0. States sum their districts'
     events and facilities before dividing.
     """
-    grid = _district_grid(shapes).withColumn(
+    grid = _district_grid(regions).withColumn(
         "year", F.explode(F.sequence(F.lit(first_year), F.lit(last_year))))
     events = (totals.where(F.col("year").between(first_year, last_year)
                            & F.col("event_type").isin(list(MATRIX_TYPES)))
@@ -60,7 +59,7 @@ def rate_matrix(totals: DataFrame, counts: DataFrame, shapes: DataFrame,
         .otherwise(F.lit(0.0)).alias("rate"))
 
 
-def window_totals(totals: DataFrame, counts: DataFrame, shapes: DataFrame,
+def window_totals(totals: DataFrame, counts: DataFrame, regions: DataFrame,
                   focus_year: int = FOCUS_YEAR, years: int = 5) -> DataFrame:
     """Event totals over the ``years`` ending in the focus year, per district, with facilities.
 
@@ -70,7 +69,7 @@ def window_totals(totals: DataFrame, counts: DataFrame, shapes: DataFrame,
                            & F.col("event_type").isin(list(MATRIX_TYPES)))
               .groupBy("state", "district", "program", "event_type")
               .agg(F.sum("events").alias("events")))
-    return (_district_grid(shapes)
+    return (_district_grid(regions)
             .join(events, ["state", "district", "program", "event_type"], "left")
             .join(counts, ["state", "district", "program"], "left")
             .select("state", "district", "program", "event_type",
@@ -78,10 +77,10 @@ def window_totals(totals: DataFrame, counts: DataFrame, shapes: DataFrame,
                     F.coalesce("facilities", F.lit(0)).cast("long").alias("facilities")))
 
 
-def five_year_rates(totals: DataFrame, counts: DataFrame, shapes: DataFrame,
+def five_year_rates(totals: DataFrame, counts: DataFrame, regions: DataFrame,
                     focus_year: int = FOCUS_YEAR, years: int = 5) -> DataFrame:
     """Mean yearly rate per 1000 current facilities over five years, districts and states."""
-    wt = window_totals(totals, counts, shapes, focus_year, years)
+    wt = window_totals(totals, counts, regions, focus_year, years)
     rolled = (wt.groupingSets([["state", "district", "program", "event_type"],
                                ["state", "program", "event_type"]],
                               "state", "district", "program", "event_type")
@@ -132,10 +131,10 @@ def mean_tie_rank(df: DataFrame, partition: list[str], value: str = "value") ->
             .withColumn("ranked", F.count(value).over(whole)))
 
 
-def state_ranks(totals: DataFrame, counts: DataFrame, shapes: DataFrame,
+def state_ranks(totals: DataFrame, counts: DataFrame, regions: DataFrame,
                 focus_year: int = FOCUS_YEAR, years: int = 5) -> DataFrame:
     """Rank states on the three metrics per program, ties at their mean position."""
-    wt = window_totals(totals, counts, shapes, focus_year, years)
+    wt = window_totals(totals, counts, regions, focus_year, years)
     states = wt.groupBy("state", "program", "event_type").agg(
         F.sum("events").alias("events"), F.sum("facilities").alias("facilities"))
     m = ranking_metrics(states.where(~F.col("state").isin(list(EXCLUDED_STATES))), ["state"], years)
@@ -150,9 +149,9 @@ def region_percentiles(metrics: DataFrame, keys: list[str]) -> DataFrame:
                     (F.col("rank") / F.col("ranked")).alias("percentile"))
 
 
-def district_percentiles(totals: DataFrame, counts: DataFrame, shapes: DataFrame,
+def district_percentiles(totals: DataFrame, counts: DataFrame, regions: DataFrame,
                          focus_year: int = FOCUS_YEAR, years: int = 5) -> DataFrame:
-    wt = window_totals(totals, counts, shapes, focus_year, years)
+    wt = window_totals(totals, counts, regions, focus_year, years)
     return region_percentiles(ranking_metrics(wt, ["state", "district"], years),
                               ["state", "district"])
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ..functions.compliance import noncompliant_quarters
 from .events import facility_event_totals
 from .facilities import active_registry, facility_programs
-from .spatial import DEFAULT_BAND_HEIGHT, facility_districts, numeric_districts
+from .spatial import DEFAULT_BAND_HEIGHT, facility_districts
 
 KEY = ["state", "district"]
 
@@ -43,7 +43,15 @@ def district_members(registry: DataFrame, shapes: DataFrame,
     Columns: state, district, registry_id, program, enrolled, history,
     formal_actions, quarters, name, url, lat, lon.
     """
-    places = facility_districts(active_located(registry), shapes, band_height)
+    return region_members(registry, facility_districts(active_located(registry), shapes, band_height))
+
+
+def region_members(registry: DataFrame, places: DataFrame) -> DataFrame:
+    """Members of any region scheme from placements ``(registry_id, state, district)``.
+
+    The county scheme passes its county name in the ``district`` column, so
+    every summary operator serves both schemes.
+    """
     programs = facility_programs(
         active_registry(registry),
         extra_columns=("fac_name", "dfr_url", "fac_lat", "fac_long"),
@@ -58,12 +66,12 @@ def enrolled_members(members: DataFrame) -> DataFrame:
     return members.where("enrolled").select("state", "district", "registry_id", "program")
 
 
-def district_facility_counts(members: DataFrame, shapes: DataFrame,
+def district_facility_counts(members: DataFrame, regions: DataFrame,
                              programs=("CAA", "CWA", "RCRA", "GHG")) -> DataFrame:
-    """Enrolled active facilities per numeric district and program; 0 for empty cells."""
+    """Enrolled active facilities per region ``(state, district)`` and program; 0 for empty cells."""
     counts = (members.where(F.col("enrolled") & F.col("program").isin(list(programs)))
               .groupBy("state", "district", "program").agg(F.count(F.lit(1)).alias("facilities")))
-    grid = with_values(numeric_districts(shapes), "program", programs)
+    grid = with_values(regions, "program", programs)
     return (grid.join(counts, ["state", "district", "program"], "left")
             .select("state", "district", "program",
                     F.coalesce("facilities", F.lit(0)).cast("long").alias("facilities")))
@@ -74,7 +82,11 @@ def district_event_totals(events: DataFrame, members: DataFrame) -> DataFrame:
 
     Columns: state, district, program, event_type, year, events, amount, rows.
     """
-    per_facility = facility_event_totals(events)
+    return region_event_totals(facility_event_totals(events), members)
+
+
+def region_event_totals(per_facility: DataFrame, members: DataFrame) -> DataFrame:
+    """Attach per-facility yearly totals to the regions their facility is enrolled in."""
     joined = per_facility.join(enrolled_members(members), ["registry_id", "program"])
     return joined.groupBy("state", "district", "program", "event_type", "year").agg(
         F.sum("events").alias("events"),

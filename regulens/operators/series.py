@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .regional import with_values
-from .spatial import numeric_districts
 
 FIRST_YEAR = 2001
 FOCUS_YEAR = 2024
@@ -121,7 +120,7 @@ def enforcement_per_facility(totals: DataFrame, counts: DataFrame,
         fac.cast("long").alias("facilities"))
 
 
-def focus_year_rates(totals: DataFrame, counts: DataFrame, shapes: DataFrame,
+def focus_year_rates(totals: DataFrame, counts: DataFrame, regions: DataFrame,
                      focus_year: int = FOCUS_YEAR, types=RATE_TYPES) -> DataFrame:
     """District, state and nation rates per 1000 enrolled facilities in the focus year.
 
@@ -130,7 +129,7 @@ def focus_year_rates(totals: DataFrame, counts: DataFrame, shapes: DataFrame,
     """
     grid = None
     for event_type, programs in types:
-        g = with_values(numeric_districts(shapes), "program", programs).withColumn(
+        g = with_values(regions, "program", programs).withColumn(
             "event_type", F.lit(event_type))
         grid = g if grid is None else grid.unionByName(g)
     events = (totals.where(F.col("year") == focus_year)

@@ -9,7 +9,6 @@ from ..functions.dates import MIN_YEAR
 from ..functions.ratios import percent_change
 from .regional import with_values
 from .series import FOCUS_YEAR, fill_year_gaps
-from .spatial import numeric_districts
 
 # Presidential administrations as (label, first year, last year); None is open-ended.
 ADMINISTRATIONS = (("to 2008", None, 2008), ("2009-2016", 2009, 2016),
@@ -124,7 +123,7 @@ def trend_long(wide: DataFrame, id_column: str = "year") -> DataFrame:
     return wide.unpivot([id_column], value_cols, "variable", "value")
 
 
-def period_change(yearly: DataFrame, shapes: DataFrame, programs=("CAA", "CWA", "RCRA")) -> DataFrame:
+def period_change(yearly: DataFrame, regions: DataFrame, programs=("CAA", "CWA", "RCRA")) -> DataFrame:
     """Percent change of a district's mean yearly measures between periods, with direction words.
 
     ``yearly`` has state, district, program, measure, year, value: gap-filled
@@ -140,7 +139,7 @@ def period_change(yearly: DataFrame, shapes: DataFrame, programs=("CAA", "CWA",
         "state", "district", "program", "measure", "later",
         F.inline(F.array(*[F.struct(F.lit(label).alias("earlier"), F.col(f"`{label}`").alias("earlier_mean"))
                            for label, _, _ in EARLIER_PERIODS])))
-    grid = with_values(with_values(with_values(numeric_districts(shapes), "program", programs),
+    grid = with_values(with_values(with_values(regions, "program", programs),
                                    "measure", CHANGE_MEASURES),
                        "earlier", [label for label, _, _ in EARLIER_PERIODS])
     full = grid.join(stacked, ["state", "district", "program", "measure", "earlier"], "left")

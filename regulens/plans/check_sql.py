@@ -115,7 +115,7 @@ ACTIVE_FACILITIES_SQL = """
 SELECT registry_id, fac_state AS state,
        list_sort(list_filter([CASE WHEN air_flag = 'Y' THEN 'CAA' END, CASE WHEN npdes_flag = 'Y' THEN 'CWA' END,
                               CASE WHEN ghg_flag = 'Y' THEN 'GHG' END, CASE WHEN rcra_flag = 'Y' THEN 'RCRA' END],
-                             x -> x IS NOT NULL)) AS programs
+                             lambda x: x IS NOT NULL)) AS programs
 FROM facility_registry WHERE fac_active_flag = 'Y' AND wkb_geometry IS NOT NULL
 """
 

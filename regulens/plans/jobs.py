@@ -123,19 +123,19 @@ def facility_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
 def recurring_violators(spark: SparkSession, base_dir: str) -> DataFrame:
     """Recurring violators and enrolled facilities per district and program."""
     ws = Workspace(spark, base_dir)
-    return cs.recurring_violators(ws.members, ws.shapes)
+    return cs.recurring_violators(ws.members, ws.regions)
 
 
 def recurring_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Recurring violators and their share of enrolled facilities at three levels."""
     ws = Workspace(spark, base_dir)
-    return cs.recurring_share(ws.members, ws.shapes)
+    return cs.recurring_share(ws.members, ws.regions)
 
 
 def share_of_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each district's part of its state's recurring violators."""
     ws = Workspace(spark, base_dir)
-    return cs.share_of_state(ws.members, ws.shapes)
+    return cs.share_of_state(ws.members, ws.regions)
 
 
 def noncompliance_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -211,13 +211,13 @@ def event_series(spark: SparkSession, base_dir: str, base_year: int = FOCUS_YEAR
 def rate_per_1000(spark: SparkSession, base_dir: str, focus_year: int = FOCUS_YEAR) -> DataFrame:
     """Focus-year inspections and violations per 1000 facilities at three levels."""
     ws = Workspace(spark, base_dir)
-    return se.focus_year_rates(ws.totals(("inspection", "violation")), ws.counts, ws.shapes, focus_year)
+    return se.focus_year_rates(ws.totals(("inspection", "violation")), ws.counts, ws.regions, focus_year)
 
 
 def level_comparison(spark: SparkSession, base_dir: str, focus_year: int = FOCUS_YEAR) -> DataFrame:
     """Nation, state and district violation rates per 1000, rounded, side by side."""
     ws = Workspace(spark, base_dir)
-    rates = se.focus_year_rates(ws.totals(("violation",)), ws.counts, ws.shapes, focus_year,
+    rates = se.focus_year_rates(ws.totals(("violation",)), ws.counts, ws.regions, focus_year,
                                 types=(("violation", se.VIOLATION_PROGRAMS),))
     return rates.select("level", "state", "district", "program",
                         F.bround("rate", 0).cast("long").alias("rate"))
@@ -226,7 +226,7 @@ def level_comparison(spark: SparkSession, base_dir: str, focus_year: int = FOCUS
 def all_region_rates(spark: SparkSession, base_dir: str, focus_year: int = FOCUS_YEAR) -> DataFrame:
     """Focus-year inspection and violation rates for every state and district, for export."""
     ws = Workspace(spark, base_dir)
-    rates = se.focus_year_rates(ws.totals(("inspection", "violation")), ws.counts, ws.shapes, focus_year)
+    rates = se.focus_year_rates(ws.totals(("inspection", "violation")), ws.counts, ws.regions, focus_year)
     rows = rates.where(F.col("level") != "nation")
     district = F.coalesce(F.col("district"), F.lit(""))
     label = F.when(district == "", F.col("state")).otherwise(F.concat_ws("-", "state", "district"))
@@ -264,14 +264,14 @@ def rate_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Nine rates per 1000 facilities for every district and state in each year."""
     ws = Workspace(spark, base_dir)
     return rk.rate_matrix(ws.totals(("inspection", "violation", "effluent", "enforcement")),
-                          ws.counts, ws.shapes)
+                          ws.counts, ws.regions)
 
 
 def five_year_rates(spark: SparkSession, base_dir: str, focus_year: int = FOCUS_YEAR) -> DataFrame:
     """Five-year mean rates per 1000 facilities for districts and states."""
     ws = Workspace(spark, base_dir)
     return rk.five_year_rates(ws.totals(("inspection", "violation", "effluent", "enforcement")),
-                              ws.counts, ws.shapes, focus_year)
+                              ws.counts, ws.regions, focus_year)
 
 
 # Rankings -----------------------------------------------------------------------
@@ -283,19 +283,19 @@ def _ranking_totals(ws: Workspace) -> DataFrame:
 def state_ranks(spark: SparkSession, base_dir: str, focus_year: int = FOCUS_YEAR) -> DataFrame:
     """States ranked on violation rate and violations per inspection and per enforcement."""
     ws = Workspace(spark, base_dir)
-    return rk.state_ranks(_ranking_totals(ws), ws.counts, ws.shapes, focus_year)
+    return rk.state_ranks(_ranking_totals(ws), ws.counts, ws.regions, focus_year)
 
 
 def region_percentiles(spark: SparkSession, base_dir: str, focus_year: int = FOCUS_YEAR) -> DataFrame:
     """Nationwide percentiles of every district on the three ranking metrics."""
     ws = Workspace(spark, base_dir)
-    return rk.district_percentiles(_ranking_totals(ws), ws.counts, ws.shapes, focus_year)
+    return rk.district_percentiles(_ranking_totals(ws), ws.counts, ws.regions, focus_year)
 
 
 def district_grades(spark: SparkSession, base_dir: str, focus_year: int = FOCUS_YEAR) -> DataFrame:
     """Scores 0-100 and letter grades of every district on the nine percentiles."""
     ws = Workspace(spark, base_dir)
-    pct = rk.district_percentiles(_ranking_totals(ws), ws.counts, ws.shapes, focus_year)
+    pct = rk.district_percentiles(_ranking_totals(ws), ws.counts, ws.regions, focus_year)
     return rk.grades(pct, ["state", "district"])
 
 
@@ -373,7 +373,7 @@ def yearly_by_administration(spark: SparkSession, base_dir: str) -> DataFrame:
 def period_change(spark: SparkSession, base_dir: str) -> DataFrame:
     """Percent change of each district's yearly means between earlier and later periods."""
     ws = Workspace(spark, base_dir)
-    return tr.period_change(tr.change_series(ws.totals(RECORD_FEEDS)), ws.shapes)
+    return tr.period_change(tr.change_series(ws.totals(RECORD_FEEDS)), ws.regions)
 
 
 # Feeds ---------------------------------------------------------------------------

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.events import canonical_events
 from ..operators.regional import district_event_totals, district_facility_counts, district_members
-from ..operators.spatial import DEFAULT_BAND_HEIGHT
+from ..operators.spatial import DEFAULT_BAND_HEIGHT, numeric_districts
 from ..sources.tables import Tables
 
 ALL_FEEDS = ("inspection", "violation", "effluent", "enforcement", "emission")
@@ -36,13 +36,18 @@ class Workspace:
     def shapes(self) -> DataFrame:
         return self.tables.district_shapes
 
+    @cached_property
+    def regions(self) -> DataFrame:
+        """Numeric districts ``(state, district)``: the rows every district summary reports."""
+        return numeric_districts(self.shapes)
+
     @cached_property
     def members(self) -> DataFrame:
         return district_members(self.registry, self.shapes, self.band_height)
 
     @cached_property
     def counts(self) -> DataFrame:
-        return district_facility_counts(self.members, self.shapes)
+        return district_facility_counts(self.members, self.regions)
 
     def events(self, kinds=ALL_FEEDS) -> DataFrame:
         return canonical_events(self.tables, kinds)
