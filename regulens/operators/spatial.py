@@ -65,10 +65,17 @@ def district_bounds(shapes: DataFrame) -> DataFrame:
 
 
 def _banded_edges(shapes: DataFrame, band_height: float) -> DataFrame:
-    e = district_edges(shapes)
+    """Edges indexed by latitude band, each carrying its district's bounding box.
+
+    The box lets the join drop every district whose box misses the point, so
+    a point meets only the edges of the few districts that could hold it.
+    """
+    boxes = district_bounds(shapes).select(
+        "state", "district", F.col("min_x").alias("box_min_x"), F.col("max_x").alias("box_max_x"))
+    e = district_edges(shapes).join(boxes, ["state", "district"])
     lo_y, hi_y = F.least("y1", "y2"), F.greatest("y1", "y2")
     return e.select(
-        "state", "district", "x1", "y1", "x2", "y2",
+        "state", "district", "x1", "y1", "x2", "y2", "box_min_x", "box_max_x",
         lo_y.alias("min_y"), hi_y.alias("max_y"),
         F.least("x1", "x2").alias("min_x"), F.greatest("x1", "x2").alias("max_x"),
         F.explode(F.sequence(F.floor(lo_y / band_height), F.floor(hi_y / band_height)))
@@ -88,7 +95,8 @@ def points_in_districts(points: DataFrame, shapes: DataFrame,
            .withColumn("band", F.floor(F.col("y") / band_height)))
     cand = pts.join(edges, ["state", "band"]).where(
         (F.col("y") >= F.col("min_y")) & (F.col("y") <= F.col("max_y"))
-        & (F.col("x") <= F.col("max_x")))
+        & (F.col("x") <= F.col("max_x"))
+        & (F.col("x") >= F.col("box_min_x")) & (F.col("x") <= F.col("box_max_x")))
     dx, dy = F.col("x2") - F.col("x1"), F.col("y2") - F.col("y1")
     cross = dx * (F.col("y") - F.col("y1")) - dy * (F.col("x") - F.col("x1"))
     on_edge = (F.col("x") >= F.col("min_x")) & (cross == 0)
@@ -106,8 +114,8 @@ def points_in_districts(points: DataFrame, shapes: DataFrame,
 def at_large_states(shapes: DataFrame) -> DataFrame:
     """States whose only boundary code is the at-large code '00'."""
     return (shapes.groupBy("state")
-            .agg(F.min("cd118fp").alias("lo"), F.max("cd118fp").alias("hi"))
-            .where((F.col("lo") == AT_LARGE_CODE) & (F.col("hi") == AT_LARGE_CODE))
+            .agg(F.count_if(F.col("cd118fp") != AT_LARGE_CODE).alias("other"))
+            .where(F.col("other") == 0)
             .select("state"))
 
 
