@@ -50,16 +50,18 @@ def region_members(registry: DataFrame, places: DataFrame) -> DataFrame:
     """Members of any region scheme from placements ``(registry_id, state, district)``.
 
     The county scheme passes its county name in the ``district`` column, so
-    every summary operator serves both schemes.
+    every summary operator serves both schemes. Placements join the facility
+    rows first (one row per facility, matched on id and state, so a filter on
+    state reaches both scans) and the programs are unpivoted after the join.
     """
-    programs = facility_programs(
-        active_registry(registry),
-        extra_columns=("fac_name", "dfr_url", "fac_lat", "fac_long"),
-    ).select("registry_id", "program", "enrolled", "history", "formal_actions",
+    facilities = active_registry(registry).withColumnRenamed("fac_state", "state")
+    placed = places.join(facilities, ["registry_id", "state"])
+    return facility_programs(
+        placed, extra_columns=("state", "district", "fac_name", "dfr_url", "fac_lat", "fac_long"),
+    ).select("state", "district", "registry_id", "program", "enrolled", "history", "formal_actions",
              noncompliant_quarters("history").alias("quarters"),
              F.col("fac_name").alias("name"), F.col("dfr_url").alias("url"),
              F.col("fac_lat").alias("lat"), F.col("fac_long").alias("lon"))
-    return places.join(programs, "registry_id")
 
 
 def enrolled_members(members: DataFrame) -> DataFrame:
