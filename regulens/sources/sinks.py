@@ -12,6 +12,7 @@ whole version is cheap however large the raw event tables are.
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
 
@@ -25,6 +26,7 @@ LOG_SCHEMA = T.StructType([
     T.StructField("tables", T.ArrayType(T.StringType())),
     T.StructField("path", T.StringType()),
     T.StructField("committed_at", T.TimestampType()),
+    T.StructField("schemas", T.ArrayType(T.StringType())),
 ])
 
 
@@ -78,7 +80,9 @@ class VersionedStore:
             self.log().where(F.col("version") == version).first())
         if row is None or table not in row["tables"]:
             raise KeyError(f"table {table} is not in the store version")
-        return self.spark.read.parquet(f"{row['path']}/{table}")
+        # The logged schema lets an empty table (a folder with no data files) be read.
+        schema = T.StructType.fromJson(json.loads(row["schemas"][list(row["tables"]).index(table)]))
+        return self.spark.read.schema(schema).parquet(f"{row['path']}/{table}")
 
     def tables(self) -> list[str]:
         row = self.latest()
@@ -96,9 +100,12 @@ class VersionedStore:
             if cols:
                 writer = writer.partitionBy(*cols)
             writer.parquet(f"{path}/{name}")
+        names = sorted(tables)
         entry = self.spark.createDataFrame(
-            [(version, label, sorted(tables), path)], "version int, label string, tables array<string>, path string"
-        ).withColumn("committed_at", F.current_timestamp())
+            [(version, label, names, path, [tables[n].schema.json() for n in names])],
+            "version int, label string, tables array<string>, path string, schemas array<string>"
+        ).select("version", "label", "tables", "path", F.current_timestamp().alias("committed_at"),
+                 "schemas")
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
         return version
 
