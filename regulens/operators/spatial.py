@@ -173,7 +173,9 @@ def district_extent(shapes: DataFrame, registry: DataFrame,
         pts.select("point_id", "x", "y"), "point_id")
     stats = inside.groupBy("state", "district").agg(
         F.count(F.lit(1)).alias("facilities"),
-        F.avg("x").alias("mean_lon"), F.avg("y").alias("mean_lat"))
+        # Exact decimal means, so the result does not depend on row order.
+        F.avg(F.col("x").cast("decimal(38,9)")).cast("double").alias("mean_lon"),
+        F.avg(F.col("y").cast("decimal(38,9)")).cast("double").alias("mean_lat"))
     return (district_bounds(shapes).join(stats, ["state", "district"], "left")
             .select("state", "district", "min_x", "max_x", "min_y", "max_y",
                     F.coalesce("facilities", F.lit(0)).cast("long").alias("facilities"),

@@ -389,6 +389,353 @@ SELECT fac_state AS state, count(*) AS rows,
 FROM facility_registry GROUP BY fac_state
 """
 
+
+EVENTS_PER_FACILITY_SQL = PLACEMENT + """
+, series AS (
+  SELECT state, district, program, 'inspection' AS event_type, year, events FROM d_insp
+  UNION ALL SELECT state, district, program, 'violation', year, events FROM d_viol
+  WHERE program IN ('CAA', 'RCRA')
+), bounds AS (
+  SELECT state, district, program, event_type, min(year) lo, max(year) hi FROM series GROUP BY ALL
+), filled AS (
+  SELECT b.state, b.district, b.program, b.event_type, y.year, coalesce(s.events, 0) AS events
+  FROM bounds b, LATERAL (SELECT unnest(range(b.lo, b.hi + 1)) AS year) y
+  LEFT JOIN series s ON s.state = b.state AND s.district = b.district AND s.program = b.program
+       AND s.event_type = b.event_type AND s.year = y.year
+  WHERE y.year >= 2001
+), per AS (
+  SELECT state, district, program, event_type, sum(CASE WHEN year = 2024 THEN events ELSE 0 END) AS focus
+  FROM filled GROUP BY ALL
+  UNION ALL
+  SELECT state, district, 'CWA', 'violation', events FROM d_effl WHERE year = 2024
+)
+SELECT p.state, p.district, p.program, p.event_type, 2024 AS year,
+       CAST(p.focus AS DOUBLE) / f.facilities AS per_facility
+FROM per p JOIN fac_counts f ON f.state = p.state AND f.district = p.district AND f.program = p.program
+WHERE f.facilities > 0
+"""
+
+EVENT_SERIES_SQL = PLACEMENT + """
+, ev AS (
+  SELECT state, district, program, 'inspection' AS event_type, year, events, NULL AS amount FROM d_insp
+  UNION ALL SELECT state, district, program, 'violation', year, events, NULL FROM d_viol
+  UNION ALL SELECT state, district, program, 'enforcement', year, cases, amount FROM d_pen
+), w AS (SELECT * FROM ev WHERE year BETWEEN 2001 AND 2024)
+SELECT 'district' AS level, state, district, program, event_type, year, sum(events) AS events,
+       CASE WHEN event_type = 'enforcement' THEN CAST(sum(amount) AS DOUBLE) END AS amount
+FROM w GROUP BY state, district, program, event_type, year
+UNION ALL SELECT 'district', state, district, 'All', event_type, year, sum(events),
+       CASE WHEN event_type = 'enforcement' THEN CAST(sum(amount) AS DOUBLE) END
+FROM w GROUP BY state, district, event_type, year
+UNION ALL SELECT 'state', state, NULL, program, event_type, year, sum(events),
+       CASE WHEN event_type = 'enforcement' THEN CAST(sum(amount) AS DOUBLE) END
+FROM w GROUP BY state, program, event_type, year
+UNION ALL SELECT 'state', state, NULL, 'All', event_type, year, sum(events),
+       CASE WHEN event_type = 'enforcement' THEN CAST(sum(amount) AS DOUBLE) END
+FROM w GROUP BY state, event_type, year
+UNION ALL SELECT 'nation', NULL, NULL, program, event_type, year, sum(events),
+       CASE WHEN event_type = 'enforcement' THEN CAST(sum(amount) AS DOUBLE) END
+FROM w GROUP BY program, event_type, year
+UNION ALL SELECT 'nation', NULL, NULL, 'All', event_type, year, sum(events),
+       CASE WHEN event_type = 'enforcement' THEN CAST(sum(amount) AS DOUBLE) END
+FROM w GROUP BY event_type, year
+"""
+
+LEVEL_COMPARISON_SQL = PLACEMENT + """
+, cells AS (
+  SELECT f.state, f.district, f.program, f.facilities, v.events
+  FROM fac_counts f LEFT JOIN d_viol v ON v.state = f.state AND v.district = f.district
+       AND v.program = f.program AND v.year = 2024
+  WHERE f.program IN ('CAA', 'RCRA')
+)
+SELECT 'district' AS level, state, district, program,
+       CAST(round_even(CASE WHEN facilities > 0 THEN 1000.0 * coalesce(events, 0) / facilities END, 0) AS BIGINT)
+       AS rate FROM cells
+UNION ALL SELECT 'state', state, NULL, program,
+       CAST(round_even(CASE WHEN sum(facilities) > 0 THEN 1000.0 * sum(events) / sum(facilities) END, 0) AS BIGINT)
+FROM cells GROUP BY state, program
+UNION ALL SELECT 'nation', NULL, NULL, program,
+       CAST(round_even(CASE WHEN sum(facilities) > 0 THEN 1000.0 * sum(events) / sum(facilities) END, 0) AS BIGINT)
+FROM cells GROUP BY program
+"""
+
+RECURRING_SHARE_SQL = PLACEMENT + """
+, rv AS (
+  SELECT d.state, d.district, pr.program,
+         count(*) FILTER (WHERE m.quarters >= 3) AS violators,
+         count(*) FILTER (WHERE m.enrolled) AS facilities
+  FROM districts d CROSS JOIN (VALUES ('CAA'), ('CWA'), ('RCRA')) pr(program)
+  LEFT JOIN members m ON m.state = d.state AND m.district = d.district AND m.program = pr.program
+  GROUP BY ALL
+), lv AS (
+  SELECT 'district' AS level, state, district, program, violators, facilities FROM rv
+  UNION ALL SELECT 'state', state, NULL, program, sum(violators), sum(facilities) FROM rv GROUP BY state, program
+  UNION ALL SELECT 'nation', NULL, NULL, program, sum(violators), sum(facilities) FROM rv GROUP BY program
+)
+SELECT level, state, district, program, CAST(violators AS BIGINT) AS violators,
+       CAST(facilities AS BIGINT) AS facilities,
+       CASE WHEN facilities > 0 THEN 100.0 * violators / facilities ELSE -1 END AS percent
+FROM lv
+"""
+
+SHARE_OF_STATE_SQL = PLACEMENT + """
+, rv AS (
+  SELECT d.state, d.district, pr.program, count(*) FILTER (WHERE m.quarters >= 3) AS in_district
+  FROM districts d CROSS JOIN (VALUES ('CAA'), ('CWA'), ('RCRA')) pr(program)
+  LEFT JOIN members m ON m.state = d.state AND m.district = d.district AND m.program = pr.program
+  GROUP BY ALL
+), t AS (SELECT *, sum(in_district) OVER (PARTITION BY state, program) AS total FROM rv)
+SELECT state, district, program, in_district, CAST(total - in_district AS BIGINT) AS elsewhere,
+       CASE WHEN total > 0 THEN 100.0 * in_district / total END AS in_percent,
+       CASE WHEN total > 0 THEN 100 - 100.0 * in_district / total END AS elsewhere_percent
+FROM t
+"""
+
+WORST_FACILITIES_SQL = PLACEMENT + """
+, top AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY state, district, program
+                 ORDER BY quarters DESC NULLS LAST, actions DESC NULLS LAST, registry_id) AS rn
+                 FROM members WHERE enrolled AND program <> 'GHG')
+  WHERE rn <= 20 AND quarters > 0
+), lv AS (
+  SELECT 'district' AS level, state, district, program, registry_id, fac_name, quarters, actions FROM top
+  UNION ALL SELECT 'state', state, NULL, program, registry_id, fac_name, quarters, actions FROM top
+  UNION ALL SELECT 'nation', NULL, NULL, program, registry_id, fac_name, quarters, actions FROM top
+)
+SELECT level, state, district, program,
+       row_number() OVER (PARTITION BY level, state, district, program
+                          ORDER BY quarters DESC, actions DESC NULLS LAST, registry_id) AS position,
+       registry_id, fac_name AS name, CAST(quarters AS INTEGER) AS quarters,
+       CAST(coalesce(actions, 0) AS INTEGER) AS actions
+FROM lv
+"""
+
+TOP_WITH_OVERFLOW_SQL = PLACEMENT + """
+, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY state, district, program
+            ORDER BY quarters DESC, actions DESC NULLS LAST, registry_id) AS position
+  FROM members WHERE enrolled AND program <> 'GHG' AND quarters > 0
+), tenth AS (SELECT state, district, program, quarters AS q10 FROM ranked WHERE position = 10)
+SELECT r.state, r.district, r.program, CAST(r.position AS INTEGER) AS position, r.registry_id,
+       substr(r.fac_name, 1, 30) AS short_name, CAST(r.quarters AS INTEGER) AS quarters,
+       coalesce((SELECT count(*) FROM ranked x JOIN tenth t USING (state, district, program)
+                 WHERE x.state = r.state AND x.district = r.district AND x.program = r.program
+                   AND x.position > 10 AND x.quarters = t.q10), 0) AS more_ties
+FROM ranked r WHERE r.position <= 10
+"""
+
+DISTRICT_GRADES_SQL = REGION_PERCENTILES_SQL.replace(
+    "SELECT state, district, program, metric, value, r / n AS percentile FROM ranked",
+    """, pct AS (SELECT state, district, program, metric, r / n AS percentile FROM ranked)
+SELECT state, district, program, metric,
+       coalesce(CAST(round_even(100 * percentile, 0) AS BIGINT), 0) AS score,
+       percentile IS NOT NULL AS has_data,
+       CASE WHEN coalesce(round_even(100 * percentile, 0), 0) >= 80 THEN 'F'
+            WHEN coalesce(round_even(100 * percentile, 0), 0) >= 60 THEN 'D'
+            WHEN coalesce(round_even(100 * percentile, 0), 0) >= 40 THEN 'C'
+            WHEN coalesce(round_even(100 * percentile, 0), 0) >= 20 THEN 'B' ELSE 'A' END AS grade
+FROM pct""")
+
+COUNTY_FACILITY_COUNTS_SQL = """
+WITH fac AS (
+  SELECT * FROM facility_registry WHERE fac_active_flag = 'Y' AND wkb_geometry IS NOT NULL
+), flags AS (
+  SELECT fac_state, fac_county, 'CAA' AS program, air_flag = 'Y' AS e FROM fac
+  UNION ALL SELECT fac_state, fac_county, 'CWA', npdes_flag = 'Y' FROM fac
+  UNION ALL SELECT fac_state, fac_county, 'RCRA', rcra_flag = 'Y' FROM fac
+  UNION ALL SELECT fac_state, fac_county, 'GHG', ghg_flag = 'Y' FROM fac
+)
+SELECT c.fac_state AS state, c.county, p.program,
+       (SELECT count(*) FROM flags f WHERE f.fac_state = c.fac_state AND f.fac_county = c.county
+          AND f.program = p.program AND f.e) AS facilities
+FROM (SELECT DISTINCT fac_state, county FROM county_names) c
+CROSS JOIN (VALUES ('CAA'), ('CWA'), ('RCRA'), ('GHG')) p(program)
+"""
+
+COUNTY_MISMATCHES_SQL = """
+WITH bad AS (
+  SELECT fac_state AS state, fac_county AS raw_county, count(*) AS facilities
+  FROM facility_registry f
+  WHERE fac_active_flag = 'Y' AND wkb_geometry IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM county_names c WHERE c.fac_state = f.fac_state AND c.county = f.fac_county)
+  GROUP BY ALL
+)
+SELECT b.state, b.raw_county, b.facilities, c.county AS near_match
+FROM bad b LEFT JOIN (SELECT DISTINCT fac_state, county FROM county_names) c
+  ON c.fac_state = b.state AND c.county = CASE WHEN upper(trim(b.raw_county)) LIKE '% COUNTY'
+       THEN left(upper(trim(b.raw_county)), length(upper(trim(b.raw_county))) - 7)
+       ELSE upper(trim(b.raw_county)) END
+"""
+
+REGION_LIST_SQL = """
+WITH at_large AS (SELECT state FROM district_shapes GROUP BY state HAVING bool_and(cd118fp = '00')),
+rows AS (
+  SELECT DISTINCT 'state' AS scheme, 'State' AS region_type, state, '' AS region
+  FROM (SELECT state FROM district_shapes UNION ALL SELECT fac_state FROM county_names)
+  UNION ALL
+  SELECT DISTINCT 'district', 'Congressional District', state, printf('%02d', CAST(cd118fp AS INTEGER))
+  FROM district_shapes WHERE regexp_full_match(cd118fp, '[0-9]+')
+  UNION ALL
+  SELECT DISTINCT 'county', 'County', fac_state, county FROM county_names
+)
+SELECT scheme, region_type, state, region, state IN (SELECT state FROM at_large) AS at_large FROM rows
+"""
+
+OBSERVED_DISTRICTS_SQL = """
+SELECT fac_state AS state, fac_derived_cd113 AS recorded_cd, count(*) AS facilities
+FROM facility_registry
+WHERE fac_derived_cd113 IS NOT NULL
+  AND fac_state IN (SELECT state FROM district_shapes GROUP BY state HAVING bool_and(cd118fp = '00'))
+GROUP BY ALL
+"""
+
+ATTACH_REGISTRY_ID_SQL = """
+WITH ids AS (SELECT DISTINCT source_id, program FROM penalty_records),
+m AS (SELECT pgm_id, program, count(DISTINCT registry_id) AS n, min(registry_id) AS only_id
+      FROM permit_links GROUP BY ALL)
+SELECT i.source_id, i.program, coalesce(m.n, 0) AS matches,
+       CASE WHEN m.n = 1 THEN m.only_id END AS mapped_registry_id,
+       CASE WHEN m.n = 1 THEN 'ok' WHEN m.n IS NULL THEN 'missing' ELSE 'ambiguous' END AS status
+FROM ids i LEFT JOIN m ON m.pgm_id = i.source_id AND m.program = i.program
+"""
+
+LATE_RECORDS_SQL = """
+WITH ev AS (
+  SELECT 'inspection_records' AS feed, activity_date AS d, loaded_at FROM (SELECT DISTINCT * FROM inspection_records)
+  UNION ALL SELECT 'violation_records', violation_date, loaded_at FROM (SELECT DISTINCT * FROM violation_records)
+  UNION ALL SELECT 'penalty_records', settlement_date, loaded_at FROM (SELECT DISTINCT * FROM penalty_records)
+), dated AS (
+  SELECT feed, """ + MDY_YEAR.format(c="d") + """ AS year,
+         date_diff('day', CAST(try_strptime(d, '%m/%d/%Y') AS DATE), CAST(loaded_at AS DATE)) AS lag
+  FROM ev
+)
+SELECT feed, year, count(*) AS rows, count(*) FILTER (WHERE lag > 365) AS late_rows,
+       count(*) FILTER (WHERE lag > 365) / count(*) AS late_share, CAST(max(lag) AS INTEGER) AS max_lag_days
+FROM dated WHERE year IS NOT NULL GROUP BY ALL
+"""
+
+DUPLICATE_EVENT_ROWS_SQL = """
+WITH sets AS (
+  SELECT 'inspection_records' AS feed, CAST(loaded_at AS DATE) AS d, count(*) AS c FROM inspection_records
+  GROUP BY activity_id, registry_id, program, source_id, activity_date, activity_type, lead_agency, loaded_at HAVING count(*) > 1
+  UNION ALL
+  SELECT 'violation_records' AS feed, CAST(loaded_at AS DATE) AS d, count(*) AS c FROM violation_records
+  GROUP BY violation_id, registry_id, program, source_id, violation_date, violation_type, loaded_at HAVING count(*) > 1
+  UNION ALL
+  SELECT 'penalty_records' AS feed, CAST(loaded_at AS DATE) AS d, count(*) AS c FROM penalty_records
+  GROUP BY case_number, registry_id, program, source_id, settlement_date, fed_penalty_amt, state_local_penalty_amt, loaded_at HAVING count(*) > 1
+  UNION ALL
+  SELECT 'effluent_reports' AS feed, CAST(loaded_at AS DATE) AS d, count(*) AS c FROM effluent_reports
+  GROUP BY npdes_id, registry_id, yearqtr, nume90q, numcvdt, numsvcd, numpsch, loaded_at HAVING count(*) > 1
+  UNION ALL
+  SELECT 'ghg_reports' AS feed, CAST(loaded_at AS DATE) AS d, count(*) AS c FROM ghg_reports
+  GROUP BY registry_id, reporting_year, co2e_tonnes, loaded_at HAVING count(*) > 1
+)
+SELECT feed, d AS load_date, CAST(sum(c - 1) AS BIGINT) AS extra_rows, count(*) AS distinct_sets
+FROM sets GROUP BY feed, d
+"""
+
+EVENT_DATE_QUARANTINE_SQL = """
+WITH reason_of AS (
+  SELECT 'inspection_records' AS feed, CAST(activity_id AS VARCHAR) AS id, activity_date AS raw FROM
+         (SELECT DISTINCT * FROM inspection_records)
+  UNION ALL SELECT 'violation_records', CAST(violation_id AS VARCHAR), violation_date FROM
+         (SELECT DISTINCT * FROM violation_records)
+  UNION ALL SELECT 'penalty_records', case_number, settlement_date FROM (SELECT DISTINCT * FROM penalty_records)
+), r AS (
+  SELECT feed, id, raw AS raw_value,
+         CASE WHEN raw IS NULL THEN 'missing'
+              WHEN NOT regexp_full_match(raw, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN 'format'
+              WHEN try_strptime(raw, '%m/%d/%Y') IS NULL THEN 'impossible'
+              WHEN year(try_strptime(raw, '%m/%d/%Y')) NOT BETWEEN 1678 AND 2261 THEN 'range' END AS reason
+  FROM reason_of
+)
+SELECT * FROM r WHERE reason IS NOT NULL
+UNION ALL
+SELECT 'effluent_reports', npdes_id, CAST(yearqtr AS VARCHAR), 'quarter'
+FROM (SELECT DISTINCT * FROM effluent_reports)
+WHERE length(CAST(yearqtr AS VARCHAR)) = 5 AND right(CAST(yearqtr AS VARCHAR), 1) NOT IN ('1', '2', '3', '4')
+"""
+
+YEARLY_BY_ADMINISTRATION_SQL = """
+WITH ev AS (
+  SELECT 'inspection' AS event_type, """ + MDY_YEAR.format(c="activity_date") + """ AS year, registry_id
+  FROM (SELECT DISTINCT * FROM inspection_records)
+  UNION ALL SELECT 'violation', """ + MDY_YEAR.format(c="violation_date") + """, registry_id
+  FROM (SELECT DISTINCT * FROM violation_records)
+), p AS (
+  SELECT event_type, year, CASE WHEN year <= 2008 THEN 'to 2008' WHEN year <= 2016 THEN '2009-2016'
+         WHEN year <= 2020 THEN '2017-2020' ELSE 'from 2021' END AS period
+  FROM ev WHERE year IS NOT NULL AND registry_id IN (SELECT registry_id FROM facility_registry)
+)
+SELECT event_type, period, count(*) AS events, count(DISTINCT year) AS years,
+       count(*) / count(DISTINCT year) AS per_year
+FROM p GROUP BY ALL
+"""
+
+REAL_PENALTIES_SQL = PLACEMENT + """
+, f AS (
+  SELECT a.year, coalesce((SELECT product(1 + b.rate / 100) FROM inflation_rates b
+                           WHERE b.year > a.year AND b.year <= 2024), 1.0) AS factor
+  FROM inflation_rates a WHERE a.year <= 2024
+)
+SELECT p.state, p.district, p.program, p.year, CAST(p.amount AS DOUBLE) AS nominal,
+       CAST(p.amount AS DOUBLE) * f.factor AS real,
+       round_even(CAST(p.amount AS DOUBLE) * f.factor / 1000, 2) AS real_thousands
+FROM d_pen p LEFT JOIN f ON f.year = p.year WHERE p.year BETWEEN 2001 AND 2024
+"""
+
+LOAD_COMMITTEES_SQL = """
+SELECT thomas_id AS committee_id, type AS committee_type, name, coalesce(url, '') AS url,
+       coalesce(jurisdiction, '') AS jurisdiction, false AS include
+FROM committee_docs
+"""
+
+LOAD_COMMITTEE_MEMBERS_SQL = """
+WITH m AS (
+  SELECT thomas_id AS committee_id, '' AS subcommittee_id, unnest(members) AS m FROM committee_docs
+  UNION ALL
+  SELECT committee_id, s.thomas_id, unnest(s.members)
+  FROM (SELECT thomas_id AS committee_id, unnest(subcommittees) AS s FROM committee_docs)
+)
+SELECT committee_id, subcommittee_id, m.bioguide AS bioguide_id, m.name, m.rank,
+       coalesce(strftime(CAST(m.start_date AS DATE), '%b ') || CAST(day(CAST(m.start_date AS DATE)) AS VARCHAR)
+                || strftime(CAST(m.start_date AS DATE), ', %Y'), '') AS start
+FROM m
+"""
+
+DISTRICT_EXTENT_SQL = """
+WITH pts AS (
+  SELECT state, cd118fp, unnest(flatten(flatten(coordinates))) AS p FROM district_shapes
+), box AS (
+  SELECT state, cd118fp, min(p.x) min_x, max(p.x) max_x, min(p.y) min_y, max(p.y) max_y FROM pts GROUP BY ALL
+), rings AS (
+  SELECT state, cd118fp, unnest(poly) AS ring FROM (SELECT state, cd118fp, unnest(coordinates) AS poly
+                                                    FROM district_shapes)
+), edges AS (
+  SELECT state, cd118fp, ring[i].x x1, ring[i].y y1, ring[i + 1].x x2, ring[i + 1].y y2
+  FROM rings, range(1, len(ring)) t(i)
+), fac AS (
+  SELECT * FROM facility_registry WHERE fac_active_flag = 'Y' AND wkb_geometry IS NOT NULL
+       AND fac_lat IS NOT NULL AND fac_long IS NOT NULL
+), hits AS (
+  SELECT f.registry_id, f.fac_long, f.fac_lat, e.state, e.cd118fp,
+         max(CASE WHEN f.fac_long BETWEEN least(x1, x2) AND greatest(x1, x2)
+                   AND f.fac_lat BETWEEN least(y1, y2) AND greatest(y1, y2)
+                   AND (x2 - x1) * (f.fac_lat - y1) - (y2 - y1) * (f.fac_long - x1) = 0 THEN 1 ELSE 0 END) on_edge,
+         sum(CASE WHEN (y1 > f.fac_lat) <> (y2 > f.fac_lat)
+                   AND f.fac_long < x1 + (f.fac_lat - y1) * (x2 - x1) / (y2 - y1) THEN 1 ELSE 0 END) crossings
+  FROM fac f JOIN edges e ON e.state = f.fac_state GROUP BY ALL
+), inside AS (
+  SELECT state, cd118fp, count(*) n, CAST(avg(CAST(fac_long AS DECIMAL(38, 9))) AS DOUBLE) lon,
+         CAST(avg(CAST(fac_lat AS DECIMAL(38, 9))) AS DOUBLE) lat FROM hits
+  WHERE on_edge = 1 OR crossings % 2 = 1 GROUP BY ALL
+)
+SELECT b.state, b.cd118fp AS district, min_x, max_x, min_y, max_y, coalesce(i.n, 0) AS facilities,
+       i.lon AS mean_lon, i.lat AS mean_lat
+FROM box b LEFT JOIN inside i USING (state, cd118fp)
+"""
+
 # Statements by the name of the job they check.
 CHECKS = {
     "active_facilities": ACTIVE_FACILITIES_SQL,
@@ -417,4 +764,25 @@ CHECKS = {
     "load_subcommittees": LOAD_SUBCOMMITTEES_SQL,
     "district_boundaries": DISTRICT_BOUNDARIES_SQL,
     "facility_quality_report": FACILITY_QUALITY_REPORT_SQL,
+    "events_per_facility": EVENTS_PER_FACILITY_SQL,
+    "event_series": EVENT_SERIES_SQL,
+    "level_comparison": LEVEL_COMPARISON_SQL,
+    "recurring_share": RECURRING_SHARE_SQL,
+    "share_of_state": SHARE_OF_STATE_SQL,
+    "worst_facilities": WORST_FACILITIES_SQL,
+    "top_with_overflow": TOP_WITH_OVERFLOW_SQL,
+    "district_grades": DISTRICT_GRADES_SQL,
+    "county_facility_counts": COUNTY_FACILITY_COUNTS_SQL,
+    "county_mismatches": COUNTY_MISMATCHES_SQL,
+    "region_list": REGION_LIST_SQL,
+    "observed_districts": OBSERVED_DISTRICTS_SQL,
+    "attach_registry_id": ATTACH_REGISTRY_ID_SQL,
+    "late_records": LATE_RECORDS_SQL,
+    "duplicate_event_rows": DUPLICATE_EVENT_ROWS_SQL,
+    "event_date_quarantine": EVENT_DATE_QUARANTINE_SQL,
+    "yearly_by_administration": YEARLY_BY_ADMINISTRATION_SQL,
+    "real_penalties": REAL_PENALTIES_SQL,
+    "load_committees": LOAD_COMMITTEES_SQL,
+    "load_committee_members": LOAD_COMMITTEE_MEMBERS_SQL,
+    "district_extent": DISTRICT_EXTENT_SQL,
 }
