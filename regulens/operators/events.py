@@ -61,9 +61,16 @@ FEEDS = {
 
 
 def distinct_rows(df: DataFrame, feed: EventFeed, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Drop exact repeats of a feed, keeping only the columns the feed needs."""
+    """Drop exact repeats of a feed, keeping only the columns the feed needs.
+
+    A column outside ``feed.columns`` that the caller set to a constant (such
+    as a pruned permit id) is carried along after the de-duplication.
+    """
     cols = list(dict.fromkeys(feed.columns + extra))
-    return df.select(*cols).distinct()
+    out = df.select(*cols).distinct()
+    if "source_id" not in cols and "source_id" in df.columns:
+        out = out.withColumn("source_id", F.lit(None).cast("string"))
+    return out
 
 
 def feed_year(feed: EventFeed) -> Column:
@@ -88,9 +95,18 @@ def effluent_total() -> Column:
     return total
 
 
-def feed_events(df: DataFrame, kind: str) -> DataFrame:
-    """Canonical event rows of one feed: distinct rows with a valid year."""
+def feed_events(df: DataFrame, kind: str, with_source: bool = True) -> DataFrame:
+    """Canonical event rows of one feed: distinct rows with a valid year.
+
+    Without ``with_source`` the permit id is left out of the de-duplication of
+    feeds whose id makes rows alike, which narrows the shuffle; its column is
+    then NULL.
+    """
     feed = FEEDS[kind]
+    if not with_source and feed.id_column:
+        feed = EventFeed(feed.table, feed.event_type, feed.id_column, feed.date_column, feed.date_kind,
+                         tuple(c for c in feed.columns if c != "source_id"))
+        df = df.withColumn("source_id", F.lit(None).cast("string"))
     rows = distinct_rows(df, feed)
     year = feed_year(feed).alias("year")
     if kind in ("inspection", "violation"):
@@ -114,10 +130,10 @@ def feed_events(df: DataFrame, kind: str) -> DataFrame:
     return out.where(F.col("year").isNotNull())
 
 
-def canonical_events(tables, kinds=("inspection", "violation", "effluent", "enforcement", "emission")
-                     ) -> DataFrame:
+def canonical_events(tables, kinds=("inspection", "violation", "effluent", "enforcement", "emission"),
+                     with_source: bool = True) -> DataFrame:
     """The canonical long event table over the chosen feeds."""
-    frames = [feed_events(tables.read(FEEDS[k].table), k) for k in kinds]
+    frames = [feed_events(tables.read(FEEDS[k].table), k, with_source) for k in kinds]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

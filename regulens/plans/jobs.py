@@ -305,7 +305,8 @@ def county_percentiles(spark: SparkSession, base_dir: str, focus_year: int = FOC
     t = Tables(spark, base_dir)
     ws = Workspace(spark, base_dir)
     members = rg.county_members(t.facility_registry, t.county_names)
-    per_facility = facility_event_totals(ws.events(("inspection", "violation", "effluent", "enforcement")))
+    per_facility = facility_event_totals(ws.events(("inspection", "violation", "effluent", "enforcement"),
+                                                   with_source=False))
     events = (per_facility.where(F.col("year").between(focus_year - years + 1, focus_year))
               .join(members, ["registry_id", "program"])
               .groupBy("state", "county", "program", "event_type").agg(F.sum("events").alias("events")))

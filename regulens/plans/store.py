@@ -66,7 +66,7 @@ def _schemes(tables: Tables, state: str | None = None) -> tuple[dict[str, Scheme
                       F.col("fac_long").alias("lon"), F.col("fac_lat").alias("lat")))
     district_places = facility_districts(active, shapes)
     county_places = assign_counties(registry, counties).withColumnRenamed("county", "district")
-    events = canonical_events(tables, ALL_FEEDS)
+    events = canonical_events(tables, ALL_FEEDS, with_source=False)
     if state is not None:
         events = events.join(registry.select("registry_id"), "registry_id", "left_semi")
     per_facility = facility_event_totals(events).persist(StorageLevel.MEMORY_AND_DISK)

@@ -49,9 +49,9 @@ class Workspace:
     def counts(self) -> DataFrame:
         return district_facility_counts(self.members, self.regions)
 
-    def events(self, kinds=ALL_FEEDS) -> DataFrame:
-        return canonical_events(self.tables, kinds)
+    def events(self, kinds=ALL_FEEDS, with_source: bool = True) -> DataFrame:
+        return canonical_events(self.tables, kinds, with_source)
 
     def totals(self, kinds=ALL_FEEDS) -> DataFrame:
-        """Yearly district event totals over the chosen feeds."""
-        return district_event_totals(self.events(kinds), self.members)
+        """Yearly district event totals over the chosen feeds (permit ids are not needed)."""
+        return district_event_totals(self.events(kinds, with_source=False), self.members)

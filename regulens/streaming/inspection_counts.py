@@ -19,6 +19,7 @@ from ..sources.sinks import VersionedStore, new_path, upsert
 from ..sources.tables import SCHEMAS, read_table
 
 KEYS = ["state", "program", "year"]
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def inspection_count_stream(records: DataFrame, registry: DataFrame) -> DataFrame:
@@ -47,7 +48,13 @@ def _upsert_batch(store: VersionedStore):
 def run_inspection_counts(spark: SparkSession, source_dir: str, registry: DataFrame, store_dir: str,
                           checkpoint: str, file_glob: str = "inspection_records*.parquet",
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Process every inspection file available under ``source_dir`` and return the counts table."""
+    """Process every inspection file available under ``source_dir`` and return the counts table.
+
+    The de-duplication state holds every id seen; unless the session names a
+    state store, the RocksDB store keeps it on disk instead of the JVM heap.
+    """
+    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     reader = (spark.readStream.schema(SCHEMAS["inspection_records"])
               .option("pathGlobFilter", file_glob))
     if max_files_per_trigger:
