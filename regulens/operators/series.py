@@ -76,27 +76,27 @@ def yearly_emissions(totals: DataFrame) -> DataFrame:
 
 
 def events_per_facility(totals: DataFrame, counts: DataFrame,
-                        focus_year: int = FOCUS_YEAR) -> DataFrame:
+                        focus_year: int = FOCUS_YEAR, first_year: int = FIRST_YEAR) -> DataFrame:
     """Focus-year inspections or violations per enrolled active facility.
 
-    A series is a district's gap-filled yearly counts from 2001. No row without
-    facilities or without a series; 0 when the series lacks the focus year,
-    except CWA violations, which then get no row.
+    A series is a district's gap-filled yearly counts from ``first_year``; it
+    exists exactly when its last event year is at least ``first_year``, so
+    one aggregate over the totals decides it without filling gaps. No row
+    without facilities or without a series; 0 when the series lacks the focus
+    year, except CWA violations, which then get no row.
     """
-    parts = []
+    cwa_viol = (F.col("program") == "CWA") & (F.col("event_type") == "violation")
+    wanted = F.lit(False)
     for event_type, programs in RATE_TYPES:
-        s = yearly_counts(totals, event_type, programs).withColumn("event_type", F.lit(event_type))
-        parts.append(s)
-    cwa = (yearly_effluent_violations(totals, focus_year)
-           .select("state", "district", F.lit("CWA").alias("program"), "year",
-                   F.col("violations").alias("events"), F.lit("violation").alias("event_type")))
-    series = parts[0].unionByName(parts[1]).unionByName(cwa)
+        wanted = wanted | ((F.col("event_type") == event_type) & F.col("program").isin(list(programs)))
+    rows = totals.where(wanted | (cwa_viol & F.col("year").between(first_year, focus_year)))
     keys = ["state", "district", "program", "event_type"]
-    focus = series.groupBy(*keys).agg(
+    per_series = rows.groupBy(*keys).agg(
+        F.max("year").alias("last_year"),
         F.sum(F.when(F.col("year") == focus_year, F.col("events"))).alias("focus_events"))
-    cwa_viol = (F.col("program") == "CWA") & (F.col("event_type") == "violation")
-    joined = (focus.join(counts.where(F.col("facilities") > 0), ["state", "district", "program"])
-              .where(~cwa_viol | F.col("focus_events").isNotNull()))
+    present = F.when(cwa_viol, F.col("focus_events").isNotNull()).otherwise(F.col("last_year") >= first_year)
+    joined = (per_series.where(present)
+              .join(counts.where(F.col("facilities") > 0), ["state", "district", "program"]))
     return joined.select(*keys, F.lit(focus_year).alias("year"),
                          (F.coalesce("focus_events", F.lit(0)).cast("double")
                           / F.col("facilities")).alias("per_facility"))

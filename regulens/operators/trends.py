@@ -156,21 +156,28 @@ def period_change(yearly: DataFrame, regions: DataFrame, programs=("CAA", "CWA",
                        verdict.alias("verdict"))
 
 
-def change_series(totals: DataFrame) -> DataFrame:
-    """Gap-filled yearly measures per district and program for :func:`period_change`."""
-    types = {"violation": ("events", "violations"), "inspection": ("events", "inspections"),
-             "enforcement": ("rows", "cases")}
-    parts = []
-    for event_type, (col, measure) in types.items():
-        s = (totals.where(F.col("event_type") == event_type)
-             .select("state", "district", "program", "year", F.col(col).cast("double").alias("value")))
-        parts.append(fill_year_gaps(s, ["state", "district", "program"], ["value"])
-                     .withColumn("measure", F.lit(measure)))
-    fines = (totals.where(F.col("event_type") == "enforcement")
-             .select("state", "district", "program", "year", F.col("amount").alias("value")))
-    parts.append(fill_year_gaps(fines, ["state", "district", "program"], ["value"])
-                 .withColumn("measure", F.lit("fines")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.where(F.col("year") >= 2001)
+def change_series(totals: DataFrame, first_year: int = 2001) -> DataFrame:
+    """Gap-filled yearly measures per district and program for :func:`period_change`.
+
+    One gap fill over all event types at once: violations and inspections
+    count events, enforcement gives cases (rows) and fines (amounts).
+    """
+    rows = (totals.where(F.col("event_type").isin("violation", "inspection", "enforcement"))
+            .select("state", "district", "program", "event_type", "year",
+                    F.col("events").cast("double").alias("events"),
+                    F.col("rows").cast("double").alias("rows"),
+                    F.coalesce("amount", F.lit(0.0)).alias("amount")))
+    filled = fill_year_gaps(rows, ["state", "district", "program", "event_type"],
+                            ["events", "rows", "amount"])
+    measures = F.array(
+        F.struct(F.lit("violations").alias("measure"),
+                 F.when(F.col("event_type") == "violation", F.col("events")).alias("value")),
+        F.struct(F.lit("inspections").alias("measure"),
+                 F.when(F.col("event_type") == "inspection", F.col("events")).alias("value")),
+        F.struct(F.lit("cases").alias("measure"),
+                 F.when(F.col("event_type") == "enforcement", F.col("rows")).alias("value")),
+        F.struct(F.lit("fines").alias("measure"),
+                 F.when(F.col("event_type") == "enforcement", F.col("amount")).alias("value")))
+    long = filled.where(F.col("year") >= first_year).select(
+        "state", "district", "program", "year", F.inline(measures))
+    return long.where(F.col("value").isNotNull())
