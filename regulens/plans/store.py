@@ -340,3 +340,33 @@ def region_scorecards(spark: SparkSession, base_dir: str, focus_year: int = se.F
     for s in sections:
         out = out.join(s, key, "left")
     return out
+
+
+def facility_count_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current facility counts per region and program for both schemes, keyed like the store."""
+    t = Tables(spark, base_dir)
+    registry, shapes, counties = t.facility_registry, t.district_shapes, t.county_names
+    active = (registry.where((F.col("fac_active_flag") == "Y") & F.col("wkb_geometry").isNotNull())
+              .select("registry_id", F.col("fac_state").alias("state"),
+                      F.col("fac_long").alias("lon"), F.col("fac_lat").alias("lat")))
+    district = district_facility_counts(region_members(registry, facility_districts(active, shapes)),
+                                        numeric_districts(shapes))
+    county_places = assign_counties(registry, counties).withColumnRenamed("county", "district")
+    county_regions = counties.select(F.col("fac_state").alias("state"),
+                                     F.col("county").alias("district")).distinct()
+    county = district_facility_counts(region_members(registry, county_places), county_regions)
+    return _keyed(district, "district").unionByName(_keyed(county, "county"))
+
+
+def snapshot_counts(spark: SparkSession, base_dir: str, store_dir: str) -> int:
+    """Keep this run's facility counts as a new snapshot version, for the next run's drift check."""
+    return VersionedStore(spark, store_dir).commit(
+        {"facility_counts": facility_count_snapshot(spark, base_dir)}, "snapshot")
+
+
+def drift_since_snapshot(spark: SparkSession, base_dir: str, store_dir: str) -> DataFrame:
+    """Compare current facility counts with the last snapshot in ``store_dir`` and flag large moves."""
+    from .quality import count_drift
+    previous = VersionedStore(spark, store_dir).read("facility_counts").withColumnRenamed("region", "district")
+    current = facility_count_snapshot(spark, base_dir).withColumnRenamed("region", "district")
+    return count_drift(previous, current, keys=("scheme", "state", "district", "program"))

@@ -120,3 +120,13 @@ def test_penalty_quantiles_rank_error(spark, small_dir):
             hi = sum(a <= value for a in amounts)
             target = p * n
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
+
+
+def test_snapshot_then_drift_is_quiet_on_the_same_tables(spark, tiny_dir, scratch):
+    from regulens.plans import store as st
+    folder = os.path.join(scratch, "snap")
+    st.snapshot_counts(spark, tiny_dir, folder)
+    drift = st.drift_since_snapshot(spark, tiny_dir, folder)
+    rows = drift.collect()
+    assert rows and not any(r.flagged for r in rows)
+    assert {r.scheme for r in rows} == {"district", "county"}
