@@ -23,10 +23,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .joins import broadcast_if_bounded
-
 # Height in degrees of the latitude bands that index the edges.
 DEFAULT_BAND_HEIGHT = 0.25
+# Largest banded edge table that is broadcast; beyond it the join shuffles on (state, band).
+MAX_BROADCAST_EDGES = 2_000_000
 
 NUMERIC_CODE = r"^[0-9]+$"
 AT_LARGE_CODE = "00"
@@ -82,6 +82,32 @@ def _banded_edges(shapes: DataFrame, band_height: float) -> DataFrame:
         .alias("band"))
 
 
+def banded_edge_rows(shapes: DataFrame, band_height: float = DEFAULT_BAND_HEIGHT) -> int:
+    """Exact row count of the banded edge table, from one narrow aggregate over the boundaries.
+
+    Each edge contributes one row per latitude band it spans; the sum runs
+    over the ring arrays with higher-order functions, without building the
+    table. The count is remembered per session for the same boundary plan.
+    """
+    key = (id(shapes.sparkSession), shapes.semanticHash(), band_height)
+    if key not in _EDGE_ROWS:
+        h = F.lit(float(band_height))
+
+        def ring_rows(ring):
+            n = F.greatest(F.size(ring) - 1, F.lit(0))
+            per_edge = F.zip_with(F.slice(ring, 1, n), F.slice(ring, 2, n), lambda a, b: (
+                F.floor(F.greatest(a["y"], b["y"]) / h) - F.floor(F.least(a["y"], b["y"]) / h) + 1))
+            return F.aggregate(per_edge, F.lit(0).cast("long"), lambda acc, x: acc + x)
+
+        rows = F.aggregate(F.transform(F.flatten("coordinates"), ring_rows), F.lit(0).cast("long"),
+                           lambda acc, x: acc + x)
+        _EDGE_ROWS[key] = shapes.select(F.sum(rows).alias("n")).first()["n"] or 0
+    return _EDGE_ROWS[key]
+
+
+_EDGE_ROWS: dict = {}
+
+
 def points_in_districts(points: DataFrame, shapes: DataFrame,
                         band_height: float = DEFAULT_BAND_HEIGHT) -> DataFrame:
     """Pairs ``(point_id, state, district)`` for every boundary row holding the point.
@@ -90,7 +116,9 @@ def points_in_districts(points: DataFrame, shapes: DataFrame,
     tested against the boundaries of its own state. Points with a NULL
     coordinate match nothing.
     """
-    edges = broadcast_if_bounded(_banded_edges(shapes, band_height))
+    edges = _banded_edges(shapes, band_height)
+    if banded_edge_rows(shapes, band_height) <= MAX_BROADCAST_EDGES:
+        edges = F.broadcast(edges)
     pts = (points.where(F.col("x").isNotNull() & F.col("y").isNotNull())
            .withColumn("band", F.floor(F.col("y") / band_height)))
     cand = pts.join(edges, ["state", "band"]).where(

@@ -161,3 +161,16 @@ def test_count_drift_flags(spark):
                                 "state string, district string, program string, facilities long")
     got = {r.district: r.flagged for r in count_drift(prev, cur).collect()}
     assert got == {"1": False, "2": False, "3": True, "4": True}
+
+
+def test_scope_filter_and_region_selection(spark):
+    from regulens.operators.regions import scope_filter, select_regions
+    rows = spark.createDataFrame([("AB", "01", "CAA", 2023), ("AB", "02", "CWA", 2025), ("CD", "01", "CAA", 2020)],
+                                 "state string, district string, program string, year int")
+    assert scope_filter(rows, state="AB", programs=["All"], base_year=2024).count() == 1
+    assert scope_filter(rows, programs=["CAA"]).count() == 2
+    regions = spark.createDataFrame([("district", "AB", "01"), ("district", "AB", "02"), ("county", "AB", "ONE"),
+                                     ("district", "CD", "01")], "scheme string, state string, region string")
+    assert [tuple(r) for r in select_regions(regions, "district", state_pattern="^A").collect()] == [
+        ("district", "AB", "01"), ("district", "AB", "02")]
+    assert select_regions(regions, "district", codes=["CD01"]).count() == 1
