@@ -65,14 +65,24 @@ def region_members(registry: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def enrolled_members(members: DataFrame) -> DataFrame:
-    return members.where("enrolled").select("state", "district", "registry_id", "program")
+    """``(state, district, registry_id, program)`` of enrolled members.
+
+    Facility counts and event totals both start from this same narrow frame
+    (with the same not-null guards the event join implies), so a plan that
+    needs both places the facilities once and reuses that shuffle.
+    """
+    return (members.where(F.col("enrolled") & F.col("registry_id").isNotNull()
+                          & F.col("program").isNotNull())
+            .select("state", "district", "registry_id", "program"))
 
 
 def district_facility_counts(members: DataFrame, regions: DataFrame,
                              programs=("CAA", "CWA", "RCRA", "GHG")) -> DataFrame:
     """Enrolled active facilities per region ``(state, district)`` and program; 0 for empty cells."""
-    counts = (members.where(F.col("enrolled") & F.col("program").isin(list(programs)))
-              .groupBy("state", "district", "program").agg(F.count(F.lit(1)).alias("facilities")))
+    # count(registry_id) equals count(*) here (the id is never NULL) and keeps
+    # the id column, so this branch matches the event-total branch.
+    counts = (enrolled_members(members).where(F.col("program").isin(list(programs)))
+              .groupBy("state", "district", "program").agg(F.count("registry_id").alias("facilities")))
     grid = with_values(regions, "program", programs)
     return (grid.join(counts, ["state", "district", "program"], "left")
             .select("state", "district", "program",

@@ -140,9 +140,15 @@ def points_in_districts(points: DataFrame, shapes: DataFrame,
 
 
 def at_large_states(shapes: DataFrame) -> DataFrame:
-    """States whose only boundary code is the at-large code '00'."""
+    """States whose only boundary code is the at-large code '00'.
+
+    A plain sum rather than ``count_if``: ``count_if`` introduces a named
+    common expression whose name differs per use, which keeps Spark from
+    reusing this aggregate's shuffle when a plan places facilities twice.
+    """
+    other = F.when(F.coalesce(F.col("cd118fp") != AT_LARGE_CODE, F.lit(False)), 1).otherwise(0)
     return (shapes.groupBy("state")
-            .agg(F.count_if(F.col("cd118fp") != AT_LARGE_CODE).alias("other"))
+            .agg(F.sum(other).alias("other"))
             .where(F.col("other") == 0)
             .select("state"))
 
