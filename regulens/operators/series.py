@@ -9,6 +9,7 @@ each district and therefore twice in its state's sums.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from .regional import with_values
@@ -23,13 +24,20 @@ RATE_TYPES = (("inspection", ("CAA", "CWA", "RCRA")), ("violation", ("CAA", "RCR
 def fill_year_gaps(df: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     """Add zero rows for years missing between each series' own first and last year.
 
-    The series bounds are one small aggregate per key; the year sequence is
-    generated from them, so no year table or cross join is needed.
+    One window pass: ordered by year within a series, each row emits itself
+    and a zero row for every year up to the next year present. No year table,
+    self-join or cross join is needed, so the input plan runs once; a window
+    partition holds one series (one row per year), so its size is bounded by
+    the span of years, not by the data volume.
     """
-    bounds = df.groupBy(*keys).agg(F.min("year").alias("_lo"), F.max("year").alias("_hi"))
-    years = bounds.select(*keys, F.explode(F.sequence("_lo", "_hi")).alias("year"))
-    filled = years.join(df, keys + ["year"], "left")
-    return filled.select(*keys, "year", *[F.coalesce(F.col(v), F.lit(0)).alias(v) for v in values])
+    nxt = F.lead("year").over(Window.partitionBy(*keys).orderBy("year"))
+    ordered = df.select(*keys, "year", *values, nxt.alias("_next"))
+    last = F.greatest(F.coalesce(F.col("_next") - 1, F.col("year")), F.col("year"))
+    spread = ordered.select(*keys, F.col("year").alias("_own"), *values,
+                            F.explode(F.sequence(F.col("year"), last)).alias("year"))
+    own = F.col("year") == F.col("_own")
+    return spread.select(*keys, "year",
+                         *[F.coalesce(F.when(own, F.col(v)), F.lit(0)).alias(v) for v in values])
 
 
 def yearly_counts(totals: DataFrame, event_type: str, programs=None,

@@ -28,6 +28,30 @@ def test_gap_fill_before_year_floor(spark):
     assert got == [(2001, 0), (2002, 0), (2003, 1), (2004, 2)]
 
 
+def _gap_fill_by_hand(rows):
+    """Brute-force gap fill: every year between a series' bounds, values summed per year, else 0."""
+    series = {}
+    for key, year, value in rows:
+        if year is not None:
+            series.setdefault(key, []).append((year, value))
+    out = []
+    for key, points in series.items():
+        years = [y for y, _ in points]
+        for y in range(min(years), max(years) + 1):
+            hits = [v for yy, v in points if yy == y]
+            out += [(key, y, v if v is not None else 0) for v in hits] or [(key, y, 0)]
+    return sorted(out)
+
+
+def test_gap_fill_matches_brute_force(spark):
+    # Odd rows: a repeated year, a NULL value, a NULL year, a one-year series, a wide gap.
+    rows = [("a", 2001, 5), ("a", 2004, 1), ("a", 2004, 2), ("a", 2005, None), ("a", None, 7),
+            ("b", 1990, 3), ("c", 2010, 1), ("c", 2020, 4)]
+    df = spark.createDataFrame(rows, "k string, year int, v long")
+    got = sorted((r.k, r.year, r.v) for r in se.fill_year_gaps(df, ["k"], ["v"]).collect())
+    assert got == _gap_fill_by_hand(rows)
+
+
 def test_effluent_sum_and_window(spark):
     ts = dt.datetime(2025, 1, 1)
     rows = [("N1", "R1", 20211, 1, None, 2, 0, ts), ("N1", "R1", 20214, 0, 1, 0, 0, ts),
