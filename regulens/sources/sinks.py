@@ -33,11 +33,15 @@ LOG_SCHEMA = T.StructType([
 def scratch_root(spark: SparkSession) -> str:
     """Shared working folder: the cluster's ``spark.checkpoint.dir``.
 
-    Only when the session names none (a local run) is a fresh local folder
-    created and installed as the session's checkpoint folder.
+    Only when the session names none and runs in local mode is a fresh local
+    folder created and installed as the session's checkpoint folder; on a
+    cluster a folder only the driver's machine sees would lose executors'
+    output, so the setting is required there.
     """
     current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         current = tempfile.mkdtemp(prefix="regulens-")
         spark.conf.set("spark.checkpoint.dir", current)
         spark.sparkContext.setCheckpointDir(current)
@@ -96,7 +100,11 @@ class VersionedStore:
         path = f"{self.root}/v{version:06d}-{uuid.uuid4().hex[:8]}"
         for name, df in tables.items():
             cols = [c for c in partition_by if c in df.columns]
-            writer = (df.repartition(*cols) if cols else df.coalesce(1)).write.mode("errorifexists")
+            # The rebalance hint lets adaptive execution size the output
+            # partitions: a small table becomes one file, a large one many
+            # files of the advisory size, and no partition value is forced
+            # into a single task.
+            writer = df.hint("rebalance", *cols).write.mode("errorifexists")
             if cols:
                 writer = writer.partitionBy(*cols)
             writer.parquet(f"{path}/{name}")
