@@ -14,8 +14,8 @@ from ..functions.dates import mdy_date, mdy_year
 from .events import FEEDS, penalty_amount
 
 LATE_DAYS = 365
-# Relative standard deviation asked of the distinct-count sketch (HyperLogLog++).
-APPROX_RSD = 0.01
+# log2 of the HyperLogLog bucket count: relative standard error about 1.04 / 2**(14/2), under 1%.
+HLL_LG_K = 14
 # Accuracy of the quantile sketch: rank error at most 1/accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
 
@@ -64,24 +64,29 @@ def duplicate_rows(df: DataFrame, feed: str) -> DataFrame:
 
 
 def registry_events(frames: dict[str, DataFrame], registry: DataFrame) -> DataFrame:
-    """Distinct dated events of registered facilities with the facility's state.
+    """Distinct dated events of registered facilities, by permit, with the facility's state.
 
     Columns: state, program, event_type, year, source_id.
+
+    Each feed collapses straight to its distinct (facility, program, permit,
+    year) rows: repeated rows cannot change a distinct permit count, so no
+    whole-row de-duplication is needed, and the partial aggregate shrinks a
+    facility holding a third of all rows to one row per permit and year
+    before it meets the registry.
     """
     states = registry.select("registry_id", F.col("fac_state").alias("state"))
     parts = []
     for kind, df in frames.items():
         feed = FEEDS[kind]
-        rows = (df.select(*feed.columns).distinct()
-                .select("registry_id", "program", "source_id",
-                        F.lit(feed.event_type).alias("event_type"),
-                        mdy_year(feed.date_column).alias("year"))
-                .where(F.col("year").isNotNull()))
-        parts.append(rows)
+        parts.append(df.select("registry_id", "program", "source_id",
+                               F.lit(feed.event_type).alias("event_type"),
+                               mdy_year(feed.date_column).alias("year"))
+                     .where(F.col("year").isNotNull()))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.join(states, "registry_id").select("state", "program", "event_type", "year", "source_id")
+    return (out.distinct().join(states, "registry_id")
+            .select("state", "program", "event_type", "year", "source_id"))
 
 
 def facilities_with_events(frames: dict[str, DataFrame], registry: DataFrame) -> DataFrame:
@@ -92,20 +97,24 @@ def facilities_with_events(frames: dict[str, DataFrame], registry: DataFrame) ->
 
 
 def approx_permits_with_events(inspections: DataFrame, registry: DataFrame,
-                               rsd: float = APPROX_RSD) -> DataFrame:
+                               lg_config_k: int = HLL_LG_K) -> DataFrame:
     """Approximate distinct permits with an inspection per state, program and year.
 
-    A HyperLogLog++ sketch per group merges across tasks, so no task ever
-    holds a group's distinct ids. Repeated rows cannot change a distinct count,
-    so no de-duplication shuffle is needed.
+    Mergeable HyperLogLog sketches: one sketch per facility, program and year
+    (built map-side, so a facility holding a third of all rows becomes a few
+    sketches per task), joined to the facility's state, then unioned per
+    group. No task ever holds a group's distinct ids and no de-duplication
+    shuffle runs; repeated rows cannot change a sketch.
     """
     states = registry.select("registry_id", F.col("fac_state").alias("state"))
-    rows = (inspections.select("registry_id", "program", "source_id",
-                               mdy_year("activity_date").alias("year"))
-            .where(F.col("year").isNotNull()))
-    return (rows.join(states, "registry_id")
+    sketches = (inspections.select("registry_id", "program", "source_id",
+                                   mdy_year("activity_date").alias("year"))
+                .where(F.col("year").isNotNull())
+                .groupBy("registry_id", "program", "year")
+                .agg(F.hll_sketch_agg("source_id", lg_config_k).alias("sketch")))
+    return (sketches.join(states, "registry_id")
             .groupBy("state", "program", "year")
-            .agg(F.approx_count_distinct("source_id", rsd).alias("permits")))
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("permits")))
 
 
 def penalty_quantiles(penalties: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

@@ -45,3 +45,10 @@ def inspections(spark, rows: list[tuple]):
     ts = dt.datetime(2025, 1, 1)
     data = [(a, r, p, f"S{r}", d, None, None, ts) for a, r, p, d in rows]
     return spark.createDataFrame(data, SCHEMAS["inspection_records"])
+
+
+def inspection_rows(spark, rows: list[tuple]):
+    """Rows ``(activity_id, registry_id, program, source_id, date)``."""
+    ts = dt.datetime(2025, 1, 1)
+    data = [(a, r, p, s, d, None, None, ts) for a, r, p, s, d in rows]
+    return spark.createDataFrame(data, SCHEMAS["inspection_records"])

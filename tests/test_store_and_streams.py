@@ -8,6 +8,7 @@ from regulens.sources.sinks import VersionedStore, upsert
 from regulens.sources.tables import Tables
 from regulens.streaming import event_merge, inspection_counts
 
+from . import builders
 from .builders import registry
 
 KEYS = "state string, program string, year int, inspections long"
@@ -130,3 +131,18 @@ def test_snapshot_then_drift_is_quiet_on_the_same_tables(spark, tiny_dir, scratc
     rows = drift.collect()
     assert rows and not any(r.flagged for r in rows)
     assert {r.scheme for r in rows} == {"district", "county"}
+
+
+def test_approx_permits_on_odd_rows(spark):
+    # One facility holds most rows (repeats, many permits); plus a NULL permit,
+    # an unknown facility and dates that give no year. Small counts are exact.
+    reg = builders.registry(spark, [{"registry_id": "HOT", "fac_state": "AB"},
+                                    {"registry_id": "R2", "fac_state": "CD"}])
+    rows = [(i, "HOT", "CAA", f"P{i % 7}", "1/2/2020") for i in range(200)]
+    rows += [(900, "HOT", "CAA", None, "1/2/2020"), (901, "R2", "CAA", "Q1", "2/30/2020"),
+             (902, "R2", "CAA", "Q1", "2020-01-01"), (903, "R2", "RCRA", "Q2", "12/31/2019"),
+             (904, "NOPE", "CAA", "Z", "1/2/2020")]
+    ins = builders.inspection_rows(spark, rows + rows[:50])
+    got = {(r.state, r.program, r.year): r.permits
+           for r in fc.approx_permits_with_events(ins, reg).collect()}
+    assert got == {("AB", "CAA", 2020): 7, ("CD", "RCRA", 2019): 1}
