@@ -347,12 +347,16 @@ def caa_violations_wide(spark: SparkSession, base_dir: str) -> DataFrame:
     """Wide trend table: year, 'nation' and one column per registry state of CAA violations."""
     t = Tables(spark, base_dir)
     registry = t.facility_registry.select("registry_id", F.col("fac_state").alias("state"))
-    events = (feed_events(t.violation_records, "violation").where(F.col("program") == "CAA")
-              .join(registry, "registry_id"))
+    # Violations are counted per facility and year before the registry join,
+    # so a facility holding a third of all rows meets the join as one row per year.
+    per_facility = (feed_events(t.violation_records, "violation").where(F.col("program") == "CAA")
+                    .groupBy("registry_id", "year").agg(F.count(F.lit(1)).alias("n")))
+    events = per_facility.join(registry, "registry_id")
     # The state list is a bounded dimension (one value per state) that names the columns.
     states = sorted(r[0] for r in registry.select("state").distinct().collect() if r[0] is not None)
-    per_state = (events.groupBy("year").pivot("state", states).agg(F.count(F.lit(1)).cast("double")))
-    nation = events.groupBy("year").agg(F.count(F.lit(1)).cast("double").alias("nation"))
+    per_state = (events.groupBy("year").pivot("state", states)
+                 .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("double")))
+    nation = events.groupBy("year").agg(F.sum("n").cast("double").alias("nation"))
     return nation.join(per_state, "year").select("year", "nation", *states)
 
 
@@ -366,7 +370,10 @@ def yearly_by_administration(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     ids = t.facility_registry.select("registry_id")
     parts = [feed_events(t.read(FEEDS[k].table), k) for k in ("inspection", "violation")]
-    events = parts[0].unionByName(parts[1]).join(ids, "registry_id", "left_semi")
+    # Summed per facility first, so the registry semi-join sees one row per facility, type and year.
+    per_facility = (parts[0].unionByName(parts[1])
+                    .groupBy("registry_id", "event_type", "year").agg(F.sum("n").alias("n")))
+    events = per_facility.join(ids, "registry_id", "left_semi")
     yearly = events.groupBy("event_type", "year").agg(F.sum("n").alias("events"))
     return tr.yearly_by_administration(yearly)
 
