@@ -216,8 +216,9 @@ def upsert_summary(spark: SparkSession, base_dir: str, store_dir: str | None = N
         from ..functions.dates import mdy_year
         dated = (rows.select("activity_id", "registry_id", "program", "activity_date").distinct()
                  .withColumn("year", mdy_year("activity_date")).where(F.col("year").isNotNull()))
-        return (dated.join(states, "registry_id").groupBy(*keys)
-                .agg(F.count(F.lit(1)).alias("inspections")))
+        per_facility = dated.groupBy("registry_id", "program", "year").agg(F.count(F.lit(1)).alias("n"))
+        return (per_facility.join(states, "registry_id").groupBy(*keys)
+                .agg(F.sum("n").alias("inspections")))
 
     store.commit({"inspection_counts": counts(ins.where(F.col("loaded_at") < F.lit(cutoff)))},
                  "initial", partition_by=())
