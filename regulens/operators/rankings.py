@@ -24,6 +24,8 @@ EXCLUDED_STATES = ("AS", "MX", "GM", "MB")
 METRICS = ("viol_rate", "viol_per_insp", "viol_per_enf")
 # Letter grade thresholds on a 0-100 score: at least 80 is F, 60 D, 40 C, 20 B, else A.
 GRADE_THRESHOLDS = ((80, "F"), (60, "D"), (40, "C"), (20, "B"))
+# Letter grade thresholds on a state's rank among states: at least 40 is F, 30 D, 20 C, 10 B, else A.
+RANK_GRADE_THRESHOLDS = ((40, "F"), (30, "D"), (20, "C"), (10, "B"))
 
 
 def _district_grid(regions: DataFrame) -> DataFrame:
@@ -156,9 +158,10 @@ def district_percentiles(totals: DataFrame, counts: DataFrame, regions: DataFram
                               ["state", "district"])
 
 
-def letter_grade(score) -> F.Column:
+def letter_grade(score, thresholds=GRADE_THRESHOLDS) -> F.Column:
+    """First grade whose threshold the score reaches, checked from the worst grade down; else A."""
     expr = None
-    for threshold, grade in GRADE_THRESHOLDS:
+    for threshold, grade in thresholds:
         expr = (F.when(score >= threshold, F.lit(grade)) if expr is None
                 else expr.when(score >= threshold, F.lit(grade)))
     return expr.otherwise(F.lit("A"))
@@ -170,3 +173,15 @@ def grades(percentiles: DataFrame, keys: list[str]) -> DataFrame:
     return percentiles.select(*keys, "program", "metric", score.alias("score"),
                               F.col("percentile").isNotNull().alias("has_data"),
                               letter_grade(score).alias("grade"))
+
+
+def state_grades(ranks: DataFrame) -> DataFrame:
+    """Letter grades of states from their ranks among states (a higher rank is worse).
+
+    The score is the rank rounded half-even to a whole number; a state without
+    a rank (no ratio) scores 0 with ``has_data`` false, which grades A.
+    """
+    score = F.coalesce(F.bround(F.col("rank"), 0).cast("long"), F.lit(0).cast("long"))
+    return ranks.select("state", "program", "metric", score.alias("score"),
+                        F.col("rank").isNotNull().alias("has_data"),
+                        letter_grade(score, RANK_GRADE_THRESHOLDS).alias("grade"))

@@ -53,6 +53,20 @@ def yearly_counts(totals: DataFrame, event_type: str, programs=None,
                     F.col("events").cast("long").alias("events")))
 
 
+def yearly_counts_by_state(totals: DataFrame, event_type: str, first_year: int = FIRST_YEAR) -> DataFrame:
+    """Yearly event counts per state and program: the sums of the state's districts.
+
+    The state series is gap-filled on its own span (first to last year with
+    events in any of its districts), then cut at ``first_year``, so a year in
+    which no district has a row still appears as 0 between the state's bounds.
+    """
+    per_state = (totals.where(F.col("event_type") == event_type)
+                 .groupBy("state", "program", "year").agg(F.sum("events").alias("events")))
+    filled = fill_year_gaps(per_state, ["state", "program"], ["events"])
+    return (filled.where(F.col("year") >= first_year)
+            .select("state", "program", "year", F.col("events").cast("long").alias("events")))
+
+
 def yearly_effluent_violations(totals: DataFrame, focus_year: int = FOCUS_YEAR,
                                first_year: int = FIRST_YEAR) -> DataFrame:
     """CWA effluent violations per district and year, ``first_year`` to the focus year, no gap rows."""

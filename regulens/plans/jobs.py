@@ -165,6 +165,12 @@ def yearly_inspections(spark: SparkSession, base_dir: str) -> DataFrame:
     return se.yearly_counts(Workspace(spark, base_dir).totals(("inspection",)), "inspection")
 
 
+def yearly_inspections_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Yearly inspections per state and program from its districts' sums, gaps filled per state."""
+    out = se.yearly_counts_by_state(Workspace(spark, base_dir).totals(("inspection",)), "inspection")
+    return out.withColumnRenamed("events", "inspections")
+
+
 def yearly_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Yearly CAA and RCRA violations per district and program, gaps filled."""
     return se.yearly_counts(Workspace(spark, base_dir).totals(("violation",)), "violation",
@@ -214,6 +220,30 @@ def rate_per_1000(spark: SparkSession, base_dir: str, focus_year: int = FOCUS_YE
     return se.focus_year_rates(ws.totals(("inspection", "violation")), ws.counts, ws.regions, focus_year)
 
 
+def county_rate_per_1000(spark: SparkSession, base_dir: str, focus_year: int = FOCUS_YEAR) -> DataFrame:
+    """Focus-year inspections and violations per 1000 facilities for counties, states and the nation.
+
+    The district rate operator over the county scheme: each facility counts in
+    the county its recorded county name matches; a state sums its counties.
+    """
+    t = Tables(spark, base_dir)
+    ws = Workspace(spark, base_dir)
+    members = rg.county_members(t.facility_registry, t.county_names)
+    per_facility = facility_event_totals(ws.events(("inspection", "violation"), with_source=False))
+    totals = (per_facility.where(F.col("year") == focus_year)
+              .join(members, ["registry_id", "program"])
+              .groupBy(F.col("state"), F.col("county").alias("district"), "program", "event_type", "year")
+              .agg(F.sum("events").alias("events")))
+    counts = (rg.county_facility_counts(t.facility_registry, t.county_names)
+              .withColumnRenamed("county", "district"))
+    regions = t.county_names.select(F.col("fac_state").alias("state"),
+                                    F.col("county").alias("district")).distinct()
+    rates = se.focus_year_rates(totals, counts, regions, focus_year)
+    level = F.when(F.col("level") == "district", F.lit("county")).otherwise(F.col("level"))
+    return rates.select(level.alias("level"), "state", F.col("district").alias("county"), "program",
+                        "event_type", "rate")
+
+
 def level_comparison(spark: SparkSession, base_dir: str, focus_year: int = FOCUS_YEAR) -> DataFrame:
     """Nation, state and district violation rates per 1000, rounded, side by side."""
     ws = Workspace(spark, base_dir)
@@ -292,6 +322,12 @@ def region_percentiles(spark: SparkSession, base_dir: str, focus_year: int = FOC
     return rk.district_percentiles(_ranking_totals(ws), ws.counts, ws.regions, focus_year)
 
 
+def state_grades(spark: SparkSession, base_dir: str, focus_year: int = FOCUS_YEAR) -> DataFrame:
+    """Letter grades of every state on its nine ranks among states."""
+    ws = Workspace(spark, base_dir)
+    return rk.state_grades(rk.state_ranks(_ranking_totals(ws), ws.counts, ws.regions, focus_year))
+
+
 def district_grades(spark: SparkSession, base_dir: str, focus_year: int = FOCUS_YEAR) -> DataFrame:
     """Scores 0-100 and letter grades of every district on the nine percentiles."""
     ws = Workspace(spark, base_dir)
