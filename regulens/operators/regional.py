@@ -37,7 +37,7 @@ def active_located(registry: DataFrame) -> DataFrame:
 
 
 def district_members(registry: DataFrame, shapes: DataFrame,
-                     band_height: float = DEFAULT_BAND_HEIGHT) -> DataFrame:
+                     band_height: float | None = DEFAULT_BAND_HEIGHT) -> DataFrame:
     """One row per active facility, assigned district and program.
 
     Columns: state, district, registry_id, program, enrolled, history,

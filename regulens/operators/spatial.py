@@ -23,8 +23,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Height in degrees of the latitude bands that index the edges.
-DEFAULT_BAND_HEIGHT = 0.25
+# Height in degrees of the latitude bands that index the edges. None fits the
+# height to the boundaries (see fitted_band_height); a number fixes it.
+DEFAULT_BAND_HEIGHT = None
+# Band heights tried, coarsest first, when the height is fitted.
+BAND_HEIGHTS = (1.0, 0.5, 0.25, 0.1, 0.05, 0.025, 0.01)
+# Most edges one (state, band) may hold under a fitted height: a point is
+# tested against at most the edges of its own band, so this bounds the work
+# per point however detailed the boundaries are.
+MAX_EDGES_PER_BAND = 512
 # Largest banded edge table that is broadcast; beyond it the join shuffles on (state, band).
 MAX_BROADCAST_EDGES = 2_000_000
 
@@ -82,13 +89,44 @@ def _banded_edges(shapes: DataFrame, band_height: float) -> DataFrame:
         .alias("band"))
 
 
-def banded_edge_rows(shapes: DataFrame, band_height: float = DEFAULT_BAND_HEIGHT) -> int:
+def fitted_band_height(shapes: DataFrame, heights=BAND_HEIGHTS,
+                       max_edges: int = MAX_EDGES_PER_BAND) -> float:
+    """The coarsest band height whose busiest (state, band) holds at most ``max_edges`` edges.
+
+    One aggregate over the boundary table (its size is fixed by the number of
+    districts) measures every candidate height at once; when none is fine
+    enough the finest is used. The height never changes which districts hold
+    a point, only how many edges each point is tested against. Remembered per
+    session for the same boundary plan.
+    """
+    key = (id(shapes.sparkSession), shapes.semanticHash(), tuple(heights), max_edges)
+    if key not in _FITTED:
+        edges = district_edges(shapes)
+        lo_y, hi_y = F.least("y1", "y2"), F.greatest("y1", "y2")
+        per_height = edges.select("state", lo_y.alias("lo"), hi_y.alias("hi"),
+                                  F.explode(F.array(*[F.lit(float(h)) for h in heights])).alias("h"))
+        banded = per_height.select("state", "h", F.explode(F.sequence(
+            F.floor(F.col("lo") / F.col("h")), F.floor(F.col("hi") / F.col("h")))).alias("band"))
+        busiest = {r["h"]: r["n"] for r in
+                   banded.groupBy("h", "state", "band").count()
+                   .groupBy("h").agg(F.max("count").alias("n")).collect()}
+        fine_enough = [h for h in heights if busiest.get(float(h), 0) <= max_edges]
+        _FITTED[key] = max(fine_enough) if fine_enough else min(heights)
+    return _FITTED[key]
+
+
+_FITTED: dict = {}
+
+
+def banded_edge_rows(shapes: DataFrame, band_height: float | None = DEFAULT_BAND_HEIGHT) -> int:
     """Exact row count of the banded edge table, from one narrow aggregate over the boundaries.
 
     Each edge contributes one row per latitude band it spans; the sum runs
     over the ring arrays with higher-order functions, without building the
     table. The count is remembered per session for the same boundary plan.
     """
+    if band_height is None:
+        band_height = fitted_band_height(shapes)
     key = (id(shapes.sparkSession), shapes.semanticHash(), band_height)
     if key not in _EDGE_ROWS:
         h = F.lit(float(band_height))
@@ -109,13 +147,15 @@ _EDGE_ROWS: dict = {}
 
 
 def points_in_districts(points: DataFrame, shapes: DataFrame,
-                        band_height: float = DEFAULT_BAND_HEIGHT) -> DataFrame:
+                        band_height: float | None = DEFAULT_BAND_HEIGHT) -> DataFrame:
     """Pairs ``(point_id, state, district)`` for every boundary row holding the point.
 
     ``points`` has columns ``point_id``, ``state``, ``x``, ``y``; a point is only
     tested against the boundaries of its own state. Points with a NULL
     coordinate match nothing.
     """
+    if band_height is None:
+        band_height = fitted_band_height(shapes)
     edges = _banded_edges(shapes, band_height)
     if banded_edge_rows(shapes, band_height) <= MAX_BROADCAST_EDGES:
         edges = F.broadcast(edges)
@@ -161,7 +201,7 @@ def numeric_districts(shapes: DataFrame) -> DataFrame:
 
 
 def facility_districts(facilities: DataFrame, shapes: DataFrame,
-                       band_height: float = DEFAULT_BAND_HEIGHT) -> DataFrame:
+                       band_height: float | None = DEFAULT_BAND_HEIGHT) -> DataFrame:
     """Assign facilities to districts of their own state; only matched pairs.
 
     ``facilities`` has ``registry_id``, ``state``, ``lon``, ``lat``. In an
@@ -184,7 +224,7 @@ def facility_districts(facilities: DataFrame, shapes: DataFrame,
 
 
 def assign_districts(registry: DataFrame, shapes: DataFrame,
-                     band_height: float = DEFAULT_BAND_HEIGHT) -> DataFrame:
+                     band_height: float | None = DEFAULT_BAND_HEIGHT) -> DataFrame:
     """Every active facility with each district it falls in, or one NULL-district row."""
     from .facilities import active_registry
     active = active_registry(registry).select(
@@ -197,7 +237,7 @@ def assign_districts(registry: DataFrame, shapes: DataFrame,
 
 
 def district_extent(shapes: DataFrame, registry: DataFrame,
-                    band_height: float = DEFAULT_BAND_HEIGHT) -> DataFrame:
+                    band_height: float | None = DEFAULT_BAND_HEIGHT) -> DataFrame:
     """Bounding box of each boundary row and the mean point of the active facilities inside it."""
     from .facilities import active_registry
     pts = active_registry(registry).select(

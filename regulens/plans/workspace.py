@@ -22,7 +22,7 @@ RECORD_FEEDS = ("inspection", "violation", "enforcement")
 
 
 class Workspace:
-    def __init__(self, spark: SparkSession, base_dir: str, band_height: float = DEFAULT_BAND_HEIGHT):
+    def __init__(self, spark: SparkSession, base_dir: str, band_height: float | None = DEFAULT_BAND_HEIGHT):
         self.spark = spark
         self.base_dir = base_dir
         self.tables = Tables(spark, base_dir)

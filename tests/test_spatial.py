@@ -79,3 +79,29 @@ def test_edges_and_extent(spark):
     assert (ext["ZZ"].min_x, ext["ZZ"].max_x, ext["ZZ"].max_y) == (2.0, 6.0, 6.0)
     assert ext["01"].facilities == 2 and ext["01"].mean_lon == 1.0
     assert ext["ZZ"].facilities == 1
+
+
+def _zigzag_district():
+    # District 01 is bounded on the east by a saw-tooth of 400 teeth between
+    # latitudes 0 and 1, so a 1-degree band holds far more than the edge bound.
+    east = [(2.0 + 0.1 * (i % 2), i / 400) for i in range(401)]
+    outline = [(0.0, 0.0)] + east + [(0.0, 1.0), (0.0, 0.0)]
+    return [("AB", "01", [[ring(*outline)]]), ("AB", "02", [[square(2.2, 0, 3, 1)]])]
+
+
+def test_fitted_band_height_bounds_edges_per_band(spark):
+    sh = shapes(spark, _zigzag_district())
+    height = sp.fitted_band_height(sh, max_edges=64)
+    assert height < 1.0
+    coarse = sp.fitted_band_height(sh, max_edges=10_000)
+    assert coarse == 1.0
+
+
+def test_band_height_never_changes_assignment(spark):
+    rnd = random.Random(7)
+    pts = [("AB", rnd.uniform(-0.2, 3.2), rnd.uniform(-0.1, 1.1)) for _ in range(300)]
+    pts += [("AB", 2.0, 0.0), ("AB", 2.1, 1 / 400), ("AB", 2.2, 0.5)]
+    rows = _zigzag_district()
+    fitted = _assign(spark, pts, rows, band=None)
+    assert fitted == _assign(spark, pts, rows, band=1.0) == _assign(spark, pts, rows, band=0.01)
+    assert any(d == "01" for _, d in fitted) and any(d == "02" for _, d in fitted)
