@@ -27,11 +27,11 @@ from pyspark.sql import functions as F
 # height to the boundaries (see fitted_band_height); a number fixes it.
 DEFAULT_BAND_HEIGHT = None
 # Band heights tried, coarsest first, when the height is fitted.
-BAND_HEIGHTS = (1.0, 0.5, 0.25, 0.1, 0.05, 0.025, 0.01)
-# Most edges one (state, band) may hold under a fitted height: a point is
-# tested against at most the edges of its own band, so this bounds the work
-# per point however detailed the boundaries are.
-MAX_EDGES_PER_BAND = 512
+BAND_HEIGHTS = (0.25, 0.1, 0.05, 0.025, 0.01, 0.005)
+# A finer height is chosen only while the mean number of edges per (state,
+# band) is still more than this factor, plus one edge, above the finest
+# candidate's mean.
+BAND_TOLERANCE = 1.1
 # Largest banded edge table that is broadcast; beyond it the join shuffles on (state, band).
 MAX_BROADCAST_EDGES = 2_000_000
 
@@ -90,16 +90,19 @@ def _banded_edges(shapes: DataFrame, band_height: float) -> DataFrame:
 
 
 def fitted_band_height(shapes: DataFrame, heights=BAND_HEIGHTS,
-                       max_edges: int = MAX_EDGES_PER_BAND) -> float:
-    """The coarsest band height whose busiest (state, band) holds at most ``max_edges`` edges.
-
-    One aggregate over the boundary table (its size is fixed by the number of
-    districts) measures every candidate height at once; when none is fine
-    enough the finest is used. The height never changes which districts hold
-    a point, only how many edges each point is tested against. Remembered per
+                       tolerance: float = BAND_TOLERANCE) -> float:
+    """The coarsest band height at which finer bands would no longer thin out the edges.
+
+    A point is tested against the edges of its own (state, band), so the mean
+    edge count per band is the work per point. Detailed boundaries keep
+    getting thinner bands as the height shrinks and are given a fine height;
+    coarse ones stop improving early and keep a coarse height, which keeps
+    the edge table small. One aggregate over the boundary table (its size is
+    fixed by the number of districts) measures every candidate at once. The
+    height never changes which districts hold a point. Remembered per
     session for the same boundary plan.
     """
-    key = (id(shapes.sparkSession), shapes.semanticHash(), tuple(heights), max_edges)
+    key = (id(shapes.sparkSession), shapes.semanticHash(), tuple(heights), tolerance)
     if key not in _FITTED:
         edges = district_edges(shapes)
         lo_y, hi_y = F.least("y1", "y2"), F.greatest("y1", "y2")
@@ -107,11 +110,15 @@ def fitted_band_height(shapes: DataFrame, heights=BAND_HEIGHTS,
                                   F.explode(F.array(*[F.lit(float(h)) for h in heights])).alias("h"))
         banded = per_height.select("state", "h", F.explode(F.sequence(
             F.floor(F.col("lo") / F.col("h")), F.floor(F.col("hi") / F.col("h")))).alias("band"))
-        busiest = {r["h"]: r["n"] for r in
-                   banded.groupBy("h", "state", "band").count()
-                   .groupBy("h").agg(F.max("count").alias("n")).collect()}
-        fine_enough = [h for h in heights if busiest.get(float(h), 0) <= max_edges]
-        _FITTED[key] = max(fine_enough) if fine_enough else min(heights)
+        mean = {r["h"]: r["m"] for r in
+                banded.groupBy("h", "state", "band").count()
+                .groupBy("h").agg(F.avg("count").alias("m")).collect()}
+        finest = mean.get(float(min(heights)))
+        if finest is None:
+            _FITTED[key] = max(heights)
+        else:
+            _FITTED[key] = max(h for h in heights
+                               if mean.get(float(h), 0.0) <= tolerance * finest + 1.0)
     return _FITTED[key]
 
 

@@ -89,12 +89,11 @@ def _zigzag_district():
     return [("AB", "01", [[ring(*outline)]]), ("AB", "02", [[square(2.2, 0, 3, 1)]])]
 
 
-def test_fitted_band_height_bounds_edges_per_band(spark):
-    sh = shapes(spark, _zigzag_district())
-    height = sp.fitted_band_height(sh, max_edges=64)
-    assert height < 1.0
-    coarse = sp.fitted_band_height(sh, max_edges=10_000)
-    assert coarse == 1.0
+def test_fitted_band_height_follows_boundary_detail(spark):
+    detailed = sp.fitted_band_height(shapes(spark, _zigzag_district()))
+    assert detailed < 0.25
+    coarse = sp.fitted_band_height(shapes(spark, [("AB", "01", [[square(0, 0, 2, 2)]])]))
+    assert coarse == 0.25
 
 
 def test_band_height_never_changes_assignment(spark):
