@@ -21,6 +21,11 @@ _LOWER[ord("A"):ord("Z") + 1] += 32
 _powers: dict[str, np.ndarray] = {}
 
 
+def lowered(data: np.ndarray) -> np.ndarray:
+    """Bytes with A-Z as a-z."""
+    return _LOWER[data]
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values so that every output bit depends on every input bit."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -49,7 +54,7 @@ def span_hash(prefix: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
     return (prefix[end] - prefix[start]) * _powers_of("down", _BASE_INVERSE, len(prefix))[start]
 
 
-def text_slices(batch: pa.RecordBatch, column: str = "text"):
+def text_slices(batch: pa.RecordBatch, column: str = "text", max_rows: int = 1 << 20):
     """Yield ``(first_row, data, offsets)`` for runs of rows; null texts count as empty.
 
     ``data`` holds the UTF-8 bytes of the run and ``offsets`` its row borders.
@@ -66,7 +71,7 @@ def text_slices(batch: pa.RecordBatch, column: str = "text"):
     first = 0
     while first < n:
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, "right")) - 1)
-        last = min(last, n)
+        last = min(last, n, first + max_rows)
         yield first, whole[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
         first = last
 
@@ -107,3 +112,20 @@ def shingles(data: np.ndarray, offsets: np.ndarray, words: int):
             yield h
         else:
             yield runs[:0]
+
+
+def key_runs(batches, least_rows: int):
+    """Tables of whole keys from sorted batches, of ``least_rows`` rows or more but for the last."""
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += batch.num_rows
+        if rows >= least_rows:
+            table = pa.Table.from_batches(held).combine_chunks()
+            key = table.column("key").to_numpy()
+            cut = int(np.searchsorted(key, key[-1]))
+            if cut:
+                yield table.slice(0, cut)
+            held, rows = table.slice(cut).to_batches(), table.num_rows - cut
+    if rows:
+        yield pa.Table.from_batches(held).combine_chunks()
