@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components, written
-from .textbytes import mix, shingles, text_slices
+from .textbytes import key_runs, mix, shingles, text_slices
 
 GROUPS = 32
 LEAF = 48
@@ -104,27 +104,10 @@ def _roots(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
             labels = labels[labels]
 
 
-def _runs(batches, least_rows: int):
-    """Tables of whole keys from sorted batches, of ``least_rows`` rows or more but for the last."""
-    held, rows = [], 0
-    for batch in batches:
-        held.append(batch)
-        rows += batch.num_rows
-        if rows >= least_rows:
-            table = pa.Table.from_batches(held).combine_chunks()
-            key = table.column("key").to_numpy()
-            cut = int(np.searchsorted(key, key[-1]))
-            if cut:
-                yield table.slice(0, cut)
-            held, rows = table.slice(cut).to_batches(), table.num_rows - cut
-    if rows:
-        yield pa.Table.from_batches(held).combine_chunks()
-
-
 def _point_linker(percent: int):
     """Arrow function: links that join the same nodes as all pairs the points allow."""
     def link(batches):
-        for table in _runs(batches, 40_000):
+        for table in key_runs(batches, 40_000):
             key, sizes = table.column("key").to_numpy(), table.column("n").to_numpy()
             names, node = np.unique(table.column("node").to_numpy(), return_inverse=True)
             points = np.frombuffer(b"".join(table.column("point").to_pylist()), np.uint16).reshape(-1, GROUPS).astype(np.int32)
@@ -151,7 +134,7 @@ def _point_linker(percent: int):
 def _set_linker(words: int, percent: int):
     """Arrow function: exact links between the texts of each key, enough to join all that are linked."""
     def link(batches):
-        for table in _runs(batches, 1000):
+        for table in key_runs(batches, 1000):
             sets: dict[int, dict[int, np.ndarray]] = {}
             for batch in table.to_batches():
                 keys = batch.column("key").to_pylist()
