@@ -29,11 +29,11 @@ from pyspark.sql import functions as F
 from .components import connected_components, written
 from .textbytes import key_runs, mix, shingles, text_slices
 
-GROUPS = 32
+GROUPS = 128
 LEAF = 48
 BUCKET_BLOCK = 4096
-SET_BLOCK = 512
-_FULL = np.iinfo(np.uint16).max
+SET_BLOCK = 2048
+_FULL = np.iinfo(np.uint8).max
 
 
 def _node(hashes: np.ndarray) -> int:
@@ -41,8 +41,8 @@ def _node(hashes: np.ndarray) -> int:
 
 
 def _counts(hashes: np.ndarray) -> np.ndarray:
-    counts = np.bincount((hashes >> np.uint64(59)).astype(np.int64), minlength=GROUPS)
-    return np.minimum(counts, _FULL).astype(np.uint16)
+    counts = np.bincount((hashes >> np.uint64(57)).astype(np.int64), minlength=GROUPS)
+    return np.minimum(counts, _FULL).astype(np.uint8)
 
 
 def _sketcher(words: int, percent: int):
@@ -110,7 +110,7 @@ def _point_linker(percent: int):
         for table in key_runs(batches, 40_000):
             key, sizes = table.column("key").to_numpy(), table.column("n").to_numpy()
             names, node = np.unique(table.column("node").to_numpy(), return_inverse=True)
-            points = np.frombuffer(b"".join(table.column("point").to_pylist()), np.uint16).reshape(-1, GROUPS).astype(np.int32)
+            points = np.frombuffer(b"".join(table.column("point").to_pylist()), np.uint8).reshape(-1, GROUPS).astype(np.int32)
             points = np.column_stack([points, sizes - points.sum(1)])
             borders = np.flatnonzero(np.r_[True, key[1:] != key[:-1], True])
             labels, lengths = np.arange(len(names)), np.diff(borders)
@@ -187,9 +187,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     known = sketch.where("id is not null and node is not null")
 
     firsts = known.select("node", F.explode("firsts").alias("first"))
+    # Copies of a text share many hashes; of buckets with the same members one is enough.
+    members = F.try_sum(F.shiftright(F.xxhash64("node"), 20))
     shared = (firsts.groupBy("first").agg(F.min("node").alias("low"), F.max("node").alias("high"),
-                                          F.count(F.lit(1)).alias("rows"))
-              .where("low < high").select("first", "rows"))
+                                          F.count(F.lit(1)).alias("rows"), members.alias("members"))
+              .where("low < high").groupBy("low", "high", "rows", F.coalesce("members", "first")).agg(F.min("first").alias("first"))
+              .select("first", "rows"))
     points = known.select("node", "n", "point").distinct()
     buckets = firsts.join(shared, "first").distinct().join(points, "node")
     maybe = (_in_blocks(buckets, "first", "rows", BUCKET_BLOCK).repartition("key").sortWithinPartitions("key")
