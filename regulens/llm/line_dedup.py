@@ -78,9 +78,9 @@ def repeated_lines(texts: DataFrame, least_chars: int, crowd: int = 64) -> DataF
     crowds = members.groupBy("key").agg((F.count(F.lit(1)) > crowd).alias("crowded"))
 
     # The lines' texts come from the documents where they stand first.
-    wanted = members.select(*LINE).distinct().join(firsts, LINE).groupBy("first.id", "first.mark").agg(F.collect_list(F.struct(*LINE, "first")).alias("wanted"))
-    found = (texts.join(wanted, ["id", "mark"]).select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("w"))
-             .select("w.*", F.element_at("lines", F.col("w.first.at") + 1).alias("line")).dropDuplicates(LINE))
+    wanted = members.select(*LINE).distinct().join(firsts, LINE).groupBy("first.id", "first.mark").agg(F.collect_set("first.at").alias("wanted"))
+    found = (texts.join(wanted, ["id", "mark"]).select("id", "mark", "wanted", F.posexplode(F.split("text", "\n")).alias("at", "line")).where("array_contains(wanted, at)")
+             .select(F.xxhash64("line").alias("name"), F.hash("line").alias("check"), place.alias("first"), "line").dropDuplicates(LINE))
     found = written(found, "line-texts")
     near = members.join(crowds, "key")
 
