@@ -145,8 +145,9 @@ def _set_linker(words: int, percent: int):
             for group in sets.values():
                 names, members = list(group), list(group.values())
                 sizes = np.array([len(h) for h in members])
-                points = np.array([_counts(h) for h in members], np.int32)
-                points = np.column_stack([points, sizes - points.sum(1)])
+                # Whole sets are at hand here, so longer texts get finer groups.
+                bits = int(np.clip(np.ceil(np.log2(max(1, sizes.max()) / 4)), 7, 11))
+                points = np.array([np.bincount((h >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits) for h in members], np.int32)
                 labels = np.arange(len(names))
                 for i, j, _ in point_pairs(sizes, points, percent):
                     for a, b in zip(i.tolist(), j.tolist(), strict=True):
