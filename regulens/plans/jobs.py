@@ -373,8 +373,10 @@ def trend_comparison(spark: SparkSession, base_dir: str, program: str = "CAA",
                      event_type: str = "violation", target_year: int = FOCUS_YEAR,
                      state: str | None = None, district: str | None = None) -> DataFrame:
     """Yearly events per current facility for the nation, states and districts."""
+    if event_type not in ("inspection", "violation"):
+        raise ValueError(f"no trend for event type {event_type!r}")
     ws = Workspace(spark, base_dir)
-    kinds = ("inspection",) if event_type == "inspection" else ("violation",)
+    kinds = (event_type,)
     return tr.trend_comparison(ws.totals(kinds), ws.counts, program, event_type, target_year,
                                state, district)
 

@@ -26,7 +26,7 @@ from ..operators.regional import district_facility_counts, region_event_totals,
 from ..operators.regions import assign_counties
 from ..operators.spatial import facility_districts, numeric_districts
 from ..sources.sinks import VersionedStore, new_path, upsert
-from ..sources.tables import Tables
+from ..sources.tables import SCHEMAS, Tables, table_path
 from . import jobs
 from .workspace import ALL_FEEDS
 
@@ -169,6 +169,8 @@ def refresh_state(spark: SparkSession, base_dir: str, store_dir: str, state: str
     frames, per_facility = _schemes(Tables(spark, base_dir), state=state)
     try:
         fresh = summary_tables(frames, focus_year)
+        if all(f.members.isEmpty() for f in frames.values()):
+            fresh = {name: df.limit(0) for name, df in fresh.items()}
         merged = {}
         for name in SUMMARY_TABLES:
             try:
@@ -234,7 +236,8 @@ def upsert_summary(spark: SparkSession, base_dir: str, store_dir: str | None = N
 def export_rates(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write state and district focus-year rates as CSV with a header and as JSON Lines."""
     out_dir = out_dir or new_path(spark, "export")
-    rates = jobs.all_region_rates(spark, base_dir)
+    # The small rate table is written once, so that its pipeline runs once for all files.
+    rates = _replaced(spark, "rates", jobs.all_region_rates(spark, base_dir), None)
     parts = {"state_rates": rates.where(F.col("district") == ""),
              "district_rates": rates.where(F.col("district") != "")}
     for name, df in parts.items():
@@ -283,9 +286,9 @@ def ingest_facilities(spark: SparkSession, base_dir: str, out_dir: str | None =
     """Validate the registry, write the facility table and its rejects, return the table."""
     out_dir = out_dir or new_path(spark, "facilities")
     facilities, rejected = canonical_facilities(Tables(spark, base_dir).facility_registry)
-    facilities.write.mode("errorifexists").parquet(f"{out_dir}/facilities")
-    rejected.write.mode("errorifexists").parquet(f"{out_dir}/rejected")
-    return spark.read.parquet(f"{out_dir}/facilities")
+    store = VersionedStore(spark, out_dir)
+    store.commit({"facilities": facilities, "rejected": rejected}, "ingest_facilities", partition_by=())
+    return store.read("facilities")
 
 
 def ingest_events(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -293,9 +296,51 @@ def ingest_events(spark: SparkSession, base_dir: str, out_dir: str | None = None
     out_dir = out_dir or new_path(spark, "events")
     t = Tables(spark, base_dir)
     events = canonical_events(t, ALL_FEEDS)
-    events.repartition("year").write.mode("errorifexists").partitionBy("year").parquet(f"{out_dir}/events")
-    event_quarantine(t).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
-    return spark.read.parquet(f"{out_dir}/events").select(*EVENT_COLUMNS)
+    store = VersionedStore(spark, out_dir)
+    store.commit({"events": events, "quarantine": event_quarantine(t)}, "ingest_events", partition_by=("year",))
+    return store.read("events").select(*EVENT_COLUMNS)
+
+
+def _replaced(spark: SparkSession, name: str, rows: DataFrame, store_dir: str | None) -> DataFrame:
+    """``rows`` committed as the current version of table ``name``, and read back."""
+    store = VersionedStore(spark, store_dir or new_path(spark, name))
+    store.commit({name: rows}, name, partition_by=())
+    return store.read(name)
+
+
+def event_date_quarantine(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Write the event rows whose date gives no year, with the reason; return them."""
+    return _replaced(spark, "event_date_quarantine", event_quarantine(Tables(spark, base_dir)), store_dir)
+
+
+def load_legislators(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Write the legislator table, replacing the old one; return it."""
+    return _replaced(spark, "legislators", jobs.load_legislators(spark, base_dir), store_dir)
+
+
+def load_committees(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Write the committee table, replacing the old one; return it."""
+    return _replaced(spark, "committees", jobs.load_committees(spark, base_dir), store_dir)
+
+
+def all_region_rates(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every region's focus-year rates as delimited text and JSON records; return them."""
+    out_dir = out_dir or new_path(spark, "region-rates")
+    rates = _replaced(spark, "rates", jobs.all_region_rates(spark, base_dir), out_dir)
+    version = VersionedStore(spark, out_dir).latest()["path"]
+    rates.write.option("header", True).csv(f"{version}/csv")
+    rates.write.json(f"{version}/json")
+    return rates
+
+
+def count_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Flag districts whose facility counts moved much since the previous registry extract."""
+    from .quality import count_drift as compare
+
+    t = Tables(spark, base_dir)
+    # Columns that the previous extract lacks are read as null; counts need none of them.
+    previous = spark.read.schema(SCHEMAS["facility_registry"]).parquet(table_path(base_dir, "facility_registry_previous"))
+    return compare(*(_district_counts(x, t.district_shapes) for x in (previous, t.facility_registry)))
 
 
 def region_scorecards(spark: SparkSession, base_dir: str, focus_year: int = se.FOCUS_YEAR) -> DataFrame:
@@ -343,15 +388,19 @@ def region_scorecards(spark: SparkSession, base_dir: str, focus_year: int = se.F
     return out
 
 
-def facility_count_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current facility counts per region and program for both schemes, keyed like the store."""
-    t = Tables(spark, base_dir)
-    registry, shapes, counties = t.facility_registry, t.district_shapes, t.county_names
+def _district_counts(registry: DataFrame, shapes: DataFrame) -> DataFrame:
     active = (registry.where((F.col("fac_active_flag") == "Y") & F.col("wkb_geometry").isNotNull())
               .select("registry_id", F.col("fac_state").alias("state"),
                       F.col("fac_long").alias("lon"), F.col("fac_lat").alias("lat")))
-    district = district_facility_counts(region_members(registry, facility_districts(active, shapes)),
-                                        numeric_districts(shapes))
+    return district_facility_counts(region_members(registry, facility_districts(active, shapes)),
+                                    numeric_districts(shapes))
+
+
+def facility_count_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current facility counts per region and program for both schemes, keyed like the store."""
+    t = Tables(spark, base_dir)
+    registry, counties = t.facility_registry, t.county_names
+    district = _district_counts(registry, t.district_shapes)
     county_places = assign_counties(registry, counties).withColumnRenamed("county", "district")
     county_regions = counties.select(F.col("fac_state").alias("state"),
                                      F.col("county").alias("district")).distinct()

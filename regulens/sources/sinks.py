@@ -16,6 +16,7 @@ import json
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -70,9 +71,12 @@ class VersionedStore:
         self.log_path = f"{self.root}/_log"
 
     def log(self) -> DataFrame:
+        """The commit log; empty only if the store has none yet. Any other read error is raised."""
         try:
             return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
     def latest(self):

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import mdy_year
 from ..sources.sinks import VersionedStore, new_path, upsert
-from ..sources.tables import SCHEMAS, read_table
+from ..sources.tables import SCHEMAS, read_table, table_path
 
 KEYS = ["state", "program", "year"]
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -75,5 +75,9 @@ def streaming_inspection_counts(spark: SparkSession, base_dir: str, work_dir: st
     """Stream the inspection records of ``base_dir`` into the running counts table."""
     work_dir = work_dir or new_path(spark, "inspection-stream")
     registry = read_table(spark, base_dir, "facility_registry")
-    return run_inspection_counts(spark, base_dir, registry, f"{work_dir}/counts",
-                                 f"{work_dir}/checkpoint")
+    # The table is one file in the tables' folder or a folder of part files.
+    table = table_path(base_dir, "inspection_records")
+    name = table.rsplit("/", 1)[1]
+    one_file = any(f.rsplit("/", 1)[1] == name for f in read_table(spark, base_dir, "inspection_records").inputFiles())
+    return run_inspection_counts(spark, base_dir if one_file else table, registry, f"{work_dir}/counts",
+                                 f"{work_dir}/checkpoint", name if one_file else "*.parquet")

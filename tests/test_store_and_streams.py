@@ -1,9 +1,11 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from regulens.operators import feed_checks as fc
+from regulens.plans import store
 from regulens.sources.sinks import VersionedStore, upsert
 from regulens.sources.tables import Tables
 from regulens.streaming import event_merge, inspection_counts
@@ -146,3 +148,28 @@ def test_approx_permits_on_odd_rows(spark):
     got = {(r.state, r.program, r.year): r.permits
            for r in fc.approx_permits_with_events(ins, reg).collect()}
     assert got == {("AB", "CAA", 2020): 7, ("CD", "RCRA", 2019): 1}
+
+
+def test_stream_counts_alike_from_a_file_and_a_folder(spark, tiny_dir, scratch):
+    folder = f"{scratch}/tables"
+    for name in ("inspection_records", "facility_registry"):
+        spark.read.parquet(f"{tiny_dir}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    one, many = (sorted(map(str, inspection_counts.streaming_inspection_counts(spark, d).collect())) for d in (tiny_dir, folder))
+    assert one == many and one
+
+
+def test_unreadable_log_is_no_empty_store(spark, scratch):
+    spark.range(1).selectExpr("'x' as version").write.parquet(f"{scratch}/s/_log")
+    with pytest.raises(Exception, match="(?s)."):
+        VersionedStore(spark, f"{scratch}/s").latest()
+
+
+def test_second_ingest_replaces_the_first(spark, tiny_dir, scratch):
+    first, second = (store.ingest_facilities(spark, tiny_dir, f"{scratch}/f").count() for _ in range(2))
+    assert first == second > 0
+    assert store.load_committees(spark, tiny_dir, f"{scratch}/c").count() == store.load_committees(spark, tiny_dir, f"{scratch}/c").count()
+
+
+def test_drift_from_the_previous_extract(spark, tiny_dir):
+    rows = store.count_drift(spark, tiny_dir).collect()
+    assert rows and all(r.flagged == (r.previous >= 30 and abs(r.current - r.previous) > 0.4 * r.previous) for r in rows)
