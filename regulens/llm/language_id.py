@@ -56,7 +56,7 @@ def codewords(classes: int, seed: int = 7) -> np.ndarray:
 class LanguageModel:
     """Bit classifiers over trigram profiles, with the codewords that decode them."""
 
-    def __init__(self, names: list[str], profiles: np.ndarray, labels: np.ndarray, steps: int = 300):
+    def __init__(self, names: list[str], profiles: np.ndarray, labels: np.ndarray, steps: int = 120):
         self.names, self.codes = names, codewords(len(names))
         targets = self.codes[labels] if len(labels) else np.zeros((0, self.codes.shape[1]), np.float32)
         share = 1 / np.maximum(np.bincount(labels, minlength=len(names)), 1)[labels][:, None] / max(len(names), 1)
@@ -82,7 +82,7 @@ class LanguageModel:
         return losses.argmin(1), shares.max(1) / shares.sum(1)
 
 
-def fit_languages(texts: DataFrame, per_language: int = 1500) -> LanguageModel:
+def fit_languages(texts: DataFrame, per_language: int = 400) -> LanguageModel:
     """Learn from ``texts(id, text, lang)``: about ``per_language`` rows of each language, picked by a hash of the id.
 
     Rows without a language or text are not used.
