@@ -73,10 +73,24 @@ def _reach(shared, a, b, percent):
     return shared * (100 + percent) >= percent * (a + b)
 
 
-def point_pairs(sizes: np.ndarray, points: np.ndarray, percent: int):
+def _candidates(sizes: np.ndarray, points: np.ndarray, i: np.ndarray, j: np.ndarray, percent: int):
+    """The index pairs ``(i, j)`` whose points allow the threshold."""
+    shared = np.minimum(points[i], points[j]).sum(1)
+    keep = _reach(shared, sizes[i], sizes[j], percent)
+    return i[keep], j[keep]
+
+
+def _open(sizes_a, sizes_b, labels_a, labels_b, percent):
+    """Whether pairs of these sizes can be similar enough and are not joined yet."""
+    return _reach(np.minimum(sizes_a, sizes_b), sizes_a, sizes_b, percent) & (labels_a != labels_b)
+
+
+def point_pairs(sizes: np.ndarray, points: np.ndarray, percent: int, labels: np.ndarray, node: np.ndarray):
     """Yield arrays of index pairs whose points allow the threshold, by an R-tree of one level.
 
     ``points`` has the members a count could not hold as its last column.
+    ``labels[node]`` names each point's component; the caller may join labels
+    between two yields, and pairs within one component are left out.
     """
     order = np.lexsort((points[:, 1], points[:, 0], sizes))
     leaves = [order[k:k + LEAF] for k in range(0, len(order), LEAF)]
@@ -86,22 +100,22 @@ def point_pairs(sizes: np.ndarray, points: np.ndarray, percent: int):
         bound = np.minimum(tops[k], tops[k:]).sum(1)
         for other in np.flatnonzero(_reach(bound, least[k], least[k:], percent)) + k:
             right = leaves[other]
-            shared = np.minimum(points[leaf][:, None], points[right][None]).sum(2)
-            i, j = np.nonzero(_reach(shared, sizes[leaf][:, None], sizes[right][None], percent))
+            i, j = np.nonzero(_open(sizes[leaf][:, None], sizes[right][None], labels[node[leaf]][:, None], labels[node[right]][None], percent))
             keep = i < j if other == k else slice(None)
-            yield leaf[i[keep]], right[j[keep]], shared[i[keep], j[keep]]
+            if len(i[keep]):
+                yield _candidates(sizes, points, leaf[i[keep]], right[j[keep]], percent)
 
 
-def _roots(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Component labels after joining each ``a`` with its ``b``."""
+def _join(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Join the component of each ``a`` with that of its ``b``."""
     while True:
         low, high = np.minimum(labels[a], labels[b]), np.maximum(labels[a], labels[b])
         open_ = low < high
         if not open_.any():
-            return labels
+            return
         np.minimum.at(labels, high[open_], low[open_])
         while (labels[labels] != labels).any():
-            labels = labels[labels]
+            labels[:] = labels[labels]
 
 
 def _point_linker(percent: int):
@@ -119,13 +133,13 @@ def _point_linker(percent: int):
                 i = np.flatnonzero((key[step:] == key[:-step]) & small[step:])
                 if not len(i):
                     break
-                shared = np.minimum(points[i], points[i + step]).sum(1)
-                i = i[_reach(shared, sizes[i], sizes[i + step], percent)]
-                labels = _roots(labels, node[i], node[i + step])
+                i = i[_open(sizes[i], sizes[i + step], labels[node[i]], labels[node[i + step]], percent)]
+                i, j = _candidates(sizes, points, i, i + step, percent)
+                _join(labels, node[i], node[j])
             for k in np.flatnonzero(lengths > LEAF):
                 rows = np.arange(borders[k], borders[k + 1])
-                for i, j, _ in point_pairs(sizes[rows], points[rows], percent):
-                    labels = _roots(labels, node[rows[i]], node[rows[j]])
+                for i, j in point_pairs(sizes[rows], points[rows], percent, labels, node[rows]):
+                    _join(labels, node[rows[i]], node[rows[j]])
             moved = np.flatnonzero(labels != np.arange(len(names)))
             yield pa.RecordBatch.from_arrays([pa.array(names[moved]), pa.array(names[labels[moved]])], ["a", "b"])
     return link
@@ -149,7 +163,7 @@ def _set_linker(words: int, percent: int):
                 bits = int(np.clip(np.ceil(np.log2(max(1, sizes.max()) / 4)), 7, 11))
                 points = np.array([np.bincount((h >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits) for h in members], np.int32)
                 labels = np.arange(len(names))
-                for i, j, _ in point_pairs(sizes, points, percent):
+                for i, j in point_pairs(sizes, points, percent, labels, np.arange(len(names))):
                     for a, b in zip(i.tolist(), j.tolist(), strict=True):
                         if labels[a] != labels[b]:
                             both = np.concatenate([members[a], members[b]])
