@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.dates import MIN_YEAR
 from ..functions.ratios import percent_change
+from .events import exact_sum
 from .regional import with_values
-from .series import FOCUS_YEAR, fill_year_gaps
+from .series import EVENT_PROGRAMS, FIRST_YEAR, FOCUS_YEAR, fill_year_gaps
 
 # Presidential administrations as (label, first year, last year); None is open-ended.
 ADMINISTRATIONS = (("to 2008", None, 2008), ("2009-2016", 2009, 2016),
@@ -71,50 +71,48 @@ def yearly_by_administration(yearly: DataFrame) -> DataFrame:
             .withColumn("per_year", F.col("events") / F.col("years")))
 
 
-def trend_comparison(totals: DataFrame, counts: DataFrame, program: str, event_type: str,
-                     target_year: int = FOCUS_YEAR, state: str | None = None,
-                     district: str | None = None) -> DataFrame:
-    """Yearly events per current facility for the nation, states and districts side by side.
+def yearly_measures(totals: DataFrame) -> DataFrame:
+    """``(state, district, program, year, measure, value)`` rows from yearly event totals.
 
-    Scopes are 'nation', each state code and each 'STATE-DD' district (or only
-    the given state and district). Years are the nation's years with events
-    up to ``target_year``; a scope lacking a year gets 0, a scope without
-    facilities NULL.
+    Violations and inspections count events (for effluent reports, their
+    violation counters); enforcement gives cases and fines in nominal dollars.
     """
-    ev = totals.where((F.col("program") == program) & (F.col("event_type") == event_type)
-                      & (F.col("year") <= target_year))
-    fac = counts.where(F.col("program") == program)
-    if state is not None:
-        ev = ev.where(F.col("state") == state)
-        fac = fac.where(F.col("state") == state)
-    if district is not None:
-        ev_d = ev.where(F.col("district") == district)
-        fac_d = fac.where(F.col("district") == district)
-    else:
-        ev_d, fac_d = ev, fac
-    nation_years = (totals.where((F.col("program") == program) & (F.col("event_type") == event_type)
-                                 & (F.col("year") <= target_year) & (F.col("events") > 0))
-                    .select("year").distinct())
-    scope_d = F.concat_ws("-", "state", "district")
-    ev_all = (ev_d.select(scope_d.alias("scope"), "year", "events")
-              .unionByName(ev.select(F.col("state").alias("scope"), "year", "events"))
-              .unionByName(totals.where((F.col("program") == program)
-                                        & (F.col("event_type") == event_type))
-                           .select(F.lit("nation").alias("scope"), "year", "events"))
-              .groupBy("scope", "year").agg(F.sum("events").alias("events")))
-    fac_all = (fac_d.select(scope_d.alias("scope"), "facilities")
-               .unionByName(fac.select(F.col("state").alias("scope"), "facilities"))
-               .unionByName(counts.where(F.col("program") == program)
-                            .select(F.lit("nation").alias("scope"), "facilities"))
-               .groupBy("scope").agg(F.sum("facilities").alias("facilities")))
-    # Every scope gets every year of the range; the equi-join on year keeps the
-    # nation's years. Scopes and years are both small dimensions.
-    cells = (fac_all.withColumn("year", F.explode(F.sequence(F.lit(MIN_YEAR), F.lit(target_year))))
-             .join(nation_years, "year"))
-    out = cells.join(ev_all, ["scope", "year"], "left")
-    per = F.when(F.col("facilities") > 0,
-                 F.coalesce(F.col("events"), F.lit(0)).cast("double") / F.col("facilities"))
-    return out.select(F.col("year").cast("int").alias("year"), "scope", per.alias("per_facility"))
+    def measure(name: str, event_type: str, value: str) -> F.Column:
+        return F.struct(F.lit(name).alias("measure"),
+                        F.when(F.col("event_type") == event_type, F.col(value).cast("double")).alias("value"))
+
+    measures = F.array(measure("violations", "violation", "events"), measure("inspections", "inspection", "events"),
+                       measure("cases", "enforcement", "rows"), measure("fines", "enforcement", "amount"))
+    return (totals.select("state", "district", "program", "year", F.inline(measures))
+            .where(F.col("value").isNotNull()))
+
+
+def trend_comparison(totals: DataFrame, counts: DataFrame, rates: DataFrame,
+                     target_year: int = FOCUS_YEAR) -> DataFrame:
+    """Yearly measures per current facility for the nation, states and districts side by side.
+
+    Scopes are 'nation', each state code and each 'STATE-DD' district; larger
+    scopes sum their districts. Fines are in thousands of ``target_year``
+    dollars, NULL in years without an inflation rate. Each program and measure
+    has the nation's event years up to ``target_year`` in every scope: 0 where
+    the scope has no event, NULL where it has no facilities.
+    """
+    scopes = F.explode(F.array(F.lit("nation"), F.col("state"), F.concat_ws("-", "state", "district"))).alias("scope")
+    per_scope = (yearly_measures(totals.where(F.col("year") <= target_year))
+                 .select("program", "measure", "year", "value", scopes)
+                 .groupBy("program", "measure", "year", "scope").agg(exact_sum("value", 3).alias("total")))
+    facilities = (counts.where(F.col("program").isin(list(EVENT_PROGRAMS)))
+                  .select("program", "facilities", scopes)
+                  .groupBy("program", "scope").agg(F.sum("facilities").alias("facilities")))
+    # Years and scopes are both small dimensions, whatever the number of events.
+    years = per_scope.where(F.col("scope") == "nation").select("program", "measure", "year")
+    cells = (years.join(facilities, "program")
+             .join(per_scope, ["program", "measure", "year", "scope"], "left")
+             .join(inflation_factors(rates, target_year), "year", "left"))
+    total = F.coalesce("total", F.lit(0.0))
+    value = F.when(F.col("measure") == "fines", total * F.col("factor") / F.lit(1000.0)).otherwise(total)
+    return cells.select("program", "measure", F.col("year").cast("int").alias("year"), "scope",
+                        F.when(F.col("facilities") > 0, value / F.col("facilities")).alias("per_facility"))
 
 
 def trend_long(wide: DataFrame, id_column: str = "year") -> DataFrame:
@@ -156,28 +154,16 @@ def period_change(yearly: DataFrame, regions: DataFrame, programs=("CAA", "CWA",
                        verdict.alias("verdict"))
 
 
-def change_series(totals: DataFrame, first_year: int = 2001) -> DataFrame:
-    """Gap-filled yearly measures per district and program for :func:`period_change`.
+def change_series(totals: DataFrame, rates: DataFrame, first_year: int = FIRST_YEAR) -> DataFrame:
+    """Yearly measures per district and program for :func:`period_change`, fines in constant dollars.
 
-    One gap fill over all event types at once: violations and inspections
-    count events, enforcement gives cases (rows) and fines (amounts).
+    Years missing within a series are 0, except for water violations: a year
+    without discharge reports says nothing about violations.
     """
-    rows = (totals.where(F.col("event_type").isin("violation", "inspection", "enforcement"))
-            .select("state", "district", "program", "event_type", "year",
-                    F.col("events").cast("double").alias("events"),
-                    F.col("rows").cast("double").alias("rows"),
-                    F.coalesce("amount", F.lit(0.0)).alias("amount")))
-    filled = fill_year_gaps(rows, ["state", "district", "program", "event_type"],
-                            ["events", "rows", "amount"])
-    measures = F.array(
-        F.struct(F.lit("violations").alias("measure"),
-                 F.when(F.col("event_type") == "violation", F.col("events")).alias("value")),
-        F.struct(F.lit("inspections").alias("measure"),
-                 F.when(F.col("event_type") == "inspection", F.col("events")).alias("value")),
-        F.struct(F.lit("cases").alias("measure"),
-                 F.when(F.col("event_type") == "enforcement", F.col("rows")).alias("value")),
-        F.struct(F.lit("fines").alias("measure"),
-                 F.when(F.col("event_type") == "enforcement", F.col("amount")).alias("value")))
-    long = filled.where(F.col("year") >= first_year).select(
-        "state", "district", "program", "year", F.inline(measures))
-    return long.where(F.col("value").isNotNull())
+    keys = ["state", "district", "program", "event_type"]
+    filled = fill_year_gaps(totals.withColumn("amount", F.coalesce("amount", F.lit(0.0))), keys, ["events", "rows", "amount"])
+    unknown = (F.col("program") == "CWA") & (F.col("event_type") == "violation") & (F.col("rows") == 0)
+    series = yearly_measures(filled.where((F.col("year") >= first_year) & ~unknown))
+    factors = inflation_factors(rates, LATER_PERIOD[1])
+    value = F.when(F.col("measure") == "fines", F.col("value") * F.col("factor")).otherwise(F.col("value"))
+    return series.join(factors, "year", "left").withColumn("value", value).drop("factor")

@@ -22,7 +22,7 @@ from ..operators import trends as tr
 from ..operators.events import FEEDS, event_quarantine, facility_event_totals, feed_events
 from ..operators.regional import with_values
 from ..sources.tables import Tables
-from .workspace import RECORD_FEEDS, Workspace
+from .workspace import RECORD_FEEDS, TREND_FEEDS, Workspace
 
 FOCUS_YEAR = se.FOCUS_YEAR
 OUTLIER_THRESHOLD = 12000
@@ -369,16 +369,10 @@ def real_penalties(spark: SparkSession, base_dir: str, base_year: int = FOCUS_YE
     return tr.real_penalties(ws.totals(("enforcement",)), ws.tables.inflation_rates, base_year)
 
 
-def trend_comparison(spark: SparkSession, base_dir: str, program: str = "CAA",
-                     event_type: str = "violation", target_year: int = FOCUS_YEAR,
-                     state: str | None = None, district: str | None = None) -> DataFrame:
-    """Yearly events per current facility for the nation, states and districts."""
-    if event_type not in ("inspection", "violation"):
-        raise ValueError(f"no trend for event type {event_type!r}")
+def trend_comparison(spark: SparkSession, base_dir: str, target_year: int = FOCUS_YEAR) -> DataFrame:
+    """Yearly inspections, violations, cases and fines per current facility, in every scope."""
     ws = Workspace(spark, base_dir)
-    kinds = (event_type,)
-    return tr.trend_comparison(ws.totals(kinds), ws.counts, program, event_type, target_year,
-                               state, district)
+    return tr.trend_comparison(ws.totals(TREND_FEEDS), ws.counts, ws.tables.inflation_rates, target_year)
 
 
 def caa_violations_wide(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -419,7 +413,7 @@ def yearly_by_administration(spark: SparkSession, base_dir: str) -> DataFrame:
 def period_change(spark: SparkSession, base_dir: str) -> DataFrame:
     """Percent change of each district's yearly means between earlier and later periods."""
     ws = Workspace(spark, base_dir)
-    return tr.period_change(tr.change_series(ws.totals(RECORD_FEEDS)), ws.regions)
+    return tr.period_change(tr.change_series(ws.totals(TREND_FEEDS), ws.tables.inflation_rates), ws.regions)
 
 
 # Feeds ---------------------------------------------------------------------------

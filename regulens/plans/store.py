@@ -233,15 +233,20 @@ def upsert_summary(spark: SparkSession, base_dir: str, store_dir: str | None = N
     return store.read("inspection_counts")
 
 
-def export_rates(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write state and district focus-year rates as CSV with a header and as JSON Lines."""
+def export_rates(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                 focus_year: int = se.FOCUS_YEAR) -> DataFrame:
+    """Write state and district focus-year rates as CSV with a header and as JSON Lines.
+
+    Each region has nine rates: inspections, violations and enforcement for each
+    of the three programs. Returns the number of rows of each written table.
+    """
     out_dir = out_dir or new_path(spark, "export")
     # The small rate table is written once, so that its pipeline runs once for all files.
-    rates = _replaced(spark, "rates", jobs.all_region_rates(spark, base_dir), None)
-    parts = {"state_rates": rates.where(F.col("district") == ""),
-             "district_rates": rates.where(F.col("district") != "")}
+    rates = _replaced(spark, "rates", jobs.rate_matrix(spark, base_dir).where(F.col("year") == focus_year), None)
+    parts = {"state_rates": rates.where(F.col("level") == "state").drop("level", "district"),
+             "district_rates": rates.where(F.col("level") == "district").drop("level")}
     for name, df in parts.items():
-        ordered = df.orderBy("state", "district", "program", "event_type").coalesce(1)
+        ordered = df.orderBy(*df.columns[:-2]).coalesce(1)
         ordered.write.mode("errorifexists").option("header", True).csv(f"{out_dir}/csv/{name}")
         ordered.write.mode("errorifexists").json(f"{out_dir}/json/{name}")
     csv = (spark.read.option("header", True).csv(f"{out_dir}/csv/*")
@@ -258,28 +263,36 @@ TABLE_NAME_PATTERN = r"([A-Za-z][A-Za-z0-9_]*?)(?:[-_]part[-_][0-9].*|[-_][0-9]+
 
 
 def scan_csv_folder(spark: SparkSession, folder: str, pattern: str = TABLE_NAME_PATTERN,
-                    sep: str = ",") -> DataFrame:
-    """Read every delimited file in a folder tree, naming each row's table by its file or folder.
+                    sep: str = ",") -> dict[str, DataFrame]:
+    """One frame for each table in a folder tree of delimited files, by table name.
 
     The table name is the parent folder's name for Spark part files and the
-    pattern's first group on the file name otherwise.
+    pattern's first group on the file name otherwise. Files of one table share
+    a header; tables keep their own columns. Only file names reach the driver.
     """
-    df = (spark.read.option("header", True).option("sep", sep)
-          .option("recursiveFileLookup", True).csv(folder))
-    path = F.col("_metadata.file_path")
-    file_name = F.col("_metadata.file_name")
-    parent = F.regexp_extract(path, r"/([^/]+)/[^/]+$", 1)
-    name = F.when(file_name.startswith("part-"), parent).otherwise(F.regexp_extract(file_name, pattern, 1))
-    return df.select(name.alias("table"), *df.columns)
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+             .option("pathGlobFilter", "*.{csv,tsv,txt}").load(folder).select("path"))
+    file_name = F.substring_index("path", "/", -1)
+    name = F.when(file_name.startswith("part-"), F.regexp_extract("path", r"/([^/]+)/[^/]+$", 1)) \
+        .otherwise(F.regexp_extract(file_name, pattern, 1))
+    tables = files.groupBy(name.alias("table")).agg(F.sort_array(F.collect_list("path")).alias("paths"))
+    return {r.table: spark.read.option("header", True).option("sep", sep).csv(r.paths)
+            for r in tables.orderBy("table").collect()}
 
 
 def csv_folder_scan(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
-    """Scan a folder of exported summaries (exported first when no folder is given)."""
+    """Rows of every table in a folder of exported summaries (exported first when no folder is given).
+
+    Tables differ in their columns, so each row is a JSON ``record`` beside its table's name.
+    """
     if folder is None:
         folder = new_path(spark, "export")
         export_rates(spark, base_dir, folder)
         folder = f"{folder}/csv"
-    return scan_csv_folder(spark, folder)
+    rows = spark.createDataFrame([], "table string, record string")
+    for name, df in scan_csv_folder(spark, folder).items():
+        rows = rows.union(df.select(F.lit(name), F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"})))
+    return rows
 
 
 def ingest_facilities(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -19,6 +19,7 @@ from ..sources.tables import Tables
 
 ALL_FEEDS = ("inspection", "violation", "effluent", "enforcement", "emission")
 RECORD_FEEDS = ("inspection", "violation", "enforcement")
+TREND_FEEDS = (*RECORD_FEEDS, "effluent")
 
 
 class Workspace:

@@ -1,10 +1,11 @@
 """Merge newly loaded inspection and violation rows into the stored event table.
 
-Rows are taken batch by batch of ``loaded_at``. Each batch is merged by
-``(feed, event_id)``: stored rows whose id the batch holds are replaced, so
-applying a batch twice, or batches in any order, gives the same table. Every
-merge writes a new version and logs the upper ``loaded_at`` bound it covered;
-a restarted run resumes after the last logged bound.
+Rows are taken batch by batch of ``loaded_at`` and merged by ``(feed, event_id)``.
+Rows that share an id are copies, so a batch adds only ids the table lacks:
+applying a batch twice, or batches in any order, gives the same table. Each batch
+is a new part of the table and no earlier part is rewritten. The highest
+``loaded_at`` merged so far is committed with the batch; a later run, or one
+restarted after a stop, reads only rows loaded since.
 """
 
 from __future__ import annotations
@@ -13,11 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import mdy_year
-from ..sources.sinks import VersionedStore, new_path, upsert
+from ..sources.sinks import VersionedStore, new_path
 from ..sources.tables import Tables
 
 KEYS = ["feed", "event_id"]
 COLUMNS = ["feed", "event_id", "registry_id", "program", "source_id", "raw_date", "year", "loaded_at"]
+EVENT_SCHEMA = ("feed string, event_id bigint, registry_id string, program string, source_id string, "
+                "raw_date string, year int, loaded_at timestamp")
 
 
 def event_rows(tables: Tables) -> DataFrame:
@@ -34,42 +37,50 @@ def event_rows(tables: Tables) -> DataFrame:
             .select(*COLUMNS))
 
 
-def merge_batch(store: VersionedStore, batch: DataFrame, label: str) -> int:
-    """Merge one batch of rows by id into the store's event table as a new version."""
-    fresh = batch.dropDuplicates(KEYS)
-    try:
-        merged = upsert(store.read("events"), fresh, KEYS)
-    except KeyError:
-        merged = fresh
-    return store.commit({"events": merged}, label, partition_by=())
+def stored_events(store: VersionedStore) -> DataFrame:
+    """The event table: the parts that all merged batches added."""
+    # One log row for each batch, however many events it holds.
+    parts = [f"{r.path}/events" for r in store.log().select("path").collect()]
+    if not parts:
+        return store.spark.createDataFrame([], EVENT_SCHEMA)
+    return store.spark.read.schema(EVENT_SCHEMA).parquet(*parts)
 
 
-def merge_in_batches(spark: SparkSession, rows: DataFrame, store_dir: str, bounds: list) -> DataFrame:
-    """Merge ``rows`` in ``loaded_at`` batches ending at each of ``bounds`` (ascending).
+def merged_until(store: VersionedStore):
+    """The ``loaded_at`` up to which all rows are merged; None before the first batch."""
+    return store.read("merged_until").first()[0] if store.latest() else None
+
+
+def merge_batch(store: VersionedStore, batch: DataFrame, label: str, until=None) -> int:
+    """Add the batch's new ids to the event table; with ``until``, also note that all rows up to it are merged."""
+    fresh = batch.dropDuplicates(KEYS).join(stored_events(store).select(*KEYS), KEYS, "left_anti").select(*COLUMNS)
+    mark = store.spark.createDataFrame([(until or merged_until(store),)], "loaded_at timestamp")
+    return store.commit({"events": fresh, "merged_until": mark}, label, partition_by=())
+
 
-    Batches already logged in the store are skipped, so a rerun after a stop
-    continues from the last committed batch.
-    """
+def merge_in_batches(spark: SparkSession, rows: DataFrame, store_dir: str, bounds: list) -> DataFrame:
+    """Merge ``rows`` in ``loaded_at`` batches ending at each of ``bounds`` (ascending)."""
     store = VersionedStore(spark, store_dir)
-    done = {r["label"] for r in store.log().select("label").collect()}
-    lower = None
+    lower = merged_until(store)
     for upper in bounds:
-        label = f"loaded_at <= {upper}"
-        if label not in done:
-            cond = F.col("loaded_at") <= F.lit(upper)
-            if lower is not None:
-                cond = cond & (F.col("loaded_at") > F.lit(lower))
-            merge_batch(store, rows.where(cond), label)
-        lower = upper
-    return store.read("events")
+        if lower is None or upper > lower:
+            merge_batch(store, _since(rows, lower).where(F.col("loaded_at") <= F.lit(upper)), f"loaded_at <= {upper}", upper)
+            lower = upper
+    return stored_events(store)
+
+
+def _since(rows: DataFrame, lower) -> DataFrame:
+    # Rows loaded at the very moment of the last bound may have come after it was merged.
+    return rows if lower is None else rows.where(F.col("loaded_at") >= F.lit(lower))
 
 
 def incremental_event_merge(spark: SparkSession, base_dir: str, store_dir: str | None = None,
                             batches: int = 4) -> DataFrame:
-    """Merge all inspection and violation rows in ``batches`` loaded_at batches; return the table."""
-    rows = event_rows(Tables(spark, base_dir))
+    """Merge inspection and violation rows loaded since the last run in ``batches`` batches; return the table."""
+    store_dir = store_dir or new_path(spark, "event-merge")
+    rows = _since(event_rows(Tables(spark, base_dir)), merged_until(VersionedStore(spark, store_dir)))
     cuts = [i / batches for i in range(1, batches)]
     edges = rows.agg(F.percentile_approx("loaded_at", cuts, 10000).alias("q"),
                      F.max("loaded_at").alias("hi")).first()
-    bounds = sorted(set(edges["q"]) | {edges["hi"]})
-    return merge_in_batches(spark, rows, store_dir or new_path(spark, "event-merge"), bounds)
+    bounds = sorted({*(edges["q"] or []), edges["hi"]} - {None})
+    return merge_in_batches(spark, rows, store_dir, bounds)

@@ -89,7 +89,7 @@ def test_event_merge_any_order_and_repeats(spark, tiny_dir, scratch):
     pieces = [rows.where((F.col("loaded_at") > a) & (F.col("loaded_at") <= b)) for a, b in zip(cuts, cuts[1:])]
     for i in (2, 1, 1, 0):
         event_merge.merge_batch(store, pieces[i], f"piece {i}")
-    assert _rows(store.read("events")) == expected
+    assert _rows(event_merge.stored_events(store)) == expected
 
 
 def test_approx_permits_within_error(spark, small_dir):
@@ -173,3 +173,37 @@ def test_second_ingest_replaces_the_first(spark, tiny_dir, scratch):
 def test_drift_from_the_previous_extract(spark, tiny_dir):
     rows = store.count_drift(spark, tiny_dir).collect()
     assert rows and all(r.flagged == (r.previous >= 30 and abs(r.current - r.previous) > 0.4 * r.previous) for r in rows)
+
+
+def test_later_merge_reads_only_new_rows(spark, scratch):
+    at = [dt.datetime(2024, 1, d) for d in (1, 2, 3)]
+    row = lambda k, when: ("inspection", k, "R", "CAA", "S", "1/2/2020", 2020, when)
+    frame = lambda rows: spark.createDataFrame(rows, event_merge.EVENT_SCHEMA)
+    event_merge.merge_in_batches(spark, frame([row(1, at[0]), row(2, at[1])]), scratch, [at[1]])
+    # Row 9 claims an early load time, so only a run that reads old rows again would find it.
+    later = frame([row(9, at[0]), row(2, at[1]), row(3, at[1]), row(4, at[2]), row(4, at[2])])
+    table = event_merge.merge_in_batches(spark, later, scratch, [at[2]])
+    assert sorted(r.event_id for r in table.collect()) == [1, 2, 3, 4]
+    assert event_merge.merged_until(VersionedStore(spark, scratch)) == at[2]
+
+
+def test_scanned_tables_keep_their_own_columns(spark, scratch):
+    files = {"penalties.csv": "year,amount\n2020,5\n", "state_rates_1.csv": "state,rate\nAB,1.5\n", "state_rates_2.csv": "state,rate\nCD,\n"}
+    for name, text in files.items():
+        with open(os.path.join(scratch, name), "w") as f:
+            f.write(text)
+    tables = store.scan_csv_folder(spark, scratch)
+    assert {k: sorted(map(tuple, v.collect())) for k, v in tables.items()} == {
+        "penalties": [("2020", "5")], "state_rates": [("AB", "1.5"), ("CD", None)]}
+    assert {tuple(r) for r in store.csv_folder_scan(spark, "", scratch).collect()} == {
+        ("penalties", '{"year":"2020","amount":"5"}'), ("state_rates", '{"state":"AB","rate":"1.5"}'),
+        ("state_rates", '{"state":"CD","rate":null}')}
+
+
+def test_export_has_nine_rates_for_each_region(spark, tiny_dir, scratch):
+    counts = {(r.table, r.format): r.rows for r in store.export_rates(spark, tiny_dir, f"{scratch}/out").collect()}
+    tables = store.scan_csv_folder(spark, f"{scratch}/out/csv")
+    assert set(tables) == {"state_rates", "district_rates"}
+    for name, keys in (("state_rates", ["state"]), ("district_rates", ["state", "district"])):
+        assert {r["count"] for r in tables[name].groupBy(*keys).count().collect()} == {9}
+        assert counts[name, "csv"] == counts[name, "json"] == tables[name].count()
