@@ -65,14 +65,15 @@ def repeated_lines(texts: DataFrame, least_chars: int, crowd: int = 64) -> DataF
     """``(id, mark, gone)``: the numbers of the lines to remove from each of ``texts(id, mark, text)``.
 
     Of equal lines the first in the order of id, mark and line number stays,
-    unless a line one edit away stands earlier still.
+    unless a line one edit away stands earlier still. Blank lines all stay, and
+    lines under ``least_chars`` characters are compared for equality only.
     """
-    lines = texts.select("id", "mark", F.posexplode(F.split("text", "\n")).alias("at", "line")).where(F.char_length("line") >= least_chars)
+    lines = texts.select("id", "mark", F.posexplode(F.split("text", "\n")).alias("at", "line")).where(F.col("line").rlike(r"\S"))
     named = lines.select("id", "mark", "at", F.xxhash64("line").alias("name"), F.hash("line").alias("check"), "line")
     place = F.struct("id", "mark", "at")
     firsts = written(named.groupBy(*LINE).agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")), "lines")
 
-    halves = named.select(*LINE, F.explode(_segments(F.col("line"))).alias("s")).select(*LINE, "s.*")
+    halves = named.where(F.char_length("line") >= least_chars).select(*LINE, F.explode(_segments(F.col("line"))).alias("s")).select(*LINE, "s.*")
     shared = halves.groupBy("key").agg(F.min("name").alias("low"), F.max("name").alias("high"), F.min("longer").alias("longer")).where("low < high and not longer")
     members = written(halves.join(shared.select("key"), "key").distinct(), "segments")
     crowds = members.groupBy("key").agg((F.count(F.lit(1)) > crowd).alias("crowded"))
@@ -101,8 +102,8 @@ def repeated_lines(texts: DataFrame, least_chars: int, crowd: int = 64) -> DataF
 def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", least_chars: int = 24, crowd: int = 64) -> DataFrame:
     """``docs`` with each repeated line left only where it first stands.
 
-    Lines end at line feeds. Lines one edit apart count as repeated, lines under
-    ``least_chars`` characters never do. Other columns stay as they are, but for
+    Lines end at line feeds. Blank lines stay. Lines one edit apart count as
+    repeated from ``least_chars`` characters on, shorter ones if they are equal. Other columns stay as they are, but for
     ``n_removed_lines``, which is added or replaced. Rows that lose all their
     lines have an empty text; null texts stay null. Repeated rows keep the same
     lines, since they are one document.

@@ -20,10 +20,10 @@ def _expected(rows, least):
     first = {}
     for key, text in sorted(rows):
         for n, line in enumerate(text.split("\n")):
-            if len(line) >= least:
+            if line.strip():
                 first.setdefault(line, (key, n))
-    near = {x for x in first for y in first if first[y] < first[x] and _one_edit(x, y)}
-    return {key: "\n".join(x for n, x in enumerate(text.split("\n")) if len(x) < least or x not in near and first[x] == (key, n)) for key, text in rows}
+    near = {x for x in first for y in first if min(len(x), len(y)) >= least and first[y] < first[x] and _one_edit(x, y)}
+    return {key: "\n".join(x for n, x in enumerate(text.split("\n")) if not x.strip() or x not in near and first[x] == (key, n)) for key, text in rows}
 
 
 @pytest.mark.parametrize("crowd", [64, 2])
@@ -49,3 +49,9 @@ def test_odd_rows(spark):
     kept = {r.doc_id: r.text for r in got.collect()}
     assert (kept[0], kept[8], kept[9], kept[10], kept[11]) == (None, line, "", None, "a\nb")
     assert remove_repeated_lines(corpora.empty(spark)).count() == 0
+
+
+def test_short_lines_go_if_equal(spark):
+    docs = corpora.table(spark, ["Les.\n\nAll rights reserved.", "Les.\n\nLed.\n \nAll rights reserved."])
+    kept = {r.doc_id: r.text for r in remove_repeated_lines(docs).collect()}
+    assert (kept[0], kept[1]) == ("Les.\n\nAll rights reserved.", "\nLed.\n ")
