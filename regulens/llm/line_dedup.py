@@ -1,12 +1,16 @@
-"""Removes lines that repeat, exactly or but for one edit, across a corpus.
+"""Removes lines that repeat, exactly or but for one word, across a corpus.
 
-Two lines within one edit (a character changed, added or left out) agree in the
-first or in the second half, so each line is cut into two segments. A line looks
-up its segments among lines of its own length and of one character less, where
-the second segment stands one character earlier. Lines that meet under a segment
-are verified by banded edit distance. Segments that very many lines share are
-resolved by leaving out one character of the other segment instead, which needs
-no pairs.
+Lines are compared as lists of words, or of characters if they have few words or
+are written without spaces. Two lines are near copies if they differ at one
+place, where one unit of a line stands against none, one or two of the other.
+That covers a changed word of any length and a space set or lost.
+
+Such lines agree in the first or in the second half of their units, so each line
+is cut into two segments. A line looks up its segments among lines of its own
+size and of one unit less, where the second segment stands one unit earlier.
+Lines that meet under a segment are compared. Segments that very many lines
+share are resolved by leaving out units of the other segment instead, which
+needs no pairs.
 
 Everything here is DataFrame expressions.
 """
@@ -19,45 +23,60 @@ from pyspark.sql import functions as F
 from .components import written
 
 LINE = ["name", "check"]
+#: Lines of at least so many words are compared by words, those of at most so many by characters.
+LEAST_WORDS = 6
+
+
+def _units(line: Column, by_words: Column) -> Column:
+    return F.when(by_words, F.split(line, " ")).otherwise(F.split(line, ""))
+
 
+def _ways(line: Column) -> Column:
+    """How ``line`` is compared: by words (true), by characters (false), or both."""
+    words = F.size(F.split(line, " "))
+    return F.when(words > LEAST_WORDS, F.array(F.lit(True))).when(words < LEAST_WORDS, F.array(F.lit(False))).otherwise(F.array(F.lit(True), F.lit(False)))
 
-def _segments(line: Column) -> Column:
-    """Keys under which ``line`` meets lines of its length, and (``longer``) of one character less."""
-    size = F.char_length(line)
+
+def _segments(units: Column, by_words: Column) -> Column:
+    """Keys under which a line meets lines of its size, and (``longer``) of one unit less."""
+    size = F.size(units)
 
     def keys(shorter: Column, shift: int) -> list[Column]:
         half = F.floor(shorter / 2).cast("int")
-        first, second = F.substring(line, F.lit(1), half), F.substring(line, half + 1 + shift, shorter)
-        return [F.struct(F.xxhash64(shorter, F.lit(k), x).alias("key"), F.lit(k).alias("half"), F.lit(bool(shift)).alias("longer")) for k, x in enumerate((first, second))]
+        first, second = F.slice(units, F.lit(1), half), F.slice(units, half + 1 + shift, shorter)
+        return [F.struct(F.xxhash64(by_words, shorter, F.lit(k), x).alias("key"), F.lit(k).alias("half"), F.lit(bool(shift)).alias("longer")) for k, x in enumerate((first, second))]
 
     return F.array(*keys(size, 0), *keys(size - 1, 1))
 
 
-def _other_half(line: Column, half: Column, longer: Column) -> Column:
-    """What is left of ``line`` beside the segment of its key."""
+def _other_half(units: Column, half: Column, longer: Column) -> Column:
+    """What is left of a line beside the segment of its key."""
     shift = longer.cast("int")
-    border = F.floor((F.char_length(line) - shift) / 2).cast("int")
-    return F.when(half == 0, F.substring(line, border + 1, F.char_length(line))).otherwise(F.substring(line, F.lit(1), border + shift))
+    border = F.floor((F.size(units) - shift) / 2).cast("int")
+    return F.when(half == 0, F.slice(units, border + 1, F.size(units))).otherwise(F.slice(units, F.lit(1), border + shift))
+
+
+def _one_place(short: Column, long: Column) -> Column:
+    """Whether lists differ at one place only; ``long`` has as many units as ``short`` or one more."""
+    at = F.array_position(F.zip_with(short, long, lambda x, y: x.eqNullSafe(y)), F.lit(False)).cast("int")
+    return F.slice(short, at + 1, F.size(short)) == F.slice(long, at + 1 + F.size(long) - F.size(short), F.size(long))
 
 
 def _crowded_repeats(rows: DataFrame) -> DataFrame:
-    """Lines of ``rows(key, half, longer, name, check, first, line)`` with an earlier line one edit away.
+    """Lines of ``rows(key, half, longer, by_words, name, check, first, line)`` with an earlier near copy.
 
-    Two lines with equal segments are one edit apart if their other halves are
-    equal once a character is left out: of both at the same place, or of the
-    longer one only.
+    Two lines with equal segments are near copies if their other halves are equal
+    once a unit is left out at the same place, and two of the longer line.
     """
-    rest = _other_half(F.col("line"), F.col("half"), F.col("longer"))
-    without = lambda at: F.concat(F.substring(F.col("rest"), F.lit(1), at - 1), F.substring(F.col("rest"), at + 1, F.char_length("rest")))
-    places = F.sequence(F.lit(1), F.greatest(F.char_length("rest"), F.lit(1)))
-    changed = F.transform(places, lambda at: F.xxhash64("key", at, without(at)))
-    gone = F.transform(places, lambda at: F.xxhash64("key", F.lit(0), without(at)))
-    keys = F.when(F.col("longer"), gone).otherwise(F.concat(F.array(F.xxhash64("key", F.lit(0), F.col("rest"))), changed))
-    spread = rows.withColumn("rest", rest).select(*LINE, "first", "longer", F.posexplode(keys).alias("at", "left"))
-    # Lines of one length meet where a character was changed; a longer one meets only the line it contains.
-    spread = spread.withColumn("whole", ~F.col("longer") & (F.col("at") == 0))
-    least = spread.groupBy("left").agg(F.min(F.when(~F.col("longer"), F.col("first"))).alias("own"), F.min(F.when(F.col("longer"), F.col("first"))).alias("other"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    earlier = F.when(F.col("whole"), F.col("other")).otherwise(F.col("own"))
+    rest = _other_half(_units(F.col("line"), F.col("by_words")), F.col("half"), F.col("longer"))
+    more = F.col("longer").cast("int")
+    size = F.size("rest")
+    without = lambda at: F.xxhash64("key", at, F.slice("rest", F.lit(1), at - 1), F.slice("rest", at + 1 + more, size))
+    spread = (rows.withColumn("rest", rest).where(size > more)
+              .select(*LINE, "first", "longer", F.explode(F.transform(F.sequence(F.lit(1), size - more), without)).alias("left")))
+    least = spread.groupBy("left").agg(F.min(F.when(~F.col("longer"), F.col("first"))).alias("own"), F.min("first").alias("any"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Two longer lines that meet here may differ in two units each.
+    earlier = F.when(F.col("longer"), F.col("own")).otherwise(F.col("any"))
     return spread.join(least, "left").where(earlier < F.col("first")).select(*LINE)
 
 
@@ -65,7 +84,7 @@ def repeated_lines(texts: DataFrame, least_chars: int, crowd: int = 64) -> DataF
     """``(id, mark, gone)``: the numbers of the lines to remove from each of ``texts(id, mark, text)``.
 
     Of equal lines the first in the order of id, mark and line number stays,
-    unless a line one edit away stands earlier still. Blank lines all stay, and
+    unless a near copy stands earlier still. Blank lines all stay, and
     lines under ``least_chars`` characters are compared for equality only.
     """
     lines = texts.select("id", "mark", F.posexplode(F.split("text", "\n")).alias("at", "line")).where(F.col("line").rlike(r"\S"))
@@ -73,7 +92,9 @@ def repeated_lines(texts: DataFrame, least_chars: int, crowd: int = 64) -> DataF
     place = F.struct("id", "mark", "at")
     firsts = written(named.groupBy(*LINE).agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")), "lines")
 
-    halves = named.where(F.char_length("line") >= least_chars).select(*LINE, F.explode(_segments(F.col("line"))).alias("s")).select(*LINE, "s.*")
+    ways = named.where(F.char_length("line") >= least_chars).select(*LINE, "line", F.explode(_ways(F.col("line"))).alias("by_words"))
+    units = ways.select(*LINE, "by_words", _units(F.col("line"), F.col("by_words")).alias("units"))
+    halves = units.select(*LINE, "by_words", F.explode(_segments(F.col("units"), F.col("by_words"))).alias("s")).select(*LINE, "by_words", "s.*")
     shared = halves.groupBy("key").agg(F.min("name").alias("low"), F.max("name").alias("high"), F.min("longer").alias("longer")).where("low < high and not longer")
     members = written(halves.join(shared.select("key"), "key").distinct(), "segments")
     crowds = members.groupBy("key").agg((F.count(F.lit(1)) > crowd).alias("crowded"))
@@ -87,9 +108,9 @@ def repeated_lines(texts: DataFrame, least_chars: int, crowd: int = 64) -> DataF
 
     calm = near.where("not crowded")
     own = calm.where("not longer").select("key", F.col("name").alias("a_name"), F.col("check").alias("a_check"))
-    pairs = own.join(calm, "key").where("a_name < name or longer and a_name != name").select("a_name", "a_check", *LINE).distinct()
+    pairs = own.join(calm, "key").where("a_name < name or longer and a_name != name").select("a_name", "a_check", *LINE, "by_words").distinct()
     other = found.select(*[F.col(x).alias(f"a_{x}") for x in found.columns])
-    linked = pairs.join(other, ["a_name", "a_check"]).join(found, LINE).where(F.levenshtein("a_line", "line", 1) >= 0)
+    linked = pairs.join(other, ["a_name", "a_check"]).join(found, LINE).where(_one_place(_units(F.col("a_line"), F.col("by_words")), _units(F.col("line"), F.col("by_words"))))
     later = F.col("a_first") > F.col("first")
     apart = linked.select(F.when(later, F.col("a_name")).otherwise(F.col("name")).alias("name"), F.when(later, F.col("a_check")).otherwise(F.col("check")).alias("check"))
 
@@ -102,7 +123,7 @@ def repeated_lines(texts: DataFrame, least_chars: int, crowd: int = 64) -> DataF
 def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", least_chars: int = 24, crowd: int = 64) -> DataFrame:
     """``docs`` with each repeated line left only where it first stands.
 
-    Lines end at line feeds. Blank lines stay. Lines one edit apart count as
+    Lines end at line feeds. Blank lines stay. Near copies count as
     repeated from ``least_chars`` characters on, shorter ones if they are equal. Other columns stay as they are, but for
     ``n_removed_lines``, which is added or replaced. Rows that lose all their
     lines have an empty text; null texts stay null. Repeated rows keep the same

@@ -2,18 +2,23 @@ import random
 
 import pytest
 
-from regulens.llm.line_dedup import remove_repeated_lines
+from regulens.llm.line_dedup import LEAST_WORDS, remove_repeated_lines
 
 from . import corpora
 
 
-def _one_edit(a, b):
+def _one_place(a, b):
     if abs(len(a) - len(b)) > 1:
         return False
-    if len(a) > len(b):
-        a, b = b, a
+    a, b = sorted((a, b), key=len)
     k = next((k for k, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), len(a))
-    return a[k + (len(a) == len(b)):] == b[k + 1:]
+    return a[k + 1:] == b[k + 1 + len(b) - len(a):]
+
+
+def _near(a, b):
+    words = a.split(" "), b.split(" ")
+    sizes = [len(x) for x in words]
+    return min(sizes) >= LEAST_WORDS and _one_place(*words) or max(sizes) <= LEAST_WORDS and _one_place(a, b)
 
 
 def _expected(rows, least):
@@ -22,7 +27,7 @@ def _expected(rows, least):
         for n, line in enumerate(text.split("\n")):
             if line.strip():
                 first.setdefault(line, (key, n))
-    near = {x for x in first for y in first if min(len(x), len(y)) >= least and first[y] < first[x] and _one_edit(x, y)}
+    near = {x for x in first for y in first if min(len(x), len(y)) >= least and first[y] < first[x] and _near(x, y)}
     return {key: "\n".join(x for n, x in enumerate(text.split("\n")) if not x.strip() or x not in near and first[x] == (key, n)) for key, text in rows}
 
 
@@ -33,6 +38,9 @@ def test_lines_left_equal_brute_force(spark, crowd):
     for line in list(lines):
         k = rng.randrange(len(line))
         lines += [line[:k] + "é" + line[k + 1:], line[:k] + line[k + 1:], line[:k] + "q" + line[k:], line + "."]
+        words = line.split(" ")
+        k = rng.randrange(len(words))
+        lines += [" ".join([*words[:k], *new, *words[k + 1:]]) for new in (["otherwise"], [], [words[k], "besides"])]
     rows = [(k, "\n".join(rng.choice(lines) for _ in range(rng.randrange(1, 12)))) for k in range(60)]
     docs = spark.createDataFrame([(*r, 1, "n") for r in rows], "doc_id long, text string, mark int, name string")
     got = remove_repeated_lines(docs, least_chars=8, crowd=crowd).collect()
@@ -55,3 +63,10 @@ def test_short_lines_go_if_equal(spark):
     docs = corpora.table(spark, ["Les.\n\nAll rights reserved.", "Les.\n\nLed.\n \nAll rights reserved."])
     kept = {r.doc_id: r.text for r in remove_repeated_lines(docs).collect()}
     assert (kept[0], kept[1]) == ("Les.\n\nAll rights reserved.", "\nLed.\n ")
+
+
+def test_lines_with_one_changed_word_go(spark):
+    line = "The inspector visited the plant by the river and found no violation there"
+    texts = [line, line.replace("inspector", "engineer"), line.replace("the plant", "theplant"), line.replace("no violation", "two leaks").replace("river", "sea")]
+    kept = {r.doc_id: r.text for r in remove_repeated_lines(corpora.table(spark, texts)).collect()}
+    assert [kept[k] for k in range(4)] == [line, "", "", texts[3]]
