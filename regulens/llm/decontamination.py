@@ -4,7 +4,8 @@ Words become a template: numbers, capitalised names and units after a number are
 typed placeholders. Template windows of documents and benchmark items are joined
 by hash. A match counts only if the placeholders' values repeat in the same
 places on both sides, so a name that stands twice in the question must stand
-twice in the document.
+twice in the document. Windows that are mostly placeholders, as in arithmetic and
+tables, would match too much, so these are joined by their literal words.
 """
 
 from __future__ import annotations
@@ -63,25 +64,34 @@ def templates(data: np.ndarray, offsets: np.ndarray, names: bool):
 
 
 def template_windows(data: np.ndarray, offsets: np.ndarray, names: bool, length: int):
-    """Hashes of template windows that are at least half plain words.
+    """Hashes of template windows; those that are less than half plain words are hashed literally.
 
-    Returns the window hashes, their rows, first words, and all words with a mask
-    of placeholders.
+    A unit that opens a window is a plain word, since its number stands outside.
+    Returns the window hashes, their rows, first words, all words and their template.
     """
     each, template, firsts = templates(data, offsets, names)
     n = max(0, len(each) - length + 1)
+    unit = template[:n] == _UNIT
     hashes = np.full(n, length * 2 + names, np.uint64)
     for k in range(length):
-        hashes = mix(hashes + template[k:k + n])
-    slot = each != template
-    plain = np.concatenate([[0], np.cumsum(~slot)])
+        hashes = mix(hashes + (template[k:k + n] if k else np.where(unit, each[:n], template[:n])))
+    plain = np.concatenate([[0], np.cumsum(each == template)])
     row = np.searchsorted(firsts, np.arange(n), "right") - 1
-    at = np.flatnonzero((firsts[row + 1] - np.arange(n) >= length) & (2 * (plain[length:length + n] - plain[:n]) >= length))
-    return hashes[at], row[at], at, each, slot
+    inside = firsts[row + 1] - np.arange(n) >= length
+    literal = np.flatnonzero(inside & (2 * (plain[length:length + n] - plain[:n] + unit) < length))
+    exact = np.full(len(literal), length * 2 + names, np.uint64)
+    for k in range(length):
+        exact = mix(exact + each[literal + k])
+    hashes[literal] = exact
+    at = np.flatnonzero(inside)
+    return hashes[at], row[at], at, each, template
 
 
-def _slots(each, slot, first: int, length: int) -> np.ndarray:
-    return each[first:first + length][slot[first:first + length]].view(np.int64)
+def _slots(each, template, first: int, length: int) -> np.ndarray:
+    words, kinds = each[first:first + length], template[first:first + length]
+    slot = words != kinds
+    slot[0] &= kinds[0] != _UNIT
+    return words[slot].view(np.int64)
 
 
 def _finder(length: int, wanted: dict[int, np.ndarray] | None):
@@ -96,13 +106,13 @@ def _finder(length: int, wanted: dict[int, np.ndarray] | None):
                 sizes = np.diff(templates(data, offsets, False)[2]) if wanted is None else None
                 for n in sorted(wanted) if sizes is None else np.unique(np.minimum(sizes[sizes > 0], length)).tolist():
                     for names in (False, True):
-                        h, row, at, each, slot = template_windows(data, offsets, names, n)
+                        h, row, at, each, template = template_windows(data, offsets, names, n)
                         keep = np.minimum(sizes[row], length) == n if sizes is not None else wanted[n][np.minimum(np.searchsorted(wanted[n], h), len(wanted[n]) - 1)] == h
                         for k in np.flatnonzero(keep):
                             rows.append(first + row[k])
                             hashes.append((int(h[k].astype(np.int64)), n))
                             places.append(int(at[k]))
-                            slots.append(_slots(each, slot, at[k], n))
+                            slots.append(_slots(each, template, at[k], n))
                 yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(rows, pa.int64())), batch.column("mark").take(pa.array(rows, pa.int64())), pa.array([x[0] for x in hashes], pa.int64()),
                                                   pa.array([x[1] for x in hashes], pa.int32()), pa.array(places, pa.int64()), pa.array(slots, pa.list_(pa.int64()))], ["id", "mark", "window", "words", "place", "slots"])
     return find
@@ -122,7 +132,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_column: str = "d
     A part is a window of ``length`` words, or the whole item if it is shorter.
     ``mark`` is a hash of the document's text; ``verbatim`` says that some window
     has the item's own numbers and names. Windows with more placeholders than
-    words are not used. Null and empty texts match nothing.
+    words are found only with the item's own values. Null and empty texts match nothing.
 
     The benchmark's window hashes go to the tasks in blocks of bounded size, with
     one pass over the documents for each; a benchmark is one block unless it has
