@@ -21,6 +21,8 @@ from .textbytes import text_slices, word_spans
 
 KINDS = ("email", "ip", "card", "phone")
 SEQUENCE_WORDS = 128
+#: So many words beyond each end of a sequence are read with it.
+OVERLAP_WORDS = 8
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)*")  # never fails after a digit, so long runs are read once
@@ -193,15 +195,33 @@ class ShapeField:
 
 
 def _sequences(data: np.ndarray, offsets: np.ndarray):
-    """Word borders, shapes, and the first words of sequences: lines, cut every ``SEQUENCE_WORDS`` words."""
+    """Word borders, shapes, and the first words of lines."""
     starts, ends, firsts = word_spans(data, offsets)
     fresh = np.zeros(len(starts) + 1, bool)
     fresh[firsts] = True
     fresh[np.searchsorted(starts, np.flatnonzero(data == 10))] = True
-    fresh = fresh[:-1]
-    begin = np.flatnonzero(fresh)
-    place = np.arange(len(starts)) - np.repeat(begin, np.diff(np.append(begin, len(starts))))
-    return starts, ends, word_shapes(data, starts, ends), place % SEQUENCE_WORDS == 0
+    return starts, ends, word_shapes(data, starts, ends), fresh[:-1]
+
+
+def _labels(model: ShapeField, shapes: np.ndarray, fresh: np.ndarray) -> np.ndarray:
+    """Labels of the words of lines, whose first words ``fresh`` marks.
+
+    Lines are cut every ``SEQUENCE_WORDS`` words. Neighbouring sequences overlap,
+    and a word has its label from the one where it is further from the edge.
+    """
+    line = np.flatnonzero(fresh)
+    line_end = np.append(line, len(shapes))[1:]
+    place = np.arange(len(shapes)) - np.repeat(line, line_end - line)
+    start = np.flatnonzero(place % SEQUENCE_WORDS == 0)
+    end = np.append(start, len(shapes))[1:]
+    own = np.searchsorted(line, start, "right") - 1
+    low, high = np.maximum(start - OVERLAP_WORDS, line[own]), np.minimum(end + OVERLAP_WORDS, line_end[own])
+    sizes = high - low
+    first = np.cumsum(sizes) - sizes
+    at = np.arange(sizes.sum()) - np.repeat(first - low, sizes)
+    opening = np.zeros(len(at), bool)
+    opening[first] = True
+    return model.decode(shapes[at], opening)[(at >= np.repeat(start, sizes)) & (at < np.repeat(end, sizes))]
 
 
 def fit_shapes(labelled=LABELLED) -> ShapeField:
@@ -220,7 +240,7 @@ def fit_shapes(labelled=LABELLED) -> ShapeField:
 def _added(data: np.ndarray, offsets: np.ndarray, model: ShapeField) -> Iterator[tuple[int, int, int, int]]:
     """``(row, kind, start, end)`` of labelled runs of words, in bytes of the row."""
     starts, ends, shapes, fresh = _sequences(data, offsets)
-    labels = model.decode(shapes, fresh)
+    labels = _labels(model, shapes, fresh)
     hit = np.flatnonzero(labels)
     if len(hit):
         new = np.append(True, (np.diff(hit) > 1) | (labels[hit[1:]] != labels[hit[:-1]]) | fresh[hit[1:]])

@@ -48,3 +48,11 @@ def test_field_adds_what_patterns_miss(spark):
     assert got[9].base_sha256 == hashlib.sha256(got[9].spans.encode()).hexdigest()
     assert not any(got[k].spans for k in (*range(8), 10))
     assert find_personal_data(corpora.empty(spark), fit_shapes()).count() == 0
+
+
+def test_numbers_are_found_wherever_a_long_line_is_cut(spark):
+    # The phone number is made up for the test.
+    number, model = "(555) 010-2244", fit_shapes()
+    texts = ["and " * before + f"please call {number} before noon " + "and " * 150 for before in (60, 125, 253)]
+    got = {r.doc_id: r.spans for r in find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).collect()}
+    assert got == {k: f"phone:{text.index(number)}:{text.index(number) + len(number)}" for k, text in enumerate(texts)}
