@@ -259,19 +259,19 @@ def export_rates(spark: SparkSession, base_dir: str, out_dir: str | None = None,
 
 
 # Table name from a file name: the folder or file stem before the part suffix.
-TABLE_NAME_PATTERN = r"([A-Za-z][A-Za-z0-9_]*?)(?:[-_]part[-_][0-9].*|[-_][0-9]+)?\.(?:csv|tsv|txt)$"
+TABLE_NAME_PATTERN = r"([A-Za-z][A-Za-z0-9_]*?)(?:[-_]part[-_][0-9].*|[-_][0-9]+)?\.(?:csv|tsv|txt)(?:\.(?:gz|bz2|deflate|snappy|lz4|zst))?$"
 
 
 def scan_csv_folder(spark: SparkSession, folder: str, pattern: str = TABLE_NAME_PATTERN,
                     sep: str = ",") -> dict[str, DataFrame]:
-    """One frame for each table in a folder tree of delimited files, by table name.
+    """One frame for each table in a folder tree of delimited files, plain or compressed, by table name.
 
     The table name is the parent folder's name for Spark part files and the
     pattern's first group on the file name otherwise. Files of one table share
     a header; tables keep their own columns. Only file names reach the driver.
     """
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
-             .option("pathGlobFilter", "*.{csv,tsv,txt}").load(folder).select("path"))
+             .option("pathGlobFilter", "*.{csv,tsv,txt}{,.gz,.bz2,.deflate,.snappy,.lz4,.zst}").load(folder).select("path"))
     file_name = F.substring_index("path", "/", -1)
     name = F.when(file_name.startswith("part-"), F.regexp_extract("path", r"/([^/]+)/[^/]+$", 1)) \
         .otherwise(F.regexp_extract(file_name, pattern, 1))

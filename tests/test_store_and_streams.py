@@ -1,4 +1,5 @@
 import datetime as dt
+import gzip
 import os
 
 import pytest
@@ -207,3 +208,12 @@ def test_export_has_nine_rates_for_each_region(spark, tiny_dir, scratch):
     for name, keys in (("state_rates", ["state"]), ("district_rates", ["state", "district"])):
         assert {r["count"] for r in tables[name].groupBy(*keys).count().collect()} == {9}
         assert counts[name, "csv"] == counts[name, "json"] == tables[name].count()
+
+
+def test_folder_scan_reads_compressed_exports(spark, tmp_path):
+    (tmp_path / "rates").mkdir()
+    (tmp_path / "rates" / "part-0.csv.gz").write_bytes(gzip.compress(b"a,b\n1,2\n"))
+    (tmp_path / "rates" / "part-1.csv").write_text("a,b\n3,4\n")
+    (tmp_path / "counts_1.csv.gz").write_bytes(gzip.compress(b"n\n5\n"))
+    got = {name: sorted(map(tuple, df.collect())) for name, df in store.scan_csv_folder(spark, str(tmp_path)).items()}
+    assert got == {"rates": [("1", "2"), ("3", "4")], "counts": [("5",)]}
