@@ -11,6 +11,7 @@ from .decontamination import benchmark_matches
 from .jaccard_join import near_duplicates
 from .language_id import fit_languages, id_remainder, predict_languages
 from .line_dedup import remove_repeated_lines
+from .main_text import extract_main_text
 from .mixing import mix_sources, word_count
 from .personal_data import find_personal_data, fit_shapes
 from .quality import fit_quality, score_quality
@@ -97,3 +98,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without 200-byte strings that occur twice."""
     return remove_repeated_text(_table(spark, folder, "documents")).drop("kept")
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page, without menus, adverts, comments and the like."""
+    pages = extract_main_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
