@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regulens.llm.components import written
 from regulens.llm.decontamination import without_benchmark
 from regulens.llm.jaccard_join import near_duplicates
 from regulens.llm.line_dedup import remove_repeated_lines
 from regulens.llm.quality import fit_quality, score_quality
 from regulens.llm.queries import mixture
+from regulens.sources.sinks import written
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -61,6 +61,14 @@ def yearqtr_reason(c) -> Column:
                   F.lit("quarter"))
 
 
+def quarter_end(c) -> Column:
+    """Last day of the quarter that a YYYYQ code names, else NULL."""
+    text = _col(c).cast("string")
+    good = text.rlike("^[0-9]{4}[1-4]$")
+    month = F.when(good, F.substring(text, 5, 1).cast("int") * 3)
+    return F.last_day(F.make_date(F.when(good, F.substring(text, 1, 4).cast("int")), month, F.lit(1)))
+
+
 def ordinal_long_date(d) -> Column:
     """Format a date as 'January 3rd, 2019'."""
     d = _col(d)

@@ -736,6 +736,262 @@ SELECT b.state, b.cd118fp AS district, min_x, max_x, min_y, max_y, coalesce(i.n,
 FROM box b LEFT JOIN inside i USING (state, cd118fp)
 """
 
+# Day of month/day/year text naming a real day in 1678-2261, else NULL.
+MDY_DAY = ("(CASE WHEN " + MDY_YEAR + " IS NOT NULL THEN CAST(try_strptime({c}, '%m/%d/%Y') AS DATE) END)")
+
+VIOLATION_DAYS = """
+WITH vd AS (
+  SELECT registry_id, program, """ + MDY_DAY.format(c="violation_date") + """ AS day
+  FROM (SELECT DISTINCT * FROM violation_records)
+  UNION ALL
+  SELECT registry_id, 'CWA', last_day(make_date(CAST(yearqtr // 10 AS BIGINT), CAST(3 * (yearqtr % 10) AS BIGINT), 1))
+  FROM (SELECT DISTINCT * FROM effluent_reports
+        WHERE yearqtr BETWEEN 10000 AND 99999 AND yearqtr % 10 BETWEEN 1 AND 4
+          AND coalesce(nume90q, 0) + coalesce(numcvdt, 0) + coalesce(numsvcd, 0) + coalesce(numpsch, 0) > 0)
+), case_days AS (
+  SELECT registry_id, program, """ + MDY_DAY.format(c="settlement_date") + """ AS day,
+         coalesce(fed_penalty_amt, 0) + CASE WHEN program = 'CWA' THEN coalesce(state_local_penalty_amt, 0)
+                                             ELSE 0 END > 0 AS fined
+  FROM (SELECT DISTINCT * FROM penalty_records)
+)
+"""
+
+ENFORCEMENT_RESPONSE_SQL = VIOLATION_DAYS + """
+, waits AS (
+  SELECT f.fac_state AS state, v.program, year(v.day) AS year,
+         (SELECT min(c.day) FROM case_days c WHERE c.registry_id = v.registry_id AND c.program = v.program
+          AND c.day >= v.day) - v.day AS wait
+  FROM vd v JOIN facility_registry f USING (registry_id) WHERE v.day IS NOT NULL
+)
+SELECT state, program, year, count(*) AS violations, count(wait) AS answered,
+       count(*) FILTER (WHERE wait <= 365) AS within_year, quantile_cont(CAST(wait AS DOUBLE), 0.5) AS median_days
+FROM waits GROUP BY ALL
+"""
+
+PENALTY_EFFECT_SQL = VIOLATION_DAYS + """
+, around AS (
+  SELECT c.program, year(c.day) AS year, c.fined,
+         (SELECT count(*) FROM vd v WHERE v.registry_id = c.registry_id AND v.program = c.program
+          AND c.day - v.day BETWEEN 1 AND 1095) AS before,
+         (SELECT count(*) FROM vd v WHERE v.registry_id = c.registry_id AND v.program = c.program
+          AND v.day - c.day BETWEEN 1 AND 1095) AS after
+  FROM case_days c WHERE year(c.day) BETWEEN 2001 AND 2021
+)
+SELECT program, year, fined, count(*) AS cases, sum(before) AS violations_before, sum(after) AS violations_after,
+       count(*) FILTER (WHERE after > 0) AS repeaters
+FROM around GROUP BY ALL
+"""
+
+_SHARED_COLUMNS = ("air_flag", "fac_active_flag", "fac_county", "fac_lat", "fac_long", "fac_name", "fac_state",
+                   "ghg_flag", "npdes_flag", "rcra_flag", "wkb_geometry")
+REGISTRY_CHANGES_SQL = """
+WITH c AS (
+  SELECT registry_id, coalesce(t.fac_state, p.fac_state) AS state,
+         CASE WHEN p.registry_id IS NULL THEN 'added' WHEN t.registry_id IS NULL THEN 'removed' ELSE 'changed' END
+           AS change,
+         CASE WHEN p.registry_id IS NULL OR t.registry_id IS NULL THEN [] ELSE list_filter([
+           """ + ", ".join(f"CASE WHEN t.{c} IS DISTINCT FROM p.{c} THEN '{c}' END" for c in _SHARED_COLUMNS) + """
+         ], lambda x: x IS NOT NULL) END AS changed_columns
+  FROM facility_registry t FULL JOIN facility_registry_previous p USING (registry_id)
+)
+SELECT * FROM c WHERE change <> 'changed' OR len(changed_columns) > 0
+"""
+
+FACILITY_HISTORY_SQL = """
+WITH e AS (
+  SELECT registry_id, 'CAA' AS program FROM facility_registry WHERE air_flag = 'Y'
+  UNION ALL SELECT registry_id, 'CWA' FROM facility_registry WHERE npdes_flag = 'Y'
+  UNION ALL SELECT registry_id, 'RCRA' FROM facility_registry WHERE rcra_flag = 'Y'
+), i AS (
+  SELECT registry_id, program, count(*) AS n, max(""" + MDY_DAY.format(c="activity_date") + """) AS last
+  FROM (SELECT DISTINCT * FROM inspection_records) GROUP BY ALL
+), v AS (
+  SELECT registry_id, program, count(*) AS n FROM (SELECT DISTINCT * FROM violation_records)
+  WHERE program <> 'CWA' GROUP BY ALL
+  UNION ALL
+  SELECT registry_id, 'CWA', sum(coalesce(nume90q, 0) + coalesce(numcvdt, 0) + coalesce(numsvcd, 0) + coalesce(numpsch, 0))
+  FROM (SELECT DISTINCT * FROM effluent_reports) GROUP BY ALL
+), c AS (
+  SELECT registry_id, program, count(*) AS n, max(""" + MDY_DAY.format(c="settlement_date") + """) AS last,
+         sum(CAST(coalesce(fed_penalty_amt, 0) + CASE WHEN program = 'CWA'
+             THEN coalesce(state_local_penalty_amt, 0) ELSE 0 END AS DECIMAL(38, 2))) AS fines
+  FROM (SELECT DISTINCT * FROM penalty_records) GROUP BY ALL
+)
+SELECT e.registry_id, e.program, coalesce(i.n, 0) AS inspections, i.last AS last_inspection,
+       coalesce(v.n, 0) AS violations, coalesce(c.n, 0) AS cases, CAST(coalesce(c.fines, 0) AS DOUBLE) AS fines,
+       c.last AS last_case
+FROM e LEFT JOIN i USING (registry_id, program) LEFT JOIN v USING (registry_id, program)
+LEFT JOIN c USING (registry_id, program)
+"""
+
+LINKED_FACILITIES_SQL = """
+WITH RECURSIVE reach(registry_id, other) AS (
+  SELECT DISTINCT registry_id, registry_id FROM permit_links
+  UNION
+  SELECT r.registry_id, b.registry_id FROM reach r
+  JOIN permit_links a ON a.registry_id = r.other JOIN permit_links b ON b.pgm_id = a.pgm_id AND b.program = a.program
+)
+SELECT registry_id, min(other) AS group_id, count(DISTINCT other) AS group_size FROM reach GROUP BY registry_id
+"""
+
+BURDEN_MAP_SQL = PLACEMENT + """
+, sites AS (
+  SELECT *, CAST(floor(4 * fac_long) AS INTEGER) AS cell_x, CAST(floor(4 * fac_lat) AS INTEGER) AS cell_y,
+         greatest(""" + ", ".join(f"coalesce({QUARTERS.format(h=h)}, 0)" for h in (
+             "caa_3yr_compl_qtrs_history", "cwa_13qtrs_compl_history", "rcra_3yr_compl_qtrs_history")) + """) >= 3 AS repeats
+  FROM fac WHERE fac_long IS NOT NULL AND fac_lat IS NOT NULL
+), ev AS (
+  SELECT registry_id, program, year, 1 AS violations, 0 AS fines, 0 AS emissions FROM viol
+  UNION ALL SELECT registry_id, program, year, n, 0, 0 FROM effl
+  UNION ALL SELECT registry_id, program, year, 0, CAST(amount AS DECIMAL(38, 3)), 0 FROM pen
+  UNION ALL SELECT registry_id, 'GHG', year, 0, 0, CAST(coalesce(co2e_tonnes, 0) AS DECIMAL(38, 3)) FROM ghg
+), sums AS (
+  SELECT s.cell_x, s.cell_y, sum(violations) AS violations, sum(fines) AS fines, sum(emissions) AS emissions
+  FROM ev e JOIN programs p ON p.registry_id = e.registry_id AND p.program = e.program AND p.enrolled
+  JOIN sites s ON s.registry_id = e.registry_id WHERE e.year BETWEEN 2020 AND 2024 GROUP BY ALL
+)
+SELECT cell_x, cell_y, count(*) AS facilities, count(*) FILTER (WHERE repeats) AS violators,
+       coalesce(any_value(u.violations), 0) AS violations, CAST(coalesce(any_value(u.fines), 0) AS DOUBLE) AS fines,
+       CAST(coalesce(any_value(u.emissions), 0) AS DOUBLE) AS emissions
+FROM sites LEFT JOIN sums u USING (cell_x, cell_y) GROUP BY ALL
+"""
+
+DISTRICT_RECORD = PLACEMENT + """
+, record AS (
+  SELECT state, district, program, year, events AS inspections, 0 AS violations, 0 AS cases FROM d_insp
+  UNION ALL SELECT state, district, program, year, 0, events, 0 FROM d_viol
+  UNION ALL SELECT state, district, 'CWA', year, 0, events, 0 FROM d_effl
+  UNION ALL SELECT state, district, program, year, 0, 0, cases FROM d_pen
+), last_terms AS (
+  SELECT bioguide_id, terms[len(terms)] AS t FROM legislator_docs
+), seats AS (
+  SELECT bioguide_id, t.state AS state, CASE WHEN t.type = 'rep' THEN printf('%02d', t.district) END AS district
+  FROM last_terms
+)
+"""
+
+TENURE_RECORD_SQL = DISTRICT_RECORD + """
+, terms AS (
+  SELECT bioguide_id, i, terms[i] AS t, CASE WHEN i > 1 THEN terms[i - 1] END AS prev
+  FROM legislator_docs, range(1, len(terms) + 1) r(i)
+), runs AS (
+  SELECT *, sum(CASE WHEN i = 1 OR t.type <> prev.type
+                       OR (t.type = 'rep' AND t.district IS DISTINCT FROM prev.district) THEN 1 ELSE 0 END)
+            OVER (PARTITION BY bioguide_id ORDER BY i) AS run FROM terms
+), starts AS (
+  SELECT bioguide_id, year(min(CAST(t.start AS DATE))) AS since_year FROM runs r
+  WHERE run = (SELECT max(run) FROM runs q WHERE q.bioguide_id = r.bioguide_id) GROUP BY ALL
+)
+SELECT s.bioguide_id, p.program, s.state || coalesce(s.district, '') AS seat, CAST(b.since_year AS INTEGER) AS since_year,
+       coalesce(sum(r.inspections), 0) AS inspections, coalesce(sum(r.violations), 0) AS violations,
+       coalesce(sum(r.cases), 0) AS cases
+FROM seats s JOIN starts b USING (bioguide_id) CROSS JOIN (VALUES ('CAA'), ('CWA'), ('RCRA')) p(program)
+LEFT JOIN record r ON r.state = s.state AND (s.district IS NULL OR r.district = s.district)
+     AND r.program = p.program AND r.year BETWEEN b.since_year AND 2024
+WHERE b.since_year IS NOT NULL GROUP BY ALL
+"""
+
+COMMITTEE_SCORECARD_SQL = DISTRICT_RECORD + """
+, covered AS (
+  SELECT DISTINCT m.thomas_id, d.state, d.district
+  FROM (SELECT thomas_id, unnest(members).bioguide AS bioguide_id FROM committee_docs) m JOIN seats s USING (bioguide_id)
+  JOIN districts d ON d.state = s.state AND (s.district IS NULL OR d.district = s.district)
+), recent AS (
+  SELECT state, district, program, sum(inspections) AS inspections, sum(violations) AS violations, sum(cases) AS cases
+  FROM record WHERE year BETWEEN 2020 AND 2024 GROUP BY ALL
+)
+SELECT k.thomas_id AS committee_id, p.program, count(c.state) AS districts,
+       coalesce(sum(f.facilities), 0) AS facilities, coalesce(sum(r.inspections), 0) AS inspections,
+       coalesce(sum(r.violations), 0) AS violations, coalesce(sum(r.cases), 0) AS cases
+FROM committee_docs k CROSS JOIN (VALUES ('CAA'), ('CWA'), ('RCRA')) p(program)
+LEFT JOIN covered c ON c.thomas_id = k.thomas_id
+LEFT JOIN fac_counts f ON f.state = c.state AND f.district = c.district AND f.program = p.program
+LEFT JOIN recent r ON r.state = c.state AND r.district = c.district AND r.program = p.program
+GROUP BY ALL
+"""
+
+REDISTRICTED_RECORD_SQL = PLACEMENT + """
+, ev AS (
+  SELECT registry_id, program, year, 1 AS inspections, 0 AS violations, 0 AS cases FROM insp
+  UNION ALL SELECT registry_id, program, year, 0, 1, 0 FROM viol
+  UNION ALL SELECT registry_id, program, year, 0, n, 0 FROM effl
+  UNION ALL SELECT registry_id, program, year, 0, 0, 1 FROM pen
+), recent AS (
+  SELECT registry_id, program, sum(inspections) AS inspections, sum(violations) AS violations, sum(cases) AS cases
+  FROM ev WHERE year BETWEEN 2020 AND 2024 GROUP BY ALL
+), parts AS (
+  SELECT m.state, f.fac_derived_cd113 AS old_district, m.district AS new_district, m.program, count(*) AS facilities,
+         coalesce(sum(r.inspections), 0) AS inspections, coalesce(sum(r.violations), 0) AS violations,
+         coalesce(sum(r.cases), 0) AS cases
+  FROM members m JOIN fac f ON f.registry_id = m.registry_id
+  LEFT JOIN recent r ON r.registry_id = m.registry_id AND r.program = m.program
+  WHERE m.enrolled AND m.program <> 'GHG' AND f.fac_derived_cd113 IS NOT NULL GROUP BY ALL
+)
+SELECT state, old_district, new_district, program, facilities,
+       facilities / sum(facilities) OVER (PARTITION BY state, old_district, program) AS share,
+       inspections, violations, cases FROM parts
+"""
+
+def _grades(prefix: str, loaded: str) -> str:
+    """District scores and grades from the event rows that meet the condition ``loaded``."""
+    feeds = {f: f"{f}_records" for f in ("inspection", "violation", "penalty")} | {"effluent": "effluent_reports"}
+    within = {k: f"(SELECT DISTINCT * FROM {t} WHERE {loaded})" for k, t in feeds.items()}
+    counters = "coalesce(nume90q, 0) + coalesce(numcvdt, 0) + coalesce(numsvcd, 0) + coalesce(numpsch, 0)"
+    return f"""
+, {prefix}_ev AS (
+  SELECT registry_id, program, {MDY_YEAR.format(c="activity_date")} AS year, 1 AS i, 0 AS v, 0 AS c FROM {within["inspection"]}
+  UNION ALL SELECT registry_id, program, {MDY_YEAR.format(c="violation_date")}, 0, 1, 0 FROM {within["violation"]}
+  UNION ALL SELECT registry_id, 'CWA', CAST(substr(CAST(yearqtr AS VARCHAR), 1, 4) AS INTEGER), 0, {counters}, 0
+            FROM {within["effluent"]}
+  UNION ALL SELECT registry_id, program, {MDY_YEAR.format(c="settlement_date")}, 0, 0, 1 FROM {within["penalty"]}
+), {prefix}_sums AS (
+  SELECT m.state, m.district, m.program, sum(i) AS i, sum(v) AS v, sum(c) AS c
+  FROM {prefix}_ev e JOIN members m ON m.registry_id = e.registry_id AND m.program = e.program AND m.enrolled
+  WHERE e.year BETWEEN 2020 AND 2024 GROUP BY ALL
+), {prefix}_all AS (
+  SELECT f.state, f.district, f.program, f.facilities AS n, coalesce(i, 0) AS i, coalesce(v, 0) AS v, coalesce(c, 0) AS c
+  FROM fac_counts f LEFT JOIN {prefix}_sums s USING (state, district, program) WHERE f.program <> 'GHG'
+), {prefix}_metrics AS (
+  SELECT state, district, program, 'viol_rate' AS metric, {RANK_VALUE.format(n="v", d="n")} AS value FROM {prefix}_all
+  UNION ALL SELECT state, district, program, 'viol_per_insp', {RANK_VALUE.format(n="v", d="i")} FROM {prefix}_all
+  UNION ALL SELECT state, district, program, 'viol_per_enf', {RANK_VALUE.format(n="v", d="c")} FROM {prefix}_all
+), {prefix}_scores AS (
+  SELECT state, district, program, metric, CAST(coalesce(CASE WHEN value IS NOT NULL THEN round_even(100.0 *
+           (rank() OVER (PARTITION BY program, metric ORDER BY value)
+            + (count(*) OVER (PARTITION BY program, metric, value) - 1) / 2.0)
+           / count(value) OVER (PARTITION BY program, metric), 0) END, 0) AS BIGINT) AS score
+  FROM {prefix}_metrics
+), {prefix} AS (
+  SELECT *, CASE WHEN score >= 80 THEN 'F' WHEN score >= 60 THEN 'D' WHEN score >= 40 THEN 'C' WHEN score >= 20 THEN 'B'
+                 ELSE 'A' END AS grade FROM {prefix}_scores
+)
+"""
+
+
+GRADE_CORRECTIONS_SQL = PLACEMENT + _grades("old", "loaded_at < TIMESTAMP '2025-03-20'") + _grades("new", "true") + """
+SELECT state, district, program, metric, t.score AS published_score, n.score AS current_score,
+       t.grade AS published_grade, n.grade AS current_grade
+FROM old t JOIN new n USING (state, district, program, metric) WHERE t.grade <> n.grade
+"""
+
+VIOLATION_ALERTS_SQL = """
+WITH d AS (
+  SELECT registry_id, program, """ + MDY_DAY.format(c="violation_date") + """ AS day, loaded_at FROM violation_records
+  UNION ALL
+  SELECT registry_id, 'CWA',
+         last_day(make_date(CAST(yearqtr // 10 AS BIGINT), CAST(3 * least(greatest(yearqtr % 10, 1), 4) AS BIGINT), 1)), loaded_at
+  FROM effluent_reports WHERE yearqtr BETWEEN 10000 AND 99999 AND yearqtr % 10 BETWEEN 1 AND 4
+       AND coalesce(nume90q, 0) + coalesce(numcvdt, 0) + coalesce(numsvcd, 0) + coalesce(numpsch, 0) > 0
+), days AS (
+  SELECT registry_id, program, day, min(loaded_at) AS loaded_at FROM d WHERE day IS NOT NULL GROUP BY ALL
+)
+SELECT a.registry_id, a.program, any_value(f.fac_state) AS state,
+       min(greatest(a.loaded_at, b.loaded_at, c.loaded_at)) AS alerted_at
+FROM days a JOIN days b ON b.registry_id = a.registry_id AND b.program = a.program AND b.day > a.day
+JOIN days c ON c.registry_id = a.registry_id AND c.program = a.program AND c.day > b.day AND c.day - a.day <= 365
+JOIN facility_registry f ON f.registry_id = a.registry_id GROUP BY a.registry_id, a.program
+"""
+
 # Statements by the name of the job they check.
 CHECKS = {
     "active_facilities": ACTIVE_FACILITIES_SQL,
@@ -785,4 +1041,14 @@ CHECKS = {
     "load_committees": LOAD_COMMITTEES_SQL,
     "load_committee_members": LOAD_COMMITTEE_MEMBERS_SQL,
     "district_extent": DISTRICT_EXTENT_SQL,
+    "enforcement_response": ENFORCEMENT_RESPONSE_SQL,
+    "penalty_effect": PENALTY_EFFECT_SQL,
+    "registry_changes": REGISTRY_CHANGES_SQL,
+    "facility_history": FACILITY_HISTORY_SQL,
+    "linked_facilities": LINKED_FACILITIES_SQL,
+    "burden_map": BURDEN_MAP_SQL,
+    "tenure_record": TENURE_RECORD_SQL,
+    "committee_scorecard": COMMITTEE_SCORECARD_SQL,
+    "redistricted_record": REDISTRICTED_RECORD_SQL,
+    "grade_corrections": GRADE_CORRECTIONS_SQL,
 }

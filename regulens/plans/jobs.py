@@ -16,16 +16,21 @@ from ..operators import feed_checks as fc
 from ..operators import legislators as leg
 from ..operators import rankings as rk
 from ..operators import regions as rg
+from ..operators import representation as rp
+from ..operators import responses as rs
 from ..operators import series as se
+from ..operators import site_records as sr
 from ..operators import spatial as sp
+from ..operators import targets as tg
 from ..operators import trends as tr
-from ..operators.events import FEEDS, event_quarantine, facility_event_totals, feed_events
-from ..operators.regional import with_values
-from ..sources.tables import Tables
+from ..operators.events import FEEDS, canonical_events, event_quarantine, facility_event_totals, feed_events
+from ..operators.regional import district_event_totals, with_values
+from ..sources.tables import LoadedBefore, Tables
 from .workspace import RECORD_FEEDS, TREND_FEEDS, Workspace
 
 FOCUS_YEAR = se.FOCUS_YEAR
 OUTLIER_THRESHOLD = 12000
+PUBLISHED = "2025-03-20"
 
 
 # Facilities and regions -------------------------------------------------------
@@ -335,6 +340,17 @@ def district_grades(spark: SparkSession, base_dir: str, focus_year: int = FOCUS_
     return rk.grades(pct, ["state", "district"])
 
 
+def grade_corrections(spark: SparkSession, base_dir: str, published: str = PUBLISHED, focus_year: int = FOCUS_YEAR) -> DataFrame:
+    """District grades that records loaded since the scorecards were ``published`` have changed."""
+    ws = Workspace(spark, base_dir)
+
+    def graded(totals: DataFrame) -> DataFrame:
+        return rk.grades(rk.district_percentiles(totals, ws.counts, ws.regions, focus_year), ["state", "district"])
+
+    before = canonical_events(LoadedBefore(spark, base_dir, published), TREND_FEEDS, with_source=False)
+    return rp.grade_corrections(graded(district_event_totals(before, ws.members)), graded(ws.totals(TREND_FEEDS)))
+
+
 def county_percentiles(spark: SparkSession, base_dir: str, focus_year: int = FOCUS_YEAR,
                        years: int = 5) -> DataFrame:
     """Nationwide percentiles of every county on the three ranking metrics."""
@@ -502,3 +518,68 @@ def legislator_committees(spark: SparkSession, base_dir: str, district_committee
     """Committee and subcommittee memberships of each seat's legislators."""
     t = Tables(spark, base_dir)
     return leg.legislator_committees(t.legislator_docs, t.committee_docs, district_committees)
+
+
+def tenure_record(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events in each legislator's district or state since the current tenure began."""
+    ws = Workspace(spark, base_dir)
+    return rp.tenure_record(ws.tables.legislator_docs, ws.totals(TREND_FEEDS))
+
+
+def committee_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Facilities and recent events of all districts that a committee's members represent."""
+    ws = Workspace(spark, base_dir)
+    return rp.committee_scorecard(ws.tables.committee_docs, ws.tables.legislator_docs, ws.totals(TREND_FEEDS), ws.counts, ws.regions)
+
+
+def redistricted_record(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Facilities and recent events of each old district by the new districts they are in now."""
+    ws = Workspace(spark, base_dir)
+    return rp.redistricted_record(ws.members, ws.registry, facility_event_totals(ws.events(TREND_FEEDS, with_source=False)))
+
+
+# Single sites -------------------------------------------------------------------
+
+def enforcement_response(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often and how soon an enforcement case follows a violation, per state, program and year."""
+    t = Tables(spark, base_dir)
+    return rs.enforcement_response(t.violation_records, t.effluent_reports, t.penalty_records, t.facility_registry)
+
+
+def penalty_effect(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Violations in the three years before and after enforcement cases, with and without a fine."""
+    t = Tables(spark, base_dir)
+    return rs.penalty_effect(t.violation_records, t.effluent_reports, t.penalty_records)
+
+
+def registry_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Facilities that appeared, disappeared or changed since the previous registry extract."""
+    t = Tables(spark, base_dir)
+    return sr.registry_changes(t.facility_registry, t.facility_registry_previous)
+
+
+def facility_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Full enforcement record of every facility in each of its programs."""
+    t = Tables(spark, base_dir)
+    return sr.facility_history(t.facility_registry, t.inspection_records, t.violation_records, t.effluent_reports, t.penalty_records)
+
+
+def linked_facilities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Facility ids grouped by the permits they share, so that a site can be counted once."""
+    return sr.linked_facilities(Tables(spark, base_dir).permit_links)
+
+
+def burden_map(spark: SparkSession, base_dir: str, focus_year: int = FOCUS_YEAR) -> DataFrame:
+    """Facilities, repeat violators and five years of violations, fines and emissions per quarter-degree cell."""
+    ws = Workspace(spark, base_dir)
+    totals = facility_event_totals(ws.events(("violation", "effluent", "enforcement", "emission"), with_source=False))
+    return sr.burden_map(ws.registry, totals, focus_year - 4, focus_year)
+
+
+def inspection_targets(spark: SparkSession, base_dir: str, year: int = FOCUS_YEAR) -> DataFrame:
+    """Facilities by their chance of violating in ``year``, learned from what was known when it began."""
+    t = Tables(spark, base_dir)
+    known = facility_event_totals(canonical_events(LoadedBefore(spark, base_dir, f"{year}-01-01"), TREND_FEEDS, with_source=False))
+    violations = canonical_events(t, ("violation", "effluent"), with_source=False).where(F.col("year") == year)
+    outcome = violations.where("n > 0").select("registry_id", "program").distinct()
+    return tg.inspection_targets(t.facility_registry, known, outcome, year)

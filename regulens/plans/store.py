@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import compliance_summaries as cs
-from ..operators import legislators as leg
 from ..operators import rankings as rk
 from ..operators import series as se
 from ..operators.events import EVENT_COLUMNS, canonical_events, event_quarantine, facility_event_totals
@@ -322,8 +321,13 @@ def _replaced(spark: SparkSession, name: str, rows: DataFrame, store_dir: str |
 
 
 def event_date_quarantine(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Write the event rows whose date gives no year, with the reason; return them."""
-    return _replaced(spark, "event_date_quarantine", event_quarantine(Tables(spark, base_dir)), store_dir)
+    """Part the event rows by whether their date gives a year: good rows go on to the event table.
+
+    Both tables are written in one commit; returns the rows set aside, with the reason.
+    """
+    store_dir = store_dir or new_path(spark, "events")
+    ingest_events(spark, base_dir, store_dir)
+    return VersionedStore(spark, store_dir).read("quarantine")
 
 
 def load_legislators(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -356,51 +360,6 @@ def count_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     return compare(*(_district_counts(x, t.district_shapes) for x in (previous, t.facility_registry)))
 
 
-def region_scorecards(spark: SparkSession, base_dir: str, focus_year: int = se.FOCUS_YEAR) -> DataFrame:
-    """Every figure of each district's and state's scorecard as one nested row per region.
-
-    Each section is computed once for all regions and folded into per-region
-    lists (a few dozen entries each), then joined on the region key.
-    """
-    key = ["level", "state", "district"]
-
-    def fold(df: DataFrame, name: str, *fields: str) -> DataFrame:
-        return df.groupBy(*key).agg(F.sort_array(F.collect_list(F.struct(*fields))).alias(name))
-
-    rates = jobs.rate_per_1000(spark, base_dir, focus_year).where(F.col("level") != "nation")
-    rates = rates.withColumn("district", F.coalesce("district", F.lit("")))
-    share = jobs.recurring_share(spark, base_dir).where(F.col("level") != "nation") \
-        .withColumn("district", F.coalesce("district", F.lit("")))
-    rollup = jobs.facility_rollup(spark, base_dir).where(F.col("level") != "nation") \
-        .withColumn("district", F.coalesce("district", F.lit("")))
-    grades = jobs.district_grades(spark, base_dir, focus_year).withColumn("level", F.lit("district"))
-    top = jobs.top_with_overflow(spark, base_dir).withColumn("level", F.lit("district"))
-    series = (jobs.event_series(spark, base_dir, focus_year)
-              .where((F.col("level") != "nation") & (F.col("program") == "All"))
-              .withColumn("district", F.coalesce("district", F.lit(""))))
-    legislators = leg.legislators(Tables(spark, base_dir).legislator_docs)
-    seats = legislators.select(
-        F.when(F.length("seat") > 2, "district").otherwise("state").alias("level"),
-        F.substring("seat", 1, 2).alias("state"),
-        F.when(F.length("seat") > 2, F.expr("substring(seat, 3)")).otherwise(F.lit("")).alias("district"),
-        "name", "party", "since_date", "bioguide_id")
-    sections = [
-        fold(rollup, "facilities", "program", "facilities"),
-        fold(rates, "rates_per_1000", "program", "event_type", "rate"),
-        fold(share, "recurring", "program", "violators", "facilities", "percent"),
-        fold(grades, "grades", "program", "metric", "score", "has_data", "grade"),
-        fold(top, "worst_facilities", "program", "position", "registry_id", "short_name", "quarters",
-             "more_ties"),
-        fold(series, "yearly_events", "event_type", "year", "events", "amount"),
-        fold(seats, "legislators", "name", "party", "since_date", "bioguide_id"),
-    ]
-    regions = (rollup.select(*key).distinct())
-    out = regions
-    for s in sections:
-        out = out.join(s, key, "left")
-    return out
-
-
 def _district_counts(registry: DataFrame, shapes: DataFrame) -> DataFrame:
     active = (registry.where((F.col("fac_active_flag") == "Y") & F.col("wkb_geometry").isNotNull())
               .select("registry_id", F.col("fac_state").alias("state"),

@@ -10,6 +10,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _S, _D, _I, _L = T.StringType(), T.DoubleType(), T.IntegerType(), T.LongType()
@@ -80,6 +81,11 @@ SCHEMAS: dict[str, T.StructType] = {
     ]),
 }
 
+# The previous registry extract has fewer columns.
+_PREVIOUS = ("registry_id", "fac_name", "fac_state", "fac_county", "fac_lat", "fac_long", "fac_active_flag", "air_flag",
+             "npdes_flag", "rcra_flag", "ghg_flag", "wkb_geometry")
+SCHEMAS["facility_registry_previous"] = T.StructType([SCHEMAS["facility_registry"][c] for c in _PREVIOUS])
+
 EVENT_FEEDS = ("inspection_records", "violation_records", "effluent_reports",
                "penalty_records", "ghg_reports")
 
@@ -107,6 +113,10 @@ class Tables:
     def facility_registry(self) -> DataFrame:
         return self.read("facility_registry")
 
+    @cached_property
+    def facility_registry_previous(self) -> DataFrame:
+        return self.read("facility_registry_previous")
+
     @cached_property
     def inspection_records(self) -> DataFrame:
         return self.read("inspection_records")
@@ -150,3 +160,15 @@ class Tables:
     @cached_property
     def committee_docs(self) -> DataFrame:
         return self.read("committee_docs")
+
+
+class LoadedBefore(Tables):
+    """The raw tables as they were at a moment: event rows loaded later are left out."""
+
+    def __init__(self, spark: SparkSession, base_dir: str, moment: str):
+        super().__init__(spark, base_dir)
+        self.moment = moment
+
+    def read(self, name: str) -> DataFrame:
+        rows = super().read(name)
+        return rows.where(F.col("loaded_at") < F.lit(self.moment).cast("timestamp_ntz")) if name in EVENT_FEEDS else rows

@@ -63,7 +63,7 @@ def merge_in_batches(spark: SparkSession, rows: DataFrame, store_dir: str, bound
     store = VersionedStore(spark, store_dir)
     lower = merged_until(store)
     for upper in bounds:
-        if lower is None or upper > lower:
+        if lower is None or upper >= lower:
             merge_batch(store, _since(rows, lower).where(F.col("loaded_at") <= F.lit(upper)), f"loaded_at <= {upper}", upper)
             lower = upper
     return stored_events(store)

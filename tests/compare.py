@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("facility_registry", "inspection_records", "violation_records", "effluent_reports",
+TABLES = ("facility_registry", "facility_registry_previous", "inspection_records", "violation_records", "effluent_reports",
           "penalty_records", "ghg_reports", "permit_links", "county_names", "inflation_rates",
           "district_shapes", "legislator_docs", "committee_docs")
 

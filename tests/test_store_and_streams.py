@@ -188,6 +188,23 @@ def test_later_merge_reads_only_new_rows(spark, scratch):
     assert event_merge.merged_until(VersionedStore(spark, scratch)) == at[2]
 
 
+def test_rows_that_come_later_with_the_last_load_time_are_merged(spark, scratch):
+    at = dt.datetime(2024, 1, 1)
+    row = lambda k: ("inspection", k, "R", "CAA", "S", "1/2/2020", 2020, at)
+    for ids in ((1, 2), (1, 2, 3), (3,)):
+        table = event_merge.merge_in_batches(spark, spark.createDataFrame([row(k) for k in ids], event_merge.EVENT_SCHEMA), scratch, [at])
+    assert sorted(r.event_id for r in table.collect()) == [1, 2, 3]
+
+
+def test_every_event_row_is_kept_or_set_aside(spark, tiny_dir, scratch):
+    aside = store.event_date_quarantine(spark, tiny_dir, f"{scratch}/q")
+    assert {r.reason for r in aside.collect()} >= {"missing", "format", "impossible"}
+    events = VersionedStore(spark, f"{scratch}/q").read("events")
+    t = Tables(spark, tiny_dir)
+    rows = t.inspection_records.distinct().count()
+    assert events.where("event_type = 'inspection'").count() + aside.where("feed = 'inspection_records'").count() == rows
+
+
 def test_scanned_tables_keep_their_own_columns(spark, scratch):
     files = {"penalties.csv": "year,amount\n2020,5\n", "state_rates_1.csv": "state,rate\nAB,1.5\n", "state_rates_2.csv": "state,rate\nCD,\n"}
     for name, text in files.items():
