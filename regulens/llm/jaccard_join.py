@@ -26,7 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .components import connected_components, written
+from ..operators.components import connected_components
+from ..sources.sinks import written
 from .textbytes import key_runs, mix, shingles, text_slices
 
 GROUPS = 128

@@ -19,10 +19,11 @@ import heapq
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .components import written
+from ..operators.ordering import numbered
+from ..sources.sinks import written
 from .textbytes import key_runs
 
 FANOUT = 3
@@ -116,7 +117,7 @@ def _sorted_pieces(nodes: DataFrame) -> DataFrame:
 
 
 def _piece_key() -> Column:
-    # A tree's number is the place of its first row among all rows, so the numbers after it are free for its pieces.
+    # The numbers that follow a tree's own are free for its pieces.
     return F.col("tree") + F.floor(F.col("pos") / PIECE)
 
 
@@ -148,23 +149,6 @@ def _descend(nodes: DataFrame, above: DataFrame) -> DataFrame:
     return _sorted_pieces(nodes.withColumn("key", _piece_key()).unionByName(messages, allowMissingColumns=True)).mapInArrow(proofs, schema)
 
 
-def _numbered(rows: DataFrame, group: Column, order: list) -> DataFrame:
-    """``rows`` with the number of their ``tree``, their place ``pos`` in it and its ``size``.
-
-    Trees follow one another by ``group``, nulls first. A tree's rows are spread
-    over tasks: counts per task give each part its first place.
-    """
-    keys = [F.col("_group").asc_nulls_first(), *order]
-    placed = written(rows.withColumn("_group", group).repartitionByRange(*keys).sortWithinPartitions(*keys)
-                     .withColumn("_part", F.spark_partition_id()).withColumn("_at", F.monotonically_increasing_id()), "ordered")
-    tree = Window.partitionBy("_group")
-    runs = (placed.groupBy("_group", "_part").agg(F.min("_at").alias("start"), F.count("*").alias("n"))
-            .select(F.col("_group").alias("g"), F.col("_part").alias("p"), "start", F.min("start").over(tree).alias("tree"), F.sum("n").over(tree).alias("size"),
-                    (F.sum("n").over(tree.orderBy("_part")) - F.col("n")).alias("before")))
-    return (placed.join(runs, F.col("_group").eqNullSafe(F.col("g")) & (F.col("_part") == F.col("p")))
-            .withColumn("pos", F.col("_at") - F.col("start") + F.col("before")).drop("_group", "_part", "_at", "g", "p", "start", "before"))
-
-
 def _layers(leaves: DataFrame) -> list[DataFrame]:
     """``leaves`` and the layers of piece tops above them, up to one node for each tree."""
     layers, largest = [leaves], leaves.agg(F.max("size")).first()[0] or 0
@@ -186,10 +170,10 @@ def build_manifest(docs: DataFrame, columns: list[str], group: str = "source", o
     row = F.struct(F.col(order).alias("order"), *[c.alias(name) for name, c in (keep or {}).items()])
     # Written once: the texts are hashed a single time, later steps sort digests only.
     rows = written(docs.select(F.col(group).alias("group"), row.alias("row"), row_digest(*columns).alias("digest")), "leaves")
-    leaves = written(_numbered(rows, F.col("group"), [F.col("row.order").asc_nulls_first(), F.col("digest")]).drop("group"), "leaves")
+    leaves = written(numbered(rows, F.col("group"), [F.col("row.order").asc_nulls_first(), F.col("digest")]).drop("group"), "leaves")
     trees = _layers(leaves)
     tops = trees[-1].select(F.col("tree").alias("below"), "digest")
-    whole = _layers(written(_numbered(tops, F.lit(0), [F.col("below")]), "subroots"))
+    whole = _layers(written(numbered(tops, F.lit(0), [F.col("below")]), "subroots"))
     root = whole[-1].first()
     proofs = whole[-1].withColumn("proof", F.lit("")).withColumn("subroot", F.lit(""))
     for layer in reversed(whole[:-1]):

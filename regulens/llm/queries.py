@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.sinks import new_path
-from .components import written
+from ..sources.sinks import new_path, written
 from .decontamination import benchmark_matches
 from .jaccard_join import near_duplicates
 from .language_id import fit_languages, id_remainder, predict_languages
