@@ -16,6 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.dates import mdy_year
 from ..operators import compliance_summaries as cs
 from ..operators import rankings as rk
 from ..operators import series as se
@@ -126,43 +127,52 @@ def build_summaries(spark: SparkSession, base_dir: str, store_dir: str | None =
     return store.manifest()
 
 
-def ranking_tables(frames: dict[str, SchemeFrames], focus_year: int = se.FOCUS_YEAR) -> dict:
+def stored_totals(store: VersionedStore, scheme: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Yearly event totals, facility counts and regions of one scheme from the stored fact tables."""
+    def facts(name: str, event_type: str, events: str) -> DataFrame:
+        return store.read(name).where(F.col("scheme") == scheme).select(
+            "state", F.col("region").alias("district"), "program", F.lit(event_type).alias("event_type"), "year", F.col(events).alias("events"))
+
+    totals = facts("inspections", "inspection", "events").unionByName(facts("violations", "violation", "events")).unionByName(
+        facts("enforcements", "enforcement", "cases"))
+    counts = store.read("active_facilities").where(F.col("scheme") == scheme).select("state", F.col("region").alias("district"), "program", "facilities")
+    return totals, counts, counts.select("state", "district").distinct()
+
+
+def ranking_tables(store: VersionedStore, focus_year: int = se.FOCUS_YEAR) -> dict[str, DataFrame]:
+    """The ranking tables of both schemes from the stored fact tables, up to the focus year."""
     out: dict[str, DataFrame] = {}
-    for scheme, f in frames.items():
-        keyed = {
-            "rate_matrix": rk.rate_matrix(f.totals, f.counts, f.regions),
-            "five_year_rates": rk.five_year_rates(f.totals, f.counts, f.regions, focus_year),
-            "region_percentiles": rk.district_percentiles(f.totals, f.counts, f.regions, focus_year),
-        }
+    for scheme in SCHEMES:
+        facts = stored_totals(store, scheme)
+        keyed = {"rate_matrix": rk.rate_matrix(*facts, last_year=focus_year), "five_year_rates": rk.five_year_rates(*facts, focus_year),
+                 "region_percentiles": rk.district_percentiles(*facts, focus_year)}
         for name, df in keyed.items():
             df = df.withColumn("scheme", F.lit(scheme))
             out[name] = df if name not in out else out[name].unionByName(df)
-    district = frames["district"]
-    out["state_ranks"] = rk.state_ranks(district.totals, district.counts, district.regions, focus_year)
+    out["state_ranks"] = rk.state_ranks(*stored_totals(store, "district"), focus_year)
     return out
 
 
 def build_rankings(spark: SparkSession, base_dir: str, store_dir: str | None = None,
                    focus_year: int = se.FOCUS_YEAR) -> DataFrame:
-    """Five-year rates, state ranks and district and county percentiles, as a new store version."""
-    store = VersionedStore(spark, store_dir or new_path(spark, "rankings"))
-    frames, per_facility = _schemes(Tables(spark, base_dir))
-    try:
-        store.commit(ranking_tables(frames, focus_year), "build_rankings")
-    finally:
-        for f in frames.values():
-            f.release()
-        per_facility.unpersist()
-    return store.manifest()
+    """Five-year rates, state ranks and district and county percentiles, from a store's fact tables.
+
+    The rankings join the fact tables in a new version of the store. Only a store
+    without fact tables has them built from the raw tables first.
+    """
+    store = VersionedStore(spark, store_dir or new_path(spark, "summaries"))
+    if "active_facilities" not in store.tables():
+        build_summaries(spark, base_dir, store.root, focus_year)
+    store.commit(ranking_tables(store, focus_year), "build_rankings", keep=SUMMARY_TABLES)
+    return store.manifest().where(F.col("table").isin(*RANKING_TABLES))
 
 
 def refresh_state(spark: SparkSession, base_dir: str, store_dir: str, state: str,
                   focus_year: int = se.FOCUS_YEAR) -> int:
-    """Recompute one state's summaries into a new version; other states' rows are kept.
+    """Recompute one state's summaries; only that state's rows are written.
 
-    A state whose facilities disappeared simply has no rows in the new
-    version. Ranking tables are left out of the new version, since they
-    compare all states and are stale once one state changes.
+    A state whose facilities disappeared has no rows in the new version. Ranking
+    tables are left out of it, since they compare all states.
     """
     store = VersionedStore(spark, store_dir)
     frames, per_facility = _schemes(Tables(spark, base_dir), state=state)
@@ -170,14 +180,7 @@ def refresh_state(spark: SparkSession, base_dir: str, store_dir: str, state: str
         fresh = summary_tables(frames, focus_year)
         if all(f.members.isEmpty() for f in frames.values()):
             fresh = {name: df.limit(0) for name, df in fresh.items()}
-        merged = {}
-        for name in SUMMARY_TABLES:
-            try:
-                kept = store.read(name).where(F.col("state") != state)
-                merged[name] = kept.select(*fresh[name].columns).unionByName(fresh[name])
-            except KeyError:
-                merged[name] = fresh[name]
-        return store.commit(merged, f"refresh {state}")
+        return store.commit(fresh, f"refresh {state}", state=state)
     finally:
         for f in frames.values():
             f.release()
@@ -197,39 +200,40 @@ def refresh_state_summaries(spark: SparkSession, base_dir: str, store_dir: str |
     return VersionedStore(spark, store_dir).manifest()
 
 
-def upsert_summary(spark: SparkSession, base_dir: str, store_dir: str | None = None,
-                   cutoff: str | None = None) -> DataFrame:
-    """Keep yearly inspection counts per state and program current by upserting changed keys.
+COUNT_KEYS = ["loaded_on", "state", "program", "year"]
+
 
-    The stored table starts from rows loaded before ``cutoff`` (default: one
-    year before the last load). Keys touched by later rows are recomputed over
-    all rows and merged in by key, twice, to show a rerun changes nothing.
+def add_loaded_inspections(store: VersionedStore, inspections: DataFrame, registry: DataFrame) -> DataFrame:
+    """Bring the stored inspection counts up to date with the rows loaded since the last run.
+
+    Counts are kept by the day their rows were loaded. Copies of a row share that
+    day, so a run reads only rows from the last stored day on and replaces the
+    counts of the days it read; running it again changes nothing. Returns the
+    inspections per state, program and year.
+    """
+    stored = store.read("inspection_counts") if "inspection_counts" in store.tables() else None
+    last = stored.agg(F.max("loaded_on")).first()[0] if stored else None
+    if last:
+        inspections = inspections.where(F.col("loaded_at") >= F.lit(last).cast("timestamp_ntz"))
+    per_facility = (inspections.select("activity_id", "registry_id", "program", mdy_year("activity_date").alias("year"), F.to_date("loaded_at").alias("loaded_on"))
+                    .distinct().where("year is not null").groupBy("registry_id", "program", "year", "loaded_on").agg(F.count("*").alias("n")))
+    fresh = (per_facility.join(registry.select("registry_id", F.col("fac_state").alias("state")), "registry_id")
+             .groupBy(*COUNT_KEYS).agg(F.sum("n").alias("inspections")))
+    store.commit({"inspection_counts": upsert(stored, fresh, COUNT_KEYS) if stored else fresh}, "inspections loaded", partition_by=())
+    return store.read("inspection_counts").groupBy("state", "program", "year").agg(F.sum("inspections").alias("inspections"))
+
+
+def upsert_summary(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Inspections per state, program and year, kept in a store and updated from newly loaded rows.
+
+    A new store first gets what was loaded up to a year before the last load.
     """
     t = Tables(spark, base_dir)
-    store = VersionedStore(spark, store_dir or new_path(spark, "upsert"))
-    ins = t.inspection_records
-    if cutoff is None:
-        cutoff = ins.agg(F.date_sub(F.to_date(F.max("loaded_at")), 365).alias("c")).first()["c"]
-    states = t.facility_registry.select("registry_id", F.col("fac_state").alias("state"))
-    keys = ["state", "program", "year"]
-
-    def counts(rows: DataFrame) -> DataFrame:
-        from ..functions.dates import mdy_year
-        dated = (rows.select("activity_id", "registry_id", "program", "activity_date").distinct()
-                 .withColumn("year", mdy_year("activity_date")).where(F.col("year").isNotNull()))
-        per_facility = dated.groupBy("registry_id", "program", "year").agg(F.count(F.lit(1)).alias("n"))
-        return (per_facility.join(states, "registry_id").groupBy(*keys)
-                .agg(F.sum("n").alias("inspections")))
-
-    store.commit({"inspection_counts": counts(ins.where(F.col("loaded_at") < F.lit(cutoff)))},
-                 "initial", partition_by=())
-    late = ins.where(F.col("loaded_at") >= F.lit(cutoff))
-    touched = counts(late).select(*keys)
-    fresh = counts(ins).join(touched, keys, "left_semi")
-    for label in ("upsert", "repeat upsert"):
-        merged = upsert(store.read("inspection_counts"), fresh, keys)
-        store.commit({"inspection_counts": merged}, label, partition_by=())
-    return store.read("inspection_counts")
+    store = VersionedStore(spark, store_dir or new_path(spark, "counts"))
+    if not store.tables():
+        cutoff = t.inspection_records.agg(F.date_sub(F.to_date(F.max("loaded_at")), 365)).first()[0]
+        add_loaded_inspections(store, t.inspection_records.where(F.col("loaded_at") < F.lit(cutoff).cast("timestamp_ntz")), t.facility_registry)
+    return add_loaded_inspections(store, t.inspection_records, t.facility_registry)
 
 
 def export_rates(spark: SparkSession, base_dir: str, out_dir: str | None = None,

@@ -6,8 +6,9 @@ a small append-only log; readers take the latest committed version. Nothing a
 previous run wrote is ever deleted or overwritten, so a failed or repeated run
 leaves the last committed version intact.
 
-Summary tables hold a few rows per region, program and year, so rewriting a
-whole version is cheap however large the raw event tables are.
+A version names the folders that hold each table's rows. So it can take tables
+over from the version before, or replace one state's rows, without writing the
+rest again.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +30,10 @@ LOG_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("committed_at", T.TimestampType()),
     T.StructField("schemas", T.ArrayType(T.StringType())),
+    # The folders each table's rows lie in: those of one state alone, or all but the states replaced since.
+    T.StructField("parts", T.MapType(T.StringType(), T.ArrayType(T.StructType([
+        T.StructField("path", T.StringType()), T.StructField("state", T.StringType()),
+        T.StructField("without", T.ArrayType(T.StringType()))])))),
 ])
 
 
@@ -100,18 +106,35 @@ class VersionedStore:
             raise KeyError(f"table {table} is not in the store version")
         # The logged schema lets an empty table (a folder with no data files) be read.
         schema = T.StructType.fromJson(json.loads(row["schemas"][list(row["tables"]).index(table)]))
-        return self.spark.read.schema(schema).parquet(f"{row['path']}/{table}")
+        frames = []
+        for part in self._parts(row, table):
+            rows = self.spark.read.schema(schema).parquet(part["path"])
+            frames.append(rows.where(~F.col("state").isin(part["without"])) if part["without"] else rows)
+        return reduce(DataFrame.unionByName, frames)
+
+    @staticmethod
+    def _parts(row, table: str) -> list[dict]:
+        known = (row["parts"] or {}).get(table)
+        return [p.asDict() for p in known] if known else [{"path": f"{row['path']}/{table}", "state": None, "without": []}]
 
     def tables(self) -> list[str]:
         row = self.latest()
         return list(row["tables"]) if row else []
 
-    def commit(self, tables: dict[str, DataFrame], label: str,
-               partition_by: tuple[str, ...] = ("scheme",)) -> int:
-        """Write all ``tables`` as a new version folder and log it; returns the version."""
+    def commit(self, tables: dict[str, DataFrame], label: str, partition_by: tuple[str, ...] = ("scheme",),
+               keep: tuple[str, ...] = (), state: str | None = None) -> int:
+        """Write ``tables`` as a new version and log it; returns the version.
+
+        The version also has the tables named in ``keep``, as they are. With
+        ``state``, the rows written replace that state's rows of a table; its other
+        rows stay in the files where they are.
+        """
         row = self.latest()
         version = (row["version"] + 1) if row else 1
         path = f"{self.root}/v{version:06d}-{uuid.uuid4().hex[:8]}"
+        old = dict(zip(row["tables"], row["schemas"], strict=True)) if row else {}
+        parts = {name: self._parts(row, name) for name in keep if name in old}
+        schemas = {name: old[name] for name in parts}
         for name, df in tables.items():
             cols = [c for c in partition_by if c in df.columns]
             # The rebalance hint lets adaptive execution size the output
@@ -122,12 +145,13 @@ class VersionedStore:
             if cols:
                 writer = writer.partitionBy(*cols)
             writer.parquet(f"{path}/{name}")
-        names = sorted(tables)
+            others = [p | {"without": sorted({*p["without"], state})} for p in self._parts(row, name) if p["state"] != state] if state and name in old else []
+            parts[name] = [*others, {"path": f"{path}/{name}", "state": state, "without": []}]
+            schemas[name] = df.schema.json()
+        names = sorted(parts)
         entry = self.spark.createDataFrame(
-            [(version, label, names, path, [tables[n].schema.json() for n in names])],
-            "version int, label string, tables array<string>, path string, schemas array<string>"
-        ).select("version", "label", "tables", "path", F.current_timestamp().alias("committed_at"),
-                 "schemas")
+            [(version, label, names, path, None, [schemas[n] for n in names], parts)], LOG_SCHEMA
+        ).withColumn("committed_at", F.current_timestamp())
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
         return version
 
