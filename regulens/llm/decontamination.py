@@ -5,7 +5,8 @@ typed placeholders. Template windows of documents and benchmark items are joined
 by hash. A match counts only if the placeholders' values repeat in the same
 places on both sides, so a name that stands twice in the question must stand
 twice in the document. Windows that are mostly placeholders, as in arithmetic and
-tables, would match too much, so these are joined by their literal words.
+tables, need their arithmetic signs in the same places, too; those with hardly any
+words and signs would match too much and are joined by their literal words.
 """
 
 from __future__ import annotations
@@ -19,12 +20,18 @@ from .textbytes import lowered, mix, prefix_hash, span_hash, text_slices
 
 WINDOW = 13
 BLOCK_WINDOWS = 2_000_000
+#: Plain words and signs that a window of mostly placeholders needs to be matched with other values.
+EVIDENCE = 3
+#: An item of fewer words is found only in texts that hold nothing else.
+SHORT_ITEM = 3
 UNITS = ("mm", "cm", "m", "km", "inch", "inches", "feet", "ft", "yards", "mile", "miles", "g", "mg", "kg", "lb", "lbs", "pounds", "tons",
          "ml", "l", "liters", "litres", "gallons", "seconds", "minutes", "hours", "days", "weeks", "months", "years", "percent",
          "dollars", "euros", "cents", "degrees", "mph", "kmh", "watts", "volts")
 _NUMBER, _NAME, _UNIT = (mix(np.array([k], np.uint64))[0] for k in (11, 12, 13))
 _DIGIT, _CAPITAL, _WORD = (np.zeros(256, bool) for _ in range(3))
 _DIGIT[48:58] = _CAPITAL[65:91] = True
+_SIGN = np.zeros(256, np.uint64)
+_SIGN[list(b"+-*/=<>^%")] = mix(np.arange(1, 10, dtype=np.uint64))
 _WORD[48:58] = _WORD[65:91] = _WORD[97:123] = _WORD[128:] = True
 
 
@@ -39,7 +46,7 @@ def _unit_hashes() -> np.ndarray:
 
 
 def templates(data: np.ndarray, offsets: np.ndarray, names: bool):
-    """Words of texts as hashes, their template with placeholders, and each row's first word number.
+    """Words of texts as hashes, their template with placeholders, each row's first word number, and the signs after each word.
 
     Words are runs of letters and digits; a point or comma between digits
     belongs to the number. Without ``names`` capitals are read as small letters.
@@ -60,16 +67,17 @@ def templates(data: np.ndarray, offsets: np.ndarray, names: bool):
     template[number], template[unit] = _NUMBER, _UNIT
     if names:
         template[_CAPITAL[data[starts]]] = _NAME
-    return each, template, np.searchsorted(starts, offsets)
+    signs = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_SIGN[data], dtype=np.uint64)])
+    return each, template, np.searchsorted(starts, offsets), signs[np.append(starts[1:], len(data))[:len(ends)]] - signs[ends]
 
 
 def template_windows(data: np.ndarray, offsets: np.ndarray, names: bool, length: int):
-    """Hashes of template windows; those that are less than half plain words are hashed literally.
+    """Hashes of template windows; those of mostly placeholders are hashed with their signs, or literally.
 
     A unit that opens a window is a plain word, since its number stands outside.
     Returns the window hashes, their rows, first words, all words and their template.
     """
-    each, template, firsts = templates(data, offsets, names)
+    each, template, firsts, signs = templates(data, offsets, names)
     n = max(0, len(each) - length + 1)
     unit = template[:n] == _UNIT
     hashes = np.full(n, length * 2 + names, np.uint64)
@@ -78,11 +86,15 @@ def template_windows(data: np.ndarray, offsets: np.ndarray, names: bool, length:
     plain = np.concatenate([[0], np.cumsum(each == template)])
     row = np.searchsorted(firsts, np.arange(n), "right") - 1
     inside = firsts[row + 1] - np.arange(n) >= length
-    literal = np.flatnonzero(inside & (2 * (plain[length:length + n] - plain[:n] + unit) < length))
-    exact = np.full(len(literal), length * 2 + names, np.uint64)
-    for k in range(length):
-        exact = mix(exact + each[literal + k])
-    hashes[literal] = exact
+    words = plain[length:length + n] - plain[:n] + unit
+    signed = np.concatenate([[0], np.cumsum(signs > 0)])
+    enough = words + signed[length - 1:length - 1 + n] - signed[:n] >= EVIDENCE
+    for told, values in ((enough, template), (~enough, each)):
+        few = np.flatnonzero(inside & (2 * words < length) & told)
+        exact = np.full(len(few), length * 2 + names, np.uint64)
+        for k in range(length):
+            exact = mix(exact + values[few + k] + (signs[few + k] if k < length - 1 else np.uint64(0)))
+        hashes[few] = exact
     at = np.flatnonzero(inside)
     return hashes[at], row[at], at, each, template
 
@@ -103,11 +115,14 @@ def _finder(length: int, wanted: dict[int, np.ndarray] | None):
         for batch in batches:
             for first, data, offsets in text_slices(batch):
                 rows, hashes, places, slots = [], [], [], []
-                sizes = np.diff(templates(data, offsets, False)[2]) if wanted is None else None
+                total = np.diff(templates(data, offsets, False)[2]) if wanted is None or min(wanted, default=SHORT_ITEM) < SHORT_ITEM else None
+                sizes = total if wanted is None else None
                 for n in sorted(wanted) if sizes is None else np.unique(np.minimum(sizes[sizes > 0], length)).tolist():
                     for names in (False, True):
                         h, row, at, each, template = template_windows(data, offsets, names, n)
                         keep = np.minimum(sizes[row], length) == n if sizes is not None else wanted[n][np.minimum(np.searchsorted(wanted[n], h), len(wanted[n]) - 1)] == h
+                        if sizes is None and n < SHORT_ITEM:
+                            keep &= total[row] == n
                         for k in np.flatnonzero(keep):
                             rows.append(first + row[k])
                             hashes.append((int(h[k].astype(np.int64)), n))
@@ -131,8 +146,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_column: str = "d
 
     A part is a window of ``length`` words, or the whole item if it is shorter.
     ``mark`` is a hash of the document's text; ``verbatim`` says that some window
-    has the item's own numbers and names. Windows with more placeholders than
-    words are found only with the item's own values. Null and empty texts match nothing.
+    has the item's own numbers and names. Windows with more placeholders than words
+    are found with other values only if ``EVIDENCE`` words and signs agree. An item of
+    one or two words is found only where it is the whole text. Null and empty texts
+    match nothing.
 
     The benchmark's window hashes go to the tasks in blocks of bounded size, with
     one pass over the documents for each; a benchmark is one block unless it has

@@ -9,7 +9,6 @@ ambiguous.
 
 from __future__ import annotations
 
-import re
 from itertools import product
 
 import numpy as np
@@ -22,7 +21,6 @@ from .textbytes import text_slices
 TRIGRAM_BITS = 12
 SLICE_ROWS = 512
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _FOLDED = np.full(256, 32, np.uint32)
 _FOLDED[ord("a"):ord("z") + 1] = _FOLDED[ord("A"):ord("Z") + 1] = np.arange(ord("a"), ord("z") + 1)
 _FOLDED[128:] = np.arange(128, 256)
@@ -101,9 +99,11 @@ def fit_languages(texts: DataFrame, per_language: int = 400) -> LanguageModel:
                 yield pa.RecordBatch.from_arrays([batch.column("lang").slice(first, len(rows)), pa.array([x.tobytes() for x in rows], pa.binary())], ["lang", "profile"])
 
     rows = chosen.mapInArrow(profile, "lang string, profile binary").toArrow()
-    names = sorted(set(rows.column("lang").to_pylist()))
-    labels = np.array([names.index(x) for x in rows.column("lang").to_pylist()], int)
-    profiles = np.frombuffer(b"".join(rows.column("profile").to_pylist()), np.float16).reshape(-1, 1 << TRIGRAM_BITS).astype(np.float32)
+    # Sorted, so that the model does not depend on how rows are spread over tasks.
+    known = sorted(zip(rows.column("lang").to_pylist(), rows.column("profile").to_pylist(), strict=True))
+    names = sorted({lang for lang, _ in known})
+    labels = np.array([names.index(lang) for lang, _ in known], int)
+    profiles = np.frombuffer(b"".join(x for _, x in known), np.float16).reshape(-1, 1 << TRIGRAM_BITS).astype(np.float32)
     return LanguageModel(names, profiles, labels)
 
 
@@ -121,7 +121,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel, id_column: str = "d
                 best, share = model.decode(trigram_profiles(data, offsets))
                 plain = np.concatenate([[0], np.cumsum((_FOLDED[data] > 32) & (data < 128))])[offsets]
                 for k in range(len(best)):
-                    letter = plain[k + 1] > plain[k] or _LETTER.search(texts[first + k].as_py() or "")
+                    letter = plain[k + 1] > plain[k] or any(map(str.isalpha, texts[first + k].as_py() or ""))
                     names.append(model.names[best[k]] if letter and model.names else UNDETERMINED)
                     scores.append(float(share[k]) if letter and model.names else 0.0)
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["id", "lang_pred", "score"])

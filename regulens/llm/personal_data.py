@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,7 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 LABELLED = (
     "write to [email:anna.li @ mail.example.org] before noon", "mail [email:j.doe(at)example.com] for the key", "ask [email:sam_b[at]example.net] about it",
     "his address is [email:kim @example.org] now", "send it to [email:lee.w@ example.com] today", "it went to [email:ops(at)mail.example.net] twice",
+    "the clerk is [email:lisa(at)example.org] for now", "words and [email:tom(at)example.com] and more words", "so [email:mira(at)example.net] wrote back", "then [email:desk[at]example.org] again",
     "call [phone:(555) 010-2244] after six", "phone [phone:555-010-7781] or write", "her number is [phone:(555) 010-9310] at work", "ring [phone:(020) 7946-0018] first",
     "fax [phone:555-010-4420] is off", "text [phone:555.010.6632] when there", "reach us at [phone:(030) 2312-5550] daily",
     "the host [ip:10.0.0.12:8080] was down", "log in at [ip:192.168.7.21:22] with care", "from [ip:172.16.4.9/24] to the gate", "a ping to [ip:10.20.30.40:443] failed",
@@ -41,10 +44,16 @@ LABELLED = (
     "sections 4.1.2 and 4.1.3 differ", "about 35,000 people live there", "see page 112-118 of volume 3", "under CC BY-NC 4.0 only", "a | b | 10 | 20 | 30",
     "THE END!! OF IT!! ALL!!", "odd### words*** here%%% and&&& there$$$", "he said (as always) that it was late", "part no. 88-1204 fits", "from 9-5 on weekdays",
     "the score was 21:14 at half time", "nothing @ all to see here", "follow @example for news", "lines 1000000 to 2000000 are blank", "isbn 978-0-00-000000-2 is out of print",
+    "It rained. Nobody came.", "Good. And then?", "Ouin. Are", "Yes! No. Perhaps.", "Der Hund schläft. Gut.", "El perro duerme. Bien.", "Le chien dort. Bon.", "for, the. Of it, and", "Wait... what?",
+    "(see below) all is well", "well-known and long-lived", "e.g. this one, i.e. that one", "Sie kam um 10 Uhr. Er ging.", "a, b, c. D", "U.S. and U.K. agree.",
     "id 123456789 was reused", "id 12345678901234 is a key", "run 20210417104500 is done", "it rose by 3.75% (from 1.2) in a year", "Then They Left. Nobody knew.",
 )
 
 
+# What a span that the field finds must have: its shape alone does not make it personal data.
+_SIGNS = (re.compile(r"\S+ ?(?:@|[(\[]at[)\]]) ?\S*\."), re.compile(r"(?:[0-9]+\.){3}[0-9]"), re.compile(r"(?:[0-9][^0-9]?){13}"), re.compile(r"(?:[0-9][^0-9]{0,3}){7}"))
+
+
 def _emails(text: str) -> Iterator[tuple[int, int]]:
     # From each @ to the left and right, so that long runs of letters are read once.
     done, at = 0, text.find("@")
@@ -272,12 +281,16 @@ def find_personal_data(docs: DataFrame, model: ShapeField, id_column: str = "doc
                     text = texts[first + row].as_py() or ""
                     base = pattern_spans(text)
                     every, taken = [list(x) for x in base], sorted(x for own in base for x in own)
+                    if row in added:
+                        # Code points before each byte, and the furthest end of the pattern spans up to each one.
+                        points = np.concatenate([[0], np.cumsum((data[offsets[row]:offsets[row + 1]] & 0xC0) != 0x80)])
+                        ends = list(accumulate((y for _, y in taken), max))
                     for kind, start, end in added.get(row, ()):
-                        raw = data[offsets[row]:offsets[row + 1]]
-                        a = len(raw[:start].tobytes().decode())
-                        b = a + len(raw[start:end].tobytes().decode().rstrip(".,;!?"))
-                        if all(y <= a or b <= x for x, y in taken):
-                            every[kind].append((a, b))
+                        a = int(points[start])
+                        found = text[a:int(points[end])].rstrip(".,;!?")
+                        before = bisect_left(taken, (a + len(found),))
+                        if _SIGNS[kind].search(found) and not (before and ends[before - 1] > a):
+                            every[kind].append((a, a + len(found)))
                     out.append((*map(len, base), hashlib.sha256(_listed(base).encode()).hexdigest(), _listed(every)))
             kinds = [pa.int64()] * 4 + [pa.string()] * 2
             yield pa.RecordBatch.from_arrays([batch.column("id"), *[pa.array([x[k] for x in out], kind) for k, kind in enumerate(kinds)]],

@@ -20,8 +20,8 @@ def test_languages_of_held_out_documents(spark, documents):
     model = fit_languages(known.where("id % 5 != 0"), per_language=200)
     got = predict_languages(documents, model).join(documents.select("doc_id", "lang"), "doc_id").where("doc_id % 5 = 0 and not ambiguous")
     assert got.where("lang = lang_pred").count() >= 0.95 * got.count()
-    odd = predict_languages(corpora.table(spark, [*corpora.odd_texts(random.Random(1)), "123 + 4", "Ж"]), model).collect()
-    assert {r.doc_id for r in odd if r.lang_pred == "und"} == {0, 1, 2, 8}
+    odd = predict_languages(corpora.table(spark, [*corpora.odd_texts(random.Random(1)), "123 + 4", "Ж", "½ ²"]), model).collect()
+    assert {r.doc_id for r in odd if r.lang_pred == "und"} == {0, 1, 2, 8, 10}
     assert all(0 <= r.score <= 1 for r in odd)
     assert predict_languages(corpora.empty(spark), model).count() == 0
 

@@ -1,10 +1,15 @@
 """All personal data in these tests is made up."""
 
 import hashlib
+import itertools
+import os
 import random
 import re
+import time
 
-from regulens.llm.personal_data import fit_shapes, find_personal_data, pattern_spans
+import numpy as np
+
+from regulens.llm.personal_data import FEATURES, LABELS, fit_shapes, find_personal_data, pattern_spans
 
 from . import corpora
 
@@ -56,3 +61,40 @@ def test_numbers_are_found_wherever_a_long_line_is_cut(spark):
     texts = ["and " * before + f"please call {number} before noon " + "and " * 150 for before in (60, 125, 253)]
     got = {r.doc_id: r.spans for r in find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).collect()}
     assert got == {k: f"phone:{text.index(number)}:{text.index(number) + len(number)}" for k, text in enumerate(texts)}
+
+
+def test_decoding_finds_the_best_labels():
+    model, rng = fit_shapes(), np.random.default_rng(4)
+    for n in (1, 2, 3, 5):
+        shapes = rng.integers(0, FEATURES, (n, 8))
+        scores = model.scores(shapes, np.arange(n) == 0)
+        worth = lambda labels: sum(scores[k, y] for k, y in enumerate(labels)) + sum(model.moves[a, b] for a, b in itertools.pairwise(labels))
+        best = max(itertools.product(range(LABELS), repeat=n), key=worth)
+        assert np.isclose(worth(model.decode(shapes, np.arange(n) == 0)), worth(best))
+
+
+def test_field_finds_variants_and_leaves_prose_alone(spark, small_dir):
+    # All of these are made up, in forms that the patterns miss.
+    rng = random.Random(9)
+    digits = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
+    forms = [lambda: f"({digits(3)}) 010-{digits(4)}", lambda: f"{digits(3)}-010-{digits(4)}", lambda: f"{corpora.prose(rng, 1)}(at)example.org", lambda: f"4000_{digits(4)}_{digits(4)}_{digits(4)}"]
+    secrets = [rng.choice(forms)() for _ in range(200)]
+    docs = spark.createDataFrame([(k, f"{corpora.prose(rng, 9)} {x} {corpora.prose(rng, 9)}.") for k, x in enumerate(secrets)], "doc_id long, text string")
+    texts = dict(map(tuple, docs.collect()))
+    found = sum(x in [texts[r.doc_id][int(a):int(b)] for _, a, b in (s.split(":") for s in r.spans.split(",") if s)]
+                for r, x in ((r, secrets[r.doc_id]) for r in find_personal_data(docs, fit_shapes()).collect()))
+    assert found >= 180
+    prose = spark.read.parquet(os.path.join(small_dir, "documents.parquet"))
+    texts = {r.doc_id: r.text for r in prose.collect()}
+    for r in find_personal_data(prose, fit_shapes()).collect():
+        base = {f"{kind}:{a}:{b}" for kind, own in zip(("email", "ip", "card", "phone"), pattern_spans(texts[r.doc_id]), strict=True) for a, b in own}
+        for span in set(filter(None, r.spans.split(","))) - base:
+            kind, a, b = span.split(":")
+            assert re.search("@|at" if kind == "email" else "[0-9]{3}", texts[r.doc_id][int(a):int(b)])
+
+
+def test_long_texts_full_of_contacts_take_seconds(spark):
+    docs = spark.createDataFrame([(1, "é call (555) 010-2244 or a@example.org now\n" * 60_000)], "doc_id long, text string")
+    model, start = fit_shapes(), time.time()
+    assert find_personal_data(docs, model).first().spans.count("phone") == 60_000
+    assert time.time() - start < 60
