@@ -7,8 +7,10 @@ becomes a parse over a dictionary of phrases:
 1. A phrase that occurs twice has all its windows repeated. This settles nearly
    all repeated text without looking at bytes again.
 2. Only phrases that share their trigger with a different phrase stay open: they
-   stand where repeated text begins or ends. Their windows are compared within
-   the trigger.
+   stand where repeated text begins or ends. The suffixes of each trigger's
+   different phrases are sorted; those that agree with a neighbour in ``length``
+   bytes are repeated windows. Equal windows always share their trigger, so the
+   sorted dictionaries together tell what a suffix array of the corpus would.
 """
 
 from __future__ import annotations
@@ -54,13 +56,38 @@ def _windows(table: pa.Table, length: int):
     return np.concatenate(hashes), np.concatenate(rows)
 
 
+def suffix_ranks(data: np.ndarray, length: int) -> np.ndarray:
+    """Rank of each suffix of ``data`` by its first ``length`` bytes; equal ones have equal ranks.
+
+    Ranks by twice as many bytes come from pairs of ranks, as in suffix array
+    construction by doubling. Suffixes shorter than ``length`` are left out.
+    """
+    ranks, width = data.astype(np.uint64), 1
+    while width < min(length, len(data)):
+        if int(ranks.max()) >> 32:
+            ranks = np.unique(ranks, return_inverse=True)[1].astype(np.uint64)
+        step = min(width, length - width)
+        ranks = ranks[:-step] * (ranks.max() + np.uint64(1)) + ranks[step:]
+        width += step
+    return np.unique(ranks, return_inverse=True)[1][:max(0, len(data) - length + 1)]
+
+
+def _ranked_windows(table: pa.Table, length: int):
+    """Ranks of the windows of each phrase's bytes among those of all phrases, and the phrase's row."""
+    phrases = table.column("bytes").to_pylist()
+    sizes = np.array([len(x) for x in phrases])
+    n = sizes - length + 1
+    rows = np.repeat(np.arange(len(n)), n)
+    at = np.arange(len(rows)) + (length - 1) * rows
+    return suffix_ranks(np.frombuffer(b"".join(phrases), np.uint8), length)[at], rows
+
+
 def _comparer(length: int):
     """Arrow function: runs of windows that single phrases share with others of their trigger."""
     def compare(batches):
         for table in key_runs(batches, 8000):
-            hashes, rows = _windows(table, length)
-            _, number, count = np.unique(hashes, return_inverse=True, return_counts=True)
-            again = (count[number] > 1) & table.column("single").to_numpy()[rows]
+            ranks, rows = _ranked_windows(table, length)
+            again = (np.bincount(ranks)[ranks] > 1) & table.column("single").to_numpy()[rows]
             step = np.flatnonzero(again)
             fresh = np.ones(len(step), bool)
             fresh[1:] = (np.diff(step) > 1) | (rows[step[1:]] != rows[step[:-1]])
@@ -109,15 +136,17 @@ def _excerpt_batch(rows: list) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([x[k] for x in rows], kind) for k, kind in enumerate(kinds)], ["key", "id", "mark", "place", "single", "bytes"])
 
 
-def repeated_spans(texts: DataFrame, length: int, crowd: int = 20_000) -> DataFrame:
+def repeated_spans(texts: DataFrame, length: int, crowd: int = 10_000) -> DataFrame:
     """``(id, mark, start, end)`` byte spans that cover all repeated windows of ``texts(id, mark, text)``.
 
     Spans may overlap. Triggers with more than ``crowd`` different phrases have
     their windows dealt over all tasks instead of meeting in one.
     """
     phrases = texts.mapInArrow(_cutter(length), "trigger long, phrase long, id long, mark int, place long")
-    shared = phrases.groupBy("trigger").agg(F.min("phrase").alias("low"), F.max("phrase").alias("high"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    known = written(phrases.join(shared.select("trigger", (F.col("low") == F.col("high")).alias("alike")), "trigger"), "phrases")
+    # Written before the join, so that Spark can split a trigger with very many phrases over tasks.
+    shared = written(phrases.groupBy("trigger").agg(F.min("phrase").alias("low"), F.max("phrase").alias("high"), F.count(F.lit(1)).alias("n")).where("n > 1")
+                     .select("trigger", (F.col("low") == F.col("high")).alias("alike")), "triggers")
+    known = written(phrases.join(shared, "trigger"), "phrases")
     first = F.shiftright("place", SPAN_BITS)
     end = first + F.col("place").bitwiseAND((1 << SPAN_BITS) - 1) + length
     alike = known.where("alike").select("id", "mark", first.alias("start"), end.alias("end"))
@@ -167,7 +196,7 @@ def _cut_out(batches):
         yield pa.RecordBatch.from_arrays([batch.column("id"), *[pa.array([x[k] for x in out], kind) for k, kind in enumerate(kinds)]], ["id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
 
-def remove_repeated_text(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = 200, crowd: int = 20_000) -> DataFrame:
+def remove_repeated_text(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = 200, crowd: int = 10_000) -> DataFrame:
     """Every row's text without the bytes of windows of ``length`` bytes that occur twice or more.
 
     Windows are judged on the whole input, may overlap and never cross rows.

@@ -2,9 +2,10 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from regulens.llm.repeated_text import remove_repeated_text
+from regulens.llm.repeated_text import remove_repeated_text, suffix_ranks
 
 from . import corpora
 
@@ -38,6 +39,15 @@ def test_removed_bytes_equal_brute_force(spark, crowd):
     assert all(hashlib.sha256(r.kept).hexdigest() == r.kept_sha256 for r in got)
 
 
+@pytest.mark.parametrize("length", [1, 5, 8, 13, 40])
+def test_suffix_ranks_follow_the_order_of_bytes(length):
+    rng = random.Random(length)
+    for data in (bytes(rng.choices(b"ab", k=300)), bytes(rng.choices(range(256), k=500)) * 2, b"\xff" * 60, b"ab"):
+        starts = [data[k:k + length] for k in range(len(data) - length + 1)]
+        order = {x: n for n, x in enumerate(sorted(set(starts)))}
+        assert suffix_ranks(np.frombuffer(data, np.uint8), length).tolist() == [order[x] for x in starts]
+
+
 def test_rows_that_share_an_id_keep_their_own_text(spark):
     rng = random.Random(8)
     docs = spark.createDataFrame([(1, corpora.prose(rng, 90)), (1, corpora.prose(rng, 70)), (-1, "x" * 150)], "doc_id long, text string")
