@@ -3,7 +3,9 @@
 Lines are compared as lists of words, or of characters if they have few words or
 are written without spaces. Two lines are near copies if they differ at one
 place, where one unit of a line stands against none, one or two of the other.
-That covers a changed word of any length and a space set or lost.
+That covers a changed word of any length and a space set or lost. A near copy
+goes only if it resembles a line that stays, so small changes never add up to
+the loss of a line unlike all that is kept.
 
 Such lines agree in the first or in the second half of their units, so each line
 is cut into two segments. A line looks up its segments among lines of its own
@@ -17,7 +19,7 @@ Everything here is DataFrame expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.sinks import written
@@ -62,29 +64,37 @@ def _one_place(short: Column, long: Column) -> Column:
     return F.slice(short, at + 1, F.size(short)) == F.slice(long, at + 1 + F.size(long) - F.size(short), F.size(long))
 
 
-def _crowded_repeats(rows: DataFrame) -> DataFrame:
-    """Lines of ``rows(key, half, longer, by_words, name, check, first, line)`` with an earlier near copy.
+def _shortened(rows: DataFrame) -> DataFrame:
+    """``rows(key, half, longer, by_words, name, check, first, line)`` under keys of what is left without a unit.
 
     Two lines with equal segments are near copies if their other halves are equal
-    once a unit is left out at the same place, and two of the longer line.
+    once a unit is left out at the same place, and two of the longer line. What is
+    left has a hash made of running hashes of the units before and after that place.
     """
-    rest = _other_half(_units(F.col("line"), F.col("by_words")), F.col("half"), F.col("longer"))
+    units = rows.select("key", "longer", *LINE, "first", F.posexplode(_other_half(_units(F.col("line"), F.col("by_words")), F.col("half"), F.col("longer"))).alias("at", "unit"))
+    whole = Window.partitionBy("key", "longer", *LINE)
+    until = lambda end: whole.orderBy("at").rowsBetween(Window.unboundedPreceding, end)
     more = F.col("longer").cast("int")
-    size = F.size("rest")
-    without = lambda at: F.xxhash64("key", at, F.slice("rest", F.lit(1), at - 1), F.slice("rest", at + 1 + more, size))
-    spread = (rows.withColumn("rest", rest).where(size > more)
-              .select(*LINE, "first", "longer", F.explode(F.transform(F.sequence(F.lit(1), size - more), without)).alias("left")))
-    least = spread.groupBy("left").agg(F.min(F.when(~F.col("longer"), F.col("first"))).alias("own"), F.min("first").alias("any"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    moved = F.bit_xor(F.xxhash64(F.col("at") - 1 - more, "unit"))
+    before = F.bit_xor(F.xxhash64("at", "unit")).over(until(-1))
+    after = moved.over(whole).bitwiseXOR(F.when(F.col("longer"), moved.over(until(1))).otherwise(moved.over(until(0))))
+    return (units.withColumns({"left": F.xxhash64("key", "at", before, after), "size": F.count(F.lit(1)).over(whole)})
+            .where(F.col("at") < F.col("size") - more).select(*LINE, "first", "longer", "left"))
+
+
+def _after_any(lines: DataFrame, among: DataFrame) -> DataFrame:
+    """Those of the shortened ``lines`` that have an earlier near copy ``among`` such lines."""
+    least = among.groupBy("left").agg(F.min(F.when(~F.col("longer"), F.col("first"))).alias("own"), F.min("first").alias("any"))
     # Two longer lines that meet here may differ in two units each.
     earlier = F.when(F.col("longer"), F.col("own")).otherwise(F.col("any"))
-    return spread.join(least, "left").where(earlier < F.col("first")).select(*LINE)
+    return lines.withColumnRenamed("first", "place").join(least, "left").where(earlier < F.col("place")).select(*LINE, F.col("place").alias("first"))
 
 
 def repeated_lines(texts: DataFrame, least_chars: int, crowd: int = 64) -> DataFrame:
     """``(id, mark, gone)``: the numbers of the lines to remove from each of ``texts(id, mark, text)``.
 
     Of equal lines the first in the order of id, mark and line number stays,
-    unless a near copy stands earlier still. Blank lines all stay, and
+    unless an earlier line is a near copy of it and of none before. Blank lines all stay, and
     lines under ``least_chars`` characters are compared for equality only.
     """
     lines = texts.select("id", "mark", F.posexplode(F.split("text", "\n")).alias("at", "line")).where(F.col("line").rlike(r"\S"))
@@ -95,8 +105,9 @@ def repeated_lines(texts: DataFrame, least_chars: int, crowd: int = 64) -> DataF
     ways = named.where(F.char_length("line") >= least_chars).select(*LINE, "line", F.explode(_ways(F.col("line"))).alias("by_words"))
     units = ways.select(*LINE, "by_words", _units(F.col("line"), F.col("by_words")).alias("units"))
     halves = units.select(*LINE, "by_words", F.explode(_segments(F.col("units"), F.col("by_words"))).alias("s")).select(*LINE, "by_words", "s.*")
-    shared = halves.groupBy("key").agg(F.min("name").alias("low"), F.max("name").alias("high"), F.min("longer").alias("longer")).where("low < high and not longer")
-    members = written(halves.join(shared.select("key"), "key").distinct(), "segments")
+    # Written before the join, so that Spark can broadcast few keys and split very common ones over tasks.
+    shared = written(halves.groupBy("key").agg(F.min("name").alias("low"), F.max("name").alias("high"), F.min("longer").alias("longer")).where("low < high and not longer").select("key"), "shared-segments")
+    members = written(halves.join(shared, "key").distinct(), "segments")
     crowds = members.groupBy("key").agg((F.count(F.lit(1)) > crowd).alias("crowded"))
 
     # The lines' texts come from the documents where they stand first.
@@ -112,10 +123,14 @@ def repeated_lines(texts: DataFrame, least_chars: int, crowd: int = 64) -> DataF
     other = found.select(*[F.col(x).alias(f"a_{x}") for x in found.columns])
     linked = pairs.join(other, ["a_name", "a_check"]).join(found, LINE).where(_one_place(_units(F.col("a_line"), F.col("by_words")), _units(F.col("line"), F.col("by_words"))))
     later = F.col("a_first") > F.col("first")
-    apart = linked.select(F.when(later, F.col("a_name")).otherwise(F.col("name")).alias("name"), F.when(later, F.col("a_check")).otherwise(F.col("check")).alias("check"))
-
-    near_repeats = apart.union(_crowded_repeats(near.where("crowded").join(found, LINE))).distinct().withColumn("near", F.lit(True))
-    told = firsts.join(near_repeats, LINE, "left").where("n > 1 or near")
+    pick = lambda yes, x: F.when(yes, F.col(f"a_{x}")).otherwise(F.col(x))
+    apart = written(linked.select(*[pick(later, x).alias(x) for x in (*LINE, "first")], pick(~later, "first").alias("by")), "near-lines")
+    crowded = written(_shortened(near.where("crowded").join(found, LINE)), "crowded-lines")
+    # A near copy of lines that are near copies themselves stays.
+    copies = written(apart.select("first").union(_after_any(crowded, crowded).select("first")).distinct(), "near-copies")
+    kept = apart.join(copies.withColumnRenamed("first", "by"), "by", "left_anti").select(*LINE)
+    near_repeats = kept.union(_after_any(crowded, crowded.join(copies, "first", "left_anti")).select(*LINE)).distinct().withColumn("near", F.lit(True))
+    told = written(firsts.join(near_repeats, LINE, "left").where("n > 1 or near"), "repeats")
     return (named.select("id", "mark", "at", *LINE).join(told, LINE).where(F.col("near") | (place != F.col("first")))
             .groupBy("id", "mark").agg(F.collect_set("at").alias("gone")))
 

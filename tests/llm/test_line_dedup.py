@@ -27,7 +27,9 @@ def _expected(rows, least):
         for n, line in enumerate(text.split("\n")):
             if line.strip():
                 first.setdefault(line, (key, n))
-    near = {x for x in first for y in first if min(len(x), len(y)) >= least and first[y] < first[x] and _near(x, y)}
+    pairs = [(x, y) for x in first for y in first if min(len(x), len(y)) >= least and first[y] < first[x] and _near(x, y)]
+    copies = {x for x, _ in pairs}
+    near = {x for x, y in pairs if y not in copies}
     return {key: "\n".join(x for n, x in enumerate(text.split("\n")) if not x.strip() or x not in near and first[x] == (key, n)) for key, text in rows}
 
 
@@ -70,3 +72,11 @@ def test_lines_with_one_changed_word_go(spark):
     texts = [line, line.replace("inspector", "engineer"), line.replace("the plant", "theplant"), line.replace("no violation", "two leaks").replace("river", "sea")]
     kept = {r.doc_id: r.text for r in remove_repeated_lines(corpora.table(spark, texts)).collect()}
     assert [kept[k] for k in range(4)] == [line, "", "", texts[3]]
+
+
+@pytest.mark.parametrize("crowd", [64, 1])
+def test_small_changes_do_not_add_up(spark, crowd):
+    line = "The inspector visited the plant by the river and found no violation there"
+    texts = [line, line.replace("river", "sea"), line.replace("river", "sea").replace("plant", "mill"), line.replace("inspector", "engineer")]
+    kept = {r.doc_id: r.text for r in remove_repeated_lines(corpora.table(spark, texts, repeat=0), crowd=crowd).collect()}
+    assert [kept[k] for k in range(4)] == [line, "", texts[2], ""]
