@@ -59,17 +59,24 @@ def _windows(table: pa.Table, length: int):
 def suffix_ranks(data: np.ndarray, length: int) -> np.ndarray:
     """Rank of each suffix of ``data`` by its first ``length`` bytes; equal ones have equal ranks.
 
-    Ranks by twice as many bytes come from pairs of ranks, as in suffix array
-    construction by doubling. Suffixes shorter than ``length`` are left out.
+    Ranks by more bytes come from tuples of ranks, as in suffix array construction
+    by doubling, with as many ranks in a tuple as 64 bits hold. Suffixes shorter
+    than ``length`` are left out.
     """
+    if len(data) < length:
+        return np.zeros(0, np.int64)
     ranks, width = data.astype(np.uint64), 1
-    while width < min(length, len(data)):
-        if int(ranks.max()) >> 32:
+    while width < length:
+        if width > 1:
             ranks = np.unique(ranks, return_inverse=True)[1].astype(np.uint64)
-        step = min(width, length - width)
-        ranks = ranks[:-step] * (ranks.max() + np.uint64(1)) + ranks[step:]
-        width += step
-    return np.unique(ranks, return_inverse=True)[1][:max(0, len(data) - length + 1)]
+        bits = max(1, int(ranks.max()).bit_length())
+        steps = sorted({min(k * width, length - width) for k in range(64 // bits)})
+        n = len(ranks) - steps[-1]
+        joined = np.zeros(n, np.uint64)
+        for step in steps:
+            joined = (joined << np.uint64(bits)) | ranks[step:step + n]
+        ranks, width = joined, width + steps[-1]
+    return np.unique(ranks, return_inverse=True)[1]
 
 
 def _ranked_windows(table: pa.Table, length: int):
@@ -85,7 +92,7 @@ def _ranked_windows(table: pa.Table, length: int):
 def _comparer(length: int):
     """Arrow function: runs of windows that single phrases share with others of their trigger."""
     def compare(batches):
-        for table in key_runs(batches, 8000):
+        for table in key_runs(batches, 4000):
             ranks, rows = _ranked_windows(table, length)
             again = (np.bincount(ranks)[ranks] > 1) & table.column("single").to_numpy()[rows]
             step = np.flatnonzero(again)
