@@ -1,6 +1,8 @@
 import random
 
-from regulens.llm.topk_search import top_inner_products
+import numpy as np
+
+from regulens.llm.topk_search import cells_in_reach, top_inner_products
 
 SCHEMA = "id long, vector array<double>, score long"
 
@@ -26,3 +28,22 @@ def test_results_equal_brute_force(spark):
 def test_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert top_inner_products(none, none).count() == 0
+
+
+def test_queries_without_vectors(spark):
+    one = spark.createDataFrame([(1, [2.0, 3.0], 0)], SCHEMA)
+    assert top_inner_products(one.limit(0), one).count() == 0
+
+
+def test_queries_skip_only_cells_that_cannot_reach_their_floor():
+    rng = np.random.default_rng(3)
+    centres = rng.integers(-900, 900, (12, 8))
+    cells = [c + rng.integers(-60, 60, (50, 8)) for c in centres]
+    far = lambda x: np.sqrt(((x[:, None] - centres) ** 2).sum(2))
+    queries = np.concatenate([x[:3] for x in cells])
+    scores = np.stack([(queries @ x.T).max(1) for x in cells], 1)
+    floors = scores.max(1) - 1000.0
+    reached = cells_in_reach((queries ** 2).sum(1), far(queries), floors, np.array([(x ** 2).sum(1).max() for x in cells]),
+                             np.array([far(x).min(0) for x in cells]), np.array([far(x).max(0) for x in cells]))
+    assert reached[scores >= floors[:, None]].all()
+    assert reached.mean() < 0.5
