@@ -33,7 +33,9 @@ from .textbytes import key_runs, mix, shingles, text_slices
 GROUPS = 128
 LEAF = 48
 BUCKET_BLOCK = 4096
-SET_BLOCK = 2048
+#: Size of the sets that meet in one task, in shingles; each text counts as ``TEXT_COST`` more.
+SET_BLOCK = 1_000_000
+TEXT_COST = 500
 _FULL = np.iinfo(np.uint8).max
 
 
@@ -176,14 +178,17 @@ def _set_linker(words: int, percent: int):
     return link
 
 
-def _in_blocks(rows: DataFrame, key: str, count: str, block: int) -> DataFrame:
-    """Give rows a ``key`` so that any two of the old key meet under one, ``2 * block`` rows or so at most."""
-    blocks = F.ceil(F.col(count) / block)
+def _in_blocks(rows: DataFrame, key: str, size: str, block: int) -> DataFrame:
+    """Give rows a ``key`` so that any two of the old key meet under one.
+
+    ``size`` is the size of all rows of the old key; those of a new one have ``2 * block`` or so.
+    """
+    blocks = F.ceil(F.col(size) / block)
     own = F.pmod(F.xxhash64("node"), blocks)
     other = F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
     return (rows.withColumn("_own", own).withColumn("_other", other)
             .withColumn("key", F.xxhash64(key, F.least("_own", "_other"), F.greatest("_own", "_other")))
-            .drop("_own", "_other", key, count))
+            .drop("_own", "_other", key, size))
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -202,22 +207,23 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         _sketcher(words, percent), "id long, n long, node long, point binary, firsts array<long>"), "sketches")
     known = sketch.where("id is not null and node is not null")
 
-    firsts = known.select("node", F.explode("firsts").alias("first"))
-    # Copies of a text share many hashes; of buckets with the same members one is enough.
+    # Equal texts are one node from here on, so copies add to no bucket.
+    nodes = written(known.groupBy("node").agg(F.min("id").alias("id"), *[F.any_value(x).alias(x) for x in ("n", "point", "firsts")]), "nodes")
+    firsts = nodes.select("node", F.explode("firsts").alias("first"))
+    # Near copies share many hashes; of buckets with the same members one is enough.
     members = F.try_sum(F.shiftright(F.xxhash64("node"), 20))
     shared = (firsts.groupBy("first").agg(F.min("node").alias("low"), F.max("node").alias("high"),
                                           F.count(F.lit(1)).alias("rows"), members.alias("members"))
               .where("low < high").groupBy("low", "high", "rows", F.coalesce("members", "first")).agg(F.min("first").alias("first"))
               .select("first", "rows"))
-    points = known.select("node", "n", "point").distinct()
-    buckets = firsts.join(shared, "first").distinct().join(points, "node")
+    buckets = firsts.join(shared, "first").join(nodes.select("node", "n", "point"), "node")
     maybe = (_in_blocks(buckets, "first", "rows", BUCKET_BLOCK).repartition("key").sortWithinPartitions("key")
              .mapInArrow(_point_linker(percent), "a long, b long"))
 
     meet = connected_components(maybe)
-    sizes = meet.groupBy("component").agg(F.count(F.lit(1)).alias("rows"))
-    chosen = known.groupBy("node").agg(F.min("id").alias("id")).join(meet, "node").join(sizes, "component")
-    whole = _in_blocks(chosen.join(texts, "id"), "component", "rows", SET_BLOCK)
+    chosen = nodes.select("node", "id", "n").join(meet, "node")
+    sizes = chosen.groupBy("component").agg(F.sum(F.col("n") + TEXT_COST).alias("size"))
+    whole = _in_blocks(chosen.join(sizes, "component").join(texts, "id"), "component", "size", SET_BLOCK)
     links = (whole.select("key", "text").repartition("key").sortWithinPartitions("key")
              .mapInArrow(_set_linker(words, percent), "a long, b long"))
 
