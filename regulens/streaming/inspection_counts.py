@@ -5,8 +5,9 @@ however late it arrives (no watermark drops rows): a row simply updates the
 count of its event year. Repeated deliveries of one ``activity_id`` count
 once, even across micro-batches, through Spark's stateful de-duplication,
 whose state lives in the checkpoint. Each micro-batch upserts the changed
-counts into a versioned Parquet table; a batch id already committed is
-skipped, so a restart from the checkpoint neither loses nor double-counts.
+counts into a versioned Parquet table; a batch already committed is
+skipped, so a restart from the checkpoint neither loses nor double-counts. A
+new checkpoint numbers its batches anew, so batches are named by both.
 """
 
 from __future__ import annotations
@@ -34,14 +35,16 @@ def inspection_count_stream(records: DataFrame, registry: DataFrame) -> DataFram
 
 def _upsert_batch(store: VersionedStore):
     def write(batch: DataFrame, batch_id: int) -> None:
-        log = store.log()
-        if log.where(F.col("label") == f"batch {batch_id}").limit(1).count():
+        # The query's id is kept in the checkpoint and changes with it.
+        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        label = f"batch {batch_id} of {query}"
+        if store.log().where(F.col("label") == label).limit(1).count():
             return
         try:
             current = store.read("counts")
         except KeyError:
             current = batch.sparkSession.createDataFrame([], batch.schema)
-        store.commit({"counts": upsert(current, batch, KEYS)}, f"batch {batch_id}", partition_by=())
+        store.commit({"counts": upsert(current, batch, KEYS)}, label, partition_by=())
     return write
 
 

@@ -71,6 +71,10 @@ def test_stream_counts_late_rows_and_repeats_once_across_restart(spark, scratch)
                           (2, "000000000001", "CAA", "2/5/2020")]], first=2)
     out = inspection_counts.run_inspection_counts(spark, src, reg, store, ckpt, max_files_per_trigger=1)
     assert _rows(out) == [("AB", "CAA", 2001, 1), ("AB", "CAA", 2020, 2), ("CD", "CWA", 2019, 1)]
+    # A new checkpoint starts at batch 0 again; the store must take its batches.
+    _write_batches(src, [[(7, "000000000002", "CWA", "12/2/2019")]], first=3)
+    out = inspection_counts.run_inspection_counts(spark, src, reg, store, f"{ckpt}-new")
+    assert _rows(out) == [("AB", "CAA", 2001, 1), ("AB", "CAA", 2020, 2), ("CD", "CWA", 2019, 2)]
 
 
 def test_event_merge_any_order_and_repeats(spark, tiny_dir, scratch):
