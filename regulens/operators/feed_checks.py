@@ -64,17 +64,16 @@ def duplicate_rows(df: DataFrame, feed: str) -> DataFrame:
 
 
 def registry_events(frames: dict[str, DataFrame], registry: DataFrame) -> DataFrame:
-    """Distinct dated events of registered facilities, by permit, with the facility's state.
+    """Dated events of registered facilities, by permit, with the facility's state.
 
-    Columns: state, program, event_type, year, source_id.
+    Columns: state, program, event_type, year, source_id. Repeated rows stay.
 
-    Each feed collapses straight to its distinct (facility, program, permit,
-    year) rows: repeated rows cannot change a distinct permit count, so no
-    whole-row de-duplication is needed, and the partial aggregate shrinks a
-    facility holding a third of all rows to one row per permit and year
-    before it meets the registry.
+    Most rows differ in their permit, so combining them before the join would
+    hold nearly all of a task's rows in memory and save little. The join keeps
+    only its share of the registry's ids and states in memory and streams the
+    events past it, even those of a facility holding a third of all rows.
     """
-    states = registry.select("registry_id", F.col("fac_state").alias("state"))
+    states = registry.select("registry_id", F.col("fac_state").alias("state")).hint("shuffle_hash")
     parts = []
     for kind, df in frames.items():
         feed = FEEDS[kind]
@@ -85,15 +84,21 @@ def registry_events(frames: dict[str, DataFrame], registry: DataFrame) -> DataFr
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return (out.distinct().join(states, "registry_id")
-            .select("state", "program", "event_type", "year", "source_id"))
+    return out.join(states, "registry_id").select("state", "program", "event_type", "year", "source_id")
 
 
 def facilities_with_events(frames: dict[str, DataFrame], registry: DataFrame) -> DataFrame:
-    """Exact number of distinct permits with an event per state, program, type and year."""
-    return (registry_events(frames, registry)
-            .groupBy("state", "program", "event_type", "year")
-            .agg(F.count_distinct("source_id").alias("facilities")))
+    """Exact number of distinct permits with an event per state, program, type and year.
+
+    The rows are spread by permit before they are counted, so that no task
+    collects the permits of a large facility or state. All of the session's
+    shuffle partitions are used: partitions merged to a size on disk hold
+    many times that size in distinct permits.
+    """
+    keys = ["state", "program", "event_type", "year"]
+    partitions = int(registry.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (registry_events(frames, registry).repartition(partitions, *keys, "source_id")
+            .groupBy(*keys).agg(F.count_distinct("source_id").alias("facilities")))
 
 
 def approx_permits_with_events(inspections: DataFrame, registry: DataFrame,

@@ -43,3 +43,13 @@ def test_state_filter_reaches_registry_scan(spark, tiny_dir):
     plan = _plan(df)
     placement = [s for s in _scans(plan, "facility_registry") if "fac_long" in s]
     assert placement and all("EqualTo(fac_state,AB)" in s for s in placement)
+
+
+def test_permits_stream_past_the_registry(spark, tiny_dir):
+    """No task gathers permits or sorts them before they have met the registry and are spread."""
+    tree = _plan(jobs.facilities_with_events(spark, tiny_dir)).split("\n\n")[0].splitlines()
+    join = next(i for i, line in enumerate(tree) if "Join" in line)
+    assert "ShuffledHashJoin" in tree[join]
+    assert not [line for line in tree[join:] if "Aggregate" in line or "Sort" in line]
+    # The next step towards the root, past the projection, spreads the joined rows.
+    assert next(line for line in reversed(tree[:join]) if "Project" not in line).split("- ")[-1].startswith("Exchange")
